@@ -33,6 +33,29 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataF
     return joined.drop(*[f"_r_{k}" for k in keys])
 
 
+def rank_in_blocks(df: DataFrame, keys: list[str], block_cols: list[str], block_order: list[str],
+                   row_order: list[str], out_col: str = "rank") -> DataFrame:
+    """Add ``out_col``: the 0-based position of each row within its key.
+
+    Rows are ordered by ``block_order`` (constant within a block, e.g. a
+    file's upload time and id), then by ``row_order`` within the block. Only
+    one block's rows are ever sorted together; the per-block row counts are
+    accumulated across a key's blocks in a small table.
+    """
+    group = keys + [c for c in block_cols if c not in keys]
+    group += [c for c in block_order if c not in group]
+    counts = df.groupBy(*group).agg(F.count(F.lit(1)).alias("_block_rows"))
+    before = Window.partitionBy(*keys).orderBy(*block_order).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(
+        *group, F.coalesce(F.sum("_block_rows").over(before), F.lit(0)).alias("_rows_before")
+    )
+    in_block = Window.partitionBy(*group).orderBy(*row_order)
+    joined = _null_safe_join(df, offsets, group)
+    return joined.withColumn(
+        out_col, F.col("_rows_before") + F.row_number().over(in_block) - F.lit(1)
+    ).drop("_rows_before")
+
+
 def arrival_rank(df: DataFrame, keys: list[str], seq_col: str = "seq", block_size: int = DEFAULT_BLOCK,
                  out_col: str = "rank") -> DataFrame:
     """Add ``out_col``: the 0-based position of each row among its key's rows in ``seq_col`` order.
@@ -40,16 +63,8 @@ def arrival_rank(df: DataFrame, keys: list[str], seq_col: str = "seq", block_siz
     ``seq_col`` must be a whole number, unique within each key.
     """
     blocked = _with_block(df, seq_col, block_size)
-    counts = blocked.groupBy(*keys, _BLOCK).agg(F.count(F.lit(1)).alias("_block_rows"))
-    before = Window.partitionBy(*keys).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        *keys, _BLOCK, F.coalesce(F.sum("_block_rows").over(before), F.lit(0)).alias("_rows_before")
-    )
-    in_block = Window.partitionBy(*keys, _BLOCK).orderBy(seq_col)
-    joined = _null_safe_join(blocked, offsets, keys + [_BLOCK])
-    return joined.withColumn(
-        out_col, F.col("_rows_before") + F.row_number().over(in_block) - F.lit(1)
-    ).drop(_BLOCK, "_rows_before")
+    ranked = rank_in_blocks(blocked, keys, [_BLOCK], [_BLOCK], [seq_col], out_col)
+    return ranked.drop(_BLOCK)
 
 
 def max_before(df: DataFrame, keys: list[str], value_col: str, seq_col: str = "seq",

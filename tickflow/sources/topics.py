@@ -50,16 +50,18 @@ def with_key_partition(messages: DataFrame, partitions: int = DEFAULT_TOPIC_PART
     )
 
 
-def write_topic_folder(messages: DataFrame, path: str, topic: str,
+def write_topic_folder(messages: DataFrame, path: str, topic: str | None = None,
                        partitions: int = DEFAULT_TOPIC_PARTITIONS, mode: str = "append") -> None:
-    """Publish keyed messages (``key``, ``value``) to ``topic`` in an Envelope folder.
+    """Publish keyed messages (``key``, ``value``) to an Envelope folder.
 
-    Each message gets the topic, a partition from its key, a ``msg_time`` of
-    the write and an ``offset`` that is unique within the write and increasing
+    The topic is ``topic`` or, when that is None, each message's own ``topic``
+    column. Each message gets a partition from its key, a ``msg_time`` of the
+    write and an ``offset`` that is unique within the write and increasing
     within each writing task.
     """
+    topic_col = F.lit(topic) if topic is not None else F.col("topic")
     out = with_key_partition(messages, partitions).select(
-        F.lit(topic).alias("topic"),
+        topic_col.cast("string").alias("topic"),
         "partition",
         F.monotonically_increasing_id().alias("offset"),
         F.col("key").cast("string").alias("key"),
