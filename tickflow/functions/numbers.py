@@ -11,11 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: Leading or trailing characters removed before parsing: U+0000 to U+0020.
-EDGE_CONTROL_OR_SPACE = r"\A[\x00-\x20]+|[\x00-\x20]+\z"
+#: Characters trimmed from both ends before parsing: U+0000 to U+0020.
+EDGE_CONTROL_OR_SPACE = "".join(chr(i) for i in range(0x21))
 
-#: A decimal number: optional sign, digits with an optional point, optional exponent.
-DECIMAL_NUMBER = r"\A[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
+#: The only characters a decimal number (with optional sign, point and
+#: exponent) is made of. Any other character, such as the letters of
+#: ``NaN``, ``Infinity``, a hex prefix or a type suffix, makes the text junk.
+DECIMAL_CHARACTERS = "0123456789eE+-."
 
 
 def _col(c) -> Column:
@@ -24,15 +26,22 @@ def _col(c) -> Column:
 
 def trim_control(text) -> Column:
     """``text`` without leading and trailing characters up to U+0020."""
-    return F.regexp_replace(_col(text), EDGE_CONTROL_OR_SPACE, "")
+    return F.trim(_col(text), F.lit(EDGE_CONTROL_OR_SPACE))
 
 
 def lenient_double(text) -> Column:
-    """The decimal value of ``text``, or 0.0 when it is not a number; null stays null."""
+    """The decimal value of ``text``, or 0.0 when it is not a number; null stays null.
+
+    A text made only of digits, signs, points and exponent letters is parsed;
+    the parse fails (and gives 0.0) unless it is a well-formed decimal such as
+    ``7``, ``-1.5``, ``+0.5``, ``2.`` or ``1e5``. No regular expression is
+    evaluated, which keeps this cheap on every field of every message.
+    """
     t = trim_control(text)
+    decimal_alphabet = F.length(F.translate(t, DECIMAL_CHARACTERS, "")) == F.lit(0)
     return (
         F.when(_col(text).isNull(), F.lit(None).cast("double"))
-        .when(t.rlike(DECIMAL_NUMBER), F.coalesce(t.try_cast("double"), F.lit(0.0)))
+        .when(decimal_alphabet, F.coalesce(t.try_cast("double"), F.lit(0.0)))
         .otherwise(F.lit(0.0))
     )
 

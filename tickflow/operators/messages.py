@@ -23,8 +23,19 @@ def dedupe_positions(envelopes: DataFrame) -> DataFrame:
     return envelopes.distinct()
 
 
+def _parsed(envelopes: DataFrame, members: list[str]) -> DataFrame:
+    """Envelopes with the value parsed once into a ``_parsed`` struct column.
+
+    The struct is produced by a generator (``inline`` of a one-element array)
+    so that later filters and projections read the parsed columns instead of
+    the optimizer copying the ``from_json`` call into every predicate.
+    """
+    one = F.array(F.struct(parse_members("value", members).alias("_parsed")))
+    return envelopes.select(*envelopes.columns, F.inline(one))
+
+
 def _decode(envelopes: DataFrame, members: list[str], value_cols) -> DataFrame:
-    parsed = envelopes.withColumn("_parsed", parse_members("value", members))
+    parsed = _parsed(envelopes, members)
     return parsed.select(
         *POSITION,
         F.col("key").alias("symbol"),
@@ -52,7 +63,7 @@ def decode_stats(envelopes: DataFrame) -> DataFrame:
 
 def bad_messages(envelopes: DataFrame, members: list[str]) -> DataFrame:
     """Messages whose value is not a JSON object or misses a member: ``reason = 'bad_message'``."""
-    parsed = envelopes.withColumn("_parsed", parse_members("value", members))
+    parsed = _parsed(envelopes, members)
     return parsed.filter(~is_good("_parsed", members)).select(
         *POSITION, "key", "value", F.lit(BAD_MESSAGE).alias("reason")
     )

@@ -24,7 +24,7 @@ from tickflow.operators.summaries import summarize_quotes
 from tickflow.plans.flagship import signal_lines, stat_messages_of
 from tickflow.plans.ingest import lenient_sql
 from tickflow.sources.sinks import write_and_reload, write_table, write_text_lines
-from tickflow.sources.tables import read_quote_messages, read_stat_messages
+from tickflow.sources.tables import read_quote_messages, read_stat_messages, spread
 from tickflow.sources.topics import subscribe_pattern, subscribe_topic, write_topic_folder
 
 PRICE_PATTERN = "prices"
@@ -39,7 +39,7 @@ MERGED_LABEL = "QQZX"
 
 def decode_quote_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every distinct good price message (all topics) as a typed quote."""
-    return msg.decode_quotes(read_quote_messages(spark, base_dir)).distinct()
+    return msg.decode_quotes(spread(read_quote_messages(spark, base_dir))).distinct()
 
 
 def _json_good_sql(members) -> str:
@@ -87,7 +87,7 @@ _STATS_GOOD = _json_good_sql(_STATS_MEMBERS)
 
 def decode_stat_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every distinct good stats message (all topics) as a typed summary."""
-    return msg.decode_stats(read_stat_messages(spark, base_dir)).distinct()
+    return msg.decode_stats(spread(read_stat_messages(spark, base_dir))).distinct()
 
 
 def _decoded_stats_cte(where: str = "") -> str:
@@ -190,7 +190,7 @@ def batch_summaries(decoded: DataFrame, batch="5 seconds", batch_col: str = "bat
 
 def price_summaries(spark: SparkSession, base_dir: str, pattern: str = PRICE_PATTERN,
                     batch="5 seconds") -> DataFrame:
-    envelopes = subscribe_pattern(read_quote_messages(spark, base_dir), pattern)
+    envelopes = subscribe_pattern(spread(read_quote_messages(spark, base_dir)), pattern)
     return batch_summaries(msg.decode_quotes(envelopes), batch)
 
 
@@ -231,7 +231,7 @@ SUMMARIZE_QUOTE_MESSAGES_SQL = _SUMMARY_CTE + "\nSELECT * FROM s\n"
 def partition_stats_as_written(spark: SparkSession, base_dir: str, pattern: str = PRICE_PATTERN,
                                batch="5 seconds") -> DataFrame:
     """Stage two as originally computed: per batch and log partition, sums over the whole batch's count."""
-    envelopes = subscribe_pattern(read_quote_messages(spark, base_dir), pattern)
+    envelopes = subscribe_pattern(spread(read_quote_messages(spark, base_dir)), pattern)
     decoded = msg.decode_quotes(envelopes).distinct()
     keyed = decoded.withColumn("batch_start", floor_time("msg_time", parse_duration(batch)))
     return _partition_stats(keyed, "batch_start")
@@ -315,7 +315,7 @@ STATS_ORDER = ["msg_time", "partition", "offset"]
 
 def stats_of_topic(spark: SparkSession, base_dir: str, topic: str = STATS_TOPIC) -> DataFrame:
     """Distinct good summaries of one stats topic, chosen by exact name."""
-    envelopes = subscribe_topic(read_stat_messages(spark, base_dir), topic)
+    envelopes = subscribe_topic(spread(read_stat_messages(spark, base_dir)), topic)
     return msg.decode_stats(envelopes).distinct()
 
 

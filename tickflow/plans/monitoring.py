@@ -197,7 +197,7 @@ FROM quotes WHERE event_time IS NOT NULL GROUP BY 1
 """
 
 
-def approx_volume_quantiles_per_symbol(spark: SparkSession, base_dir: str, accuracy: int = 100_000) -> DataFrame:
+def approx_volume_quantiles_per_symbol(spark: SparkSession, base_dir: str, accuracy: int = 10_000) -> DataFrame:
     """Estimated median and 90th-percentile volume per symbol, with the exact quote count.
 
     ``percentile_approx`` keeps a bounded quantile sketch per symbol, merged
