@@ -86,3 +86,19 @@ def test_scan_raw_csv_files(spark):
         ("a.csv", 4, "2017-01-04,1,2,3,4,5"),
         ("b.csv", 1, "2017-01-05,1,2,3,4,5"),
     ]
+
+
+def test_ingest_raw_files_for_one_symbol(spark):
+    from tickflow.plans.ingest import ingest_csv_files
+    from tickflow.sources.topics import read_topic_folder
+
+    folder = tempfile.mkdtemp(prefix="run-")
+    out = tempfile.mkdtemp(prefix="run-")
+    with open(os.path.join(folder, "orcl.csv"), "w", newline="") as f:
+        f.write("Date,Open,High,Low,Close,Volume\n2017-01-03,10,12,9,11,100\n2017-01-04,11,14\n")
+    written = ingest_csv_files(spark, folder, "orcl", "prices", out)
+    assert [(r.line_no, r.key, r.topic) for r in written.collect()] == [(2, "orcl", "prices")]
+    topic = read_topic_folder(spark, f"{out}/topics").collect()
+    assert [(r.topic, r.key) for r in topic] == [("prices", "orcl")]
+    rejects = sorted((r.line_no, r.reason) for r in spark.read.parquet(f"{out}/rejects").collect())
+    assert rejects == [(1, "alphabetic"), (3, "short_row")]

@@ -14,13 +14,17 @@ from pyspark.sql import SparkSession
 
 #: Session settings the jobs rely on. Time zone UTC keeps displayed times and
 #: date arithmetic in UTC; adaptive execution coalesces small shuffle
-#: partitions and splits skewed ones at run time.
+#: partitions and splits skewed ones at run time; streaming state (such as
+#: every log position a deduplicating job has seen) lives in RocksDB, on
+#: local disk with checkpointed snapshots, rather than in executor memory.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

@@ -7,7 +7,7 @@ with a reason, so accepted plus rejected lines always equal the input.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickflow.functions.codec import encode_quote
@@ -15,6 +15,16 @@ from tickflow.functions.csv_fields import FIELD_NAMES, field, reject_reason, spl
 from tickflow.functions.numbers import lenient_double
 
 
+def tag_symbol(lines: DataFrame, symbol) -> DataFrame:
+    """Attach the symbol a file was uploaded under: a fixed text, or a Column per row.
+
+    Passing a Column (for instance one derived from the file path) lets one
+    job ingest many files, each under its own symbol.
+    """
+    value = symbol if isinstance(symbol, Column) else F.lit(symbol)
+    return lines.withColumn("symbol", value.cast("string"))
+
+
 def parse_fields(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Add ``n_fields`` and ``f0``..``f5`` (null where absent), and ``reason``."""
     fields = split_fields(line_col)

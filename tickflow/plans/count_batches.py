@@ -23,7 +23,7 @@ from tickflow.operators.rollup import rollup_summaries
 from tickflow.operators.signals import classify_deltas, with_delta, with_previous_dense
 from tickflow.operators.summaries import summarize_quotes
 from tickflow.plans.ingest import ingest_lines, quotes_of_lines
-from tickflow.sources.sinks import write_and_reload, write_table
+from tickflow.sources.sinks import write_table
 from tickflow.sources.tables import read_quote_files, read_quote_lines, read_quotes
 
 BATCH_SIZE = 5

@@ -23,9 +23,11 @@ from tickflow.operators.ingest import (
     parse_fields,
     quote_message_value,
     rejected_lines,
+    tag_symbol,
     typed_quote_columns,
 )
 from tickflow.sources.sinks import write_and_reload, write_table
+from tickflow.sources.lines import scan_quote_lines
 from tickflow.sources.tables import read_quote_files, read_quote_lines
 from tickflow.sources.topics import write_topic_folder
 
@@ -153,6 +155,25 @@ JOIN quote_files qf USING (file_id)
 """
 
 
+def ingest_csv_files(spark: SparkSession, path: str, symbol, topic: str, out_dir: str) -> DataFrame:
+    """Ingest raw CSV quote files landed under ``path`` for one symbol and topic.
+
+    The files are scanned into numbered lines, tagged with ``symbol`` (a text
+    or a Column), validated, published to ``topic`` in the Envelope folder
+    ``<out_dir>/topics`` and quarantined to ``<out_dir>/rejects``. Returns the
+    accepted messages (``path, line_no, key, topic, value``) as written.
+    """
+    lines = tag_symbol(scan_quote_lines(spark, path), symbol).withColumn("topic", F.lit(topic))
+    parsed = parse_fields(lines)
+    messages = quote_message_value(accepted_lines(parsed)).select(
+        "path", "line_no", F.col("symbol").alias("key"), "topic", "value"
+    )
+    written = write_and_reload(spark, messages, f"{out_dir}/messages")
+    write_topic_folder(written.select("key", "value", "topic"), f"{out_dir}/topics")
+    write_table(rejected_lines(parsed).select("path", "line_no", "line", "reason"), f"{out_dir}/rejects")
+    return written
+
+
 def quotes_of_lines(lines: DataFrame) -> DataFrame:
     """Typed quotes of accepted file lines: lenient numbers, timestamp text kept."""
     parsed = accepted_lines(parse_fields(lines))

@@ -10,11 +10,11 @@ JSON, a member missing or null) are quarantined with ``reason = 'bad_message'``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow.config import new_work_dir
-from tickflow.functions.signal_math import AS_WRITTEN, CORRECTED, FORMULAS, classify, delta, statistic
+from tickflow.functions.signal_math import AS_WRITTEN, CORRECTED
 from tickflow.functions.time import floor_time, parse_duration
 from tickflow.operators import messages as msg
 from tickflow.operators.rollup import rollup_summaries
