@@ -53,3 +53,18 @@ def test_signal_lines_follow_java_number_format(spark, small_dir, tmp_path):
             assert math.isclose(float(text), value, rel_tol=1e-6) or float(text) == value
     written = spark.read.text(f"{out}/text").count()
     assert written == len(rows)
+
+
+def test_stage_three_lines(spark, small_dir):
+    from tickflow.plans import messages
+
+    lines = messages.signal_lines_from_stat_messages(spark, small_dir).toPandas()
+    signals = messages.signals_from_stat_messages(spark, small_dir).toPandas()
+    assert len(lines) == len(signals)
+    expected = {(r.symbol, r.period): r for r in signals.itertuples()}
+    for r in lines.itertuples():
+        ts, sym, close, delta, action = r.line.split(",")
+        s = expected[(r.symbol, r.period)]
+        assert (ts, action) == (s.timestamp, s.action)
+        assert math.isclose(float(close), s.last_close, rel_tol=1e-12)
+        assert float(delta) == s.delta or math.isclose(float(delta), s.delta, rel_tol=1e-12)

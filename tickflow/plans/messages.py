@@ -347,6 +347,13 @@ def signals_from_stat_messages(spark: SparkSession, base_dir: str, topic: str =
     return written
 
 
+def signal_lines_from_stat_messages(spark: SparkSession, base_dir: str, topic: str = STATS_TOPIC,
+                                    threshold: float = STAGE_THREE_THRESHOLD) -> DataFrame:
+    """Stage three's output as text: one ``timestamp,symbol,last_close,delta,action`` line per signal."""
+    signals = period_signals(stats_of_topic(spark, base_dir, topic), "1 hour", threshold, CORRECTED)
+    return signal_lines(signals, "period")
+
+
 SIGNALS_FROM_STAT_MESSAGES_SQL = _signals_sql(_decoded_stats_cte("WHERE topic = 'stats'") + """,
 r AS (
   SELECT symbol, to_timestamp((epoch_us(msg_time) // 3600000000) * 3600) AS period,
