@@ -101,13 +101,22 @@ SELECT symbol, period, ts AS timestamp, last_close, statistic, delta, action FRO
 """
 
 
+#: Lines of one file ranked together: a block is a file's run of this many line numbers.
+LINE_BLOCK = 1 << 16
+
+
 def file_quote_batches(quotes: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
     """Per symbol, typed file quotes cut into batches in upload order, each summarised.
 
     A symbol's arrival order is the file's ``received_at``, then ``file_id``,
-    then ``line_no``. Each file is one block of the two-level ranking.
+    then ``line_no``. A block of the two-level ranking is a run of at most
+    ``LINE_BLOCK`` line numbers of one file, so even a huge file is ranked by
+    many tasks.
     """
-    ranked = rank_in_blocks(quotes, ["symbol"], ["file_id"], ["received_at", "file_id"], ["line_no"], "_rank")
+    blocked = quotes.withColumn("_line_block", F.expr(f"line_no div {LINE_BLOCK}"))
+    ranked = rank_in_blocks(
+        blocked, ["symbol"], ["file_id", "_line_block"], ["received_at", "file_id", "_line_block"], ["line_no"], "_rank"
+    ).drop("_line_block")
     batched = ranked.withColumn("batch", F.expr(f"_rank div {int(batch_size)}"))
     return summarize_quotes(batched, ["symbol", "batch"], F.struct("received_at", "file_id", "line_no"))
 

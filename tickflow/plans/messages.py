@@ -179,13 +179,12 @@ ARRIVAL = ["msg_time", "topic", "partition", "offset"]
 def batch_summaries(decoded: DataFrame, batch="5 seconds", batch_col: str = "batch_start") -> DataFrame:
     """Per symbol and broker-time batch: the quote summary of distinct decoded messages.
 
-    Copies of a message share its symbol and batch, so both the deduplication
-    and the summary are satisfied by one hash partitioning on (symbol, batch):
-    the decoded rows are shuffled once.
+    Deduplication shuffles by the whole decoded row, which spreads even a
+    symbol whose messages crowd one batch over all reducers; the summary then
+    aggregates partially on each reducer before its own, much smaller, shuffle.
     """
     keyed = decoded.withColumn(batch_col, floor_time("msg_time", parse_duration(batch)))
-    distinct = keyed.repartition("symbol", batch_col).distinct()
-    return summarize_quotes(distinct, ["symbol", batch_col], F.struct(*ARRIVAL))
+    return summarize_quotes(keyed.distinct(), ["symbol", batch_col], F.struct(*ARRIVAL))
 
 
 def price_summaries(spark: SparkSession, base_dir: str, pattern: str = PRICE_PATTERN,
