@@ -232,3 +232,16 @@ def test_topic_matching(spark):
     env = spark.createDataFrame(rows, "topic string, partition int, offset long, key string, value string, msg_time timestamp")
     assert sorted(r.topic for r in subscribe_pattern(env, "prices").collect()) == ["PRICES", "Prices", "prices"]
     assert [r.topic for r in subscribe_topic(env, "stats").collect()] == ["stats"]
+
+
+def test_kafka_rows_become_envelopes(spark):
+    from tickflow.sources.topics import envelope_from_kafka, kafka_options, kafka_records
+
+    rows = [(bytearray(b"QQZX"), bytearray(b'{"a":1}'), "prices", 3, 17, dt.datetime(2026, 3, 2, 9, 0))]
+    kafka = spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset long, timestamp timestamp")
+    env = envelope_from_kafka(kafka).collect()[0]
+    assert (env.topic, env.partition, env.offset, env.key, env.value) == ("prices", 3, 17, "QQZX", '{"a":1}')
+    assert kafka_options(pattern="prices") == {"subscribePattern": "(?i)prices"}
+    assert kafka_options(topic="stats") == {"subscribe": "stats"}
+    out = kafka_records(spark.createDataFrame([("k", "v")], "key string, value string"), "stats").collect()[0]
+    assert (out.key, out.value, out.topic) == ("k", "v", "stats")

@@ -74,3 +74,45 @@ def write_topic_folder(messages: DataFrame, path: str, topic: str | None = None,
 def read_topic_folder(spark: SparkSession, path: str) -> DataFrame:
     """Read an Envelope folder written by ``write_topic_folder``."""
     return spark.read.schema(ENVELOPE).parquet(path).select(*ENVELOPE.fieldNames())
+
+
+def envelope_from_kafka(records: DataFrame) -> DataFrame:
+    """Kafka source rows (binary key and value, broker timestamp) as Envelope rows."""
+    return records.select(
+        F.col("topic").cast("string").alias("topic"),
+        F.col("partition").cast("int").alias("partition"),
+        F.col("offset").cast("long").alias("offset"),
+        F.col("key").cast("string").alias("key"),
+        F.col("value").cast("string").alias("value"),
+        F.col("timestamp").alias("msg_time"),
+    )
+
+
+def stream_kafka(spark: SparkSession, bootstrap_servers: str, pattern: str | None = None,
+                 topic: str | None = None, starting_offsets: str = "earliest",
+                 max_offsets_per_trigger: int | None = None) -> DataFrame:
+    """Envelope stream from a Kafka broker (needs the Spark Kafka connector on the classpath).
+
+    ``pattern`` subscribes to every topic whose whole name matches it,
+    ignoring case; ``topic`` subscribes to one topic by exact name. The
+    query's checkpoint records the offsets, so a restarted job resumes where
+    it stopped.
+    """
+    reader = (spark.readStream.format("kafka")
+              .option("kafka.bootstrap.servers", bootstrap_servers)
+              .option("startingOffsets", starting_offsets))
+    for k, v in kafka_options(pattern, topic).items():
+        reader = reader.option(k, v)
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
+    return envelope_from_kafka(reader.load())
+
+
+def kafka_records(messages: DataFrame, topic: str | None = None) -> DataFrame:
+    """Keyed messages shaped for the Kafka sink: ``key``, ``value`` and, when given, ``topic``."""
+    cols = [F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value")]
+    if topic is not None:
+        cols.append(F.lit(topic).alias("topic"))
+    elif "topic" in messages.columns:
+        cols.append(F.col("topic").cast("string").alias("topic"))
+    return messages.select(*cols)
