@@ -23,7 +23,7 @@ from tickflow.operators.rollup import rollup_summaries
 from tickflow.operators.signals import classify_deltas, with_delta, with_previous_dense
 from tickflow.operators.summaries import summarize_quotes
 from tickflow.plans.ingest import ingest_lines, quotes_of_lines
-from tickflow.sources.sinks import write_table
+from tickflow.sources.sinks import write_and_reload, write_table
 from tickflow.sources.tables import read_quote_files, read_quote_lines, read_quotes
 
 BATCH_SIZE = 5
@@ -57,9 +57,17 @@ FROM r GROUP BY ALL
 """
 
 
-def signals_of_dense_periods(periods: DataFrame, index_col: str, threshold: float) -> DataFrame:
-    """Signals of per-symbol periods numbered densely from 0 (statistic, mean_volume, last values)."""
-    with_prev = with_previous_dense(periods, ["symbol"], index_col)
+def signals_of_dense_periods(periods: DataFrame, index_col: str, threshold: float, work_dir: str) -> DataFrame:
+    """Signals of per-symbol periods numbered densely from 0 (statistic, mean_volume, last values).
+
+    The period table is written once under ``work_dir`` and read back for both
+    sides of the self-join that finds each period's predecessor, so the
+    ranking and aggregation upstream run once (and a lost executor re-reads
+    the written table instead of recomputing them).
+    """
+    spark = periods.sparkSession
+    written = write_and_reload(spark, periods, f"{work_dir}/periods")
+    with_prev = with_previous_dense(written, ["symbol"], index_col)
     out = classify_deltas(with_delta(with_prev), threshold)
     return out.select("symbol", index_col, F.col("last_timestamp").alias("timestamp"), "last_close",
                       "statistic", "delta", "action")
@@ -72,7 +80,7 @@ def count_batch_signals(spark: SparkSession, base_dir: str, batch_size: int = BA
     batches = count_batch_stats(spark, base_dir, batch_size)
     keyed = batches.withColumn("period", F.expr(f"batch div {int(batches_per_period)}"))
     periods = rollup_summaries(keyed, ["symbol", "period"], "batch", formula)
-    return signals_of_dense_periods(periods, "period", threshold)
+    return signals_of_dense_periods(periods, "period", threshold, new_work_dir(spark, "count_batch_signals"))
 
 
 COUNT_BATCH_SIGNALS_SQL = "WITH b AS (" + COUNT_BATCH_STATS_SQL + """),
@@ -138,7 +146,7 @@ def files_to_signals(spark: SparkSession, base_dir: str, batch_size: int = BATCH
     periods = batches.withColumn(
         "statistic", statistic("mean_high", "mean_low", "mean_open", "mean_close", "mean_volume")
     )
-    return signals_of_dense_periods(periods, "batch", threshold)
+    return signals_of_dense_periods(periods, "batch", threshold, out_dir)
 
 
 def _files_to_signals_sql() -> str:
