@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tickflow import schemas
 
@@ -56,10 +56,19 @@ def batch_folder(path: str, batch_id: int) -> str:
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str] | None = None) -> None:
-    writer = df.write.mode("overwrite")
+    """Write one micro-batch so that a replay of the same batch replaces, not repeats, it.
+
+    Without ``partition_by`` the batch goes to ``<path>/batch_id=<id>``. With
+    it, the layout is ``<path>/<col>=<value>/.../batch_id=<id>`` (for
+    instance a folder per topic) and only the partitions this batch writes
+    are overwritten.
+    """
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(batch_folder(path, batch_id))
+        (df.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*partition_by, "batch_id").parquet(path))
+    else:
+        df.write.mode("overwrite").parquet(batch_folder(path, batch_id))
 
 
 def foreach_batch(writes: Callable[[DataFrame, int], None]):
@@ -80,11 +89,10 @@ def read_batch(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
 
 def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """All rows written by ``write_batch`` under ``path``, with their ``batch_id``."""
+    full = StructType(schema.fields + [StructField("batch_id", LongType())])
     if not _is_directory(spark, path):
-        empty = spark.createDataFrame([], schema)
-        return empty.withColumn("batch_id", F.lit(None).cast("long"))
-    rows = spark.read.option("basePath", path).parquet(f"{path.rstrip('/')}/batch_id=*")
-    return rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields], F.col("batch_id").cast("long"))
+        return spark.createDataFrame([], full)
+    return spark.read.schema(full).parquet(path).select(*full.fieldNames())
 
 
 def read_upserted(spark: SparkSession, path: str, schema: StructType, keys: list[str]) -> DataFrame:
