@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 SELL, HOLD, BUY = "sell", "hold", "buy"
 
 #: Roll-up formulas. ``corrected`` takes each mean from its own field;
-#: ``as_written`` reproduces the original consumer, whose open and volume
-#: means were taken from the highs and whose close mean from the lows.
+#: ``as_written`` takes the open and volume means from the highs and the
+#: close mean from the lows, so only highs and lows reach the statistic.
 CORRECTED = "corrected"
 AS_WRITTEN = "as_written"
 FORMULAS = (CORRECTED, AS_WRITTEN)

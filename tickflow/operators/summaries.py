@@ -60,7 +60,7 @@ def summarize_quotes(quotes: DataFrame, keys: list[str], last_by) -> DataFrame:
 
 
 def partition_stats_as_written(decoded: DataFrame, batch_col: str = "batch_start") -> DataFrame:
-    """Stage-two summaries exactly as the original job computed them.
+    """Stage-two summaries in the per-partition form.
 
     One row per batch, topic and partition holding messages: every sum is
     divided by the number of good messages in the *whole batch*, not in the

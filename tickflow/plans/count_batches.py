@@ -1,7 +1,7 @@
 """Tick-count batches: summaries and signals over runs of consecutive quotes.
 
-The original producer replayed a file at a fixed pace, so each time batch
-held about the same number of quotes. On tables that becomes: cut each
+A producer that replays a file at a fixed pace puts about the same number
+of quotes in each time batch. On tables that becomes: cut each
 symbol's quotes, in arrival order, into consecutive batches of ``n`` quotes
 (the last may be shorter), numbered from 0.
 

@@ -160,7 +160,7 @@ FROM rolled
 
 
 def daily_rollup_as_written(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The daily roll-up as the original consumer computed it: only highs and lows count."""
+    """The daily roll-up under the as-written formula: only highs and lows count."""
     r = daily_rollup_of(hourly_quote_stats(spark, base_dir), AS_WRITTEN)
     return r.select(
         "symbol", "trade_day", "m", "mean_high", "mean_low", "statistic", "last_timestamp", "last_close"
@@ -264,7 +264,7 @@ FROM acted WHERE action IS NOT NULL
 
 
 def quotes_to_signals_as_written(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The flagship with the original roll-up: open and volume means from highs, close from lows."""
+    """The flagship under the as-written roll-up: open and volume means from highs, close from lows."""
     return quotes_to_signals(spark, base_dir, formula=AS_WRITTEN)
 
 

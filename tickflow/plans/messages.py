@@ -229,7 +229,7 @@ SUMMARIZE_QUOTE_MESSAGES_SQL = _SUMMARY_CTE + "\nSELECT * FROM s\n"
 
 def partition_stats_as_written(spark: SparkSession, base_dir: str, pattern: str = PRICE_PATTERN,
                                batch="5 seconds") -> DataFrame:
-    """Stage two as originally computed: per batch and log partition, sums over the whole batch's count."""
+    """Stage two in its per-partition form: per batch and log partition, sums over the whole batch's count."""
     envelopes = subscribe_pattern(spread(read_quote_messages(spark, base_dir)), pattern)
     decoded = msg.decode_quotes(envelopes).distinct()
     keyed = decoded.withColumn("batch_start", floor_time("msg_time", parse_duration(batch)))
@@ -366,7 +366,7 @@ r AS (
 def merged_signals_as_written(spark: SparkSession, base_dir: str, topic: str = STATS_TOPIC,
                               label: str = MERGED_LABEL, threshold: float = STAGE_THREE_THRESHOLD,
                               period="1 hour") -> DataFrame:
-    """Stage three as originally run on a shared topic: keys ignored, one series, as-written roll-up.
+    """Stage three run as one series over a shared topic: keys ignored, as-written roll-up.
 
     All summaries of a period form one group whatever their symbol, and the
     series is labelled with ``label``. The series has one row per period, so
