@@ -68,3 +68,12 @@ def test_stage_three_lines(spark, small_dir):
         assert (ts, action) == (s.timestamp, s.action)
         assert math.isclose(float(close), s.last_close, rel_tol=1e-12)
         assert float(delta) == s.delta or math.isclose(float(delta), s.delta, rel_tol=1e-12)
+
+
+def test_merged_lines_carry_one_label(spark, small_dir):
+    from tickflow.plans import messages
+
+    lines = messages.merged_signal_lines_as_written(spark, small_dir, label="QQZX").toPandas()
+    signals = messages.merged_signals_as_written(spark, small_dir, label="QQZX").toPandas()
+    assert len(lines) == len(signals)
+    assert all(line.split(",")[1] == "QQZX" for line in lines.line)

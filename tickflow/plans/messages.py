@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow.config import new_work_dir
-from tickflow.functions.signal_math import AS_WRITTEN, CORRECTED
+from tickflow.functions.signal_math import AS_WRITTEN, CORRECTED, signal_line
 from tickflow.functions.time import floor_time, parse_duration
 from tickflow.operators import messages as msg
 from tickflow.operators.rollup import rollup_summaries
@@ -378,6 +378,16 @@ def merged_signals_as_written(spark: SparkSession, base_dir: str, topic: str = S
     )
 
 
+def merged_signal_lines_as_written(spark: SparkSession, base_dir: str, topic: str = STATS_TOPIC,
+                                   label: str = MERGED_LABEL, threshold: float = STAGE_THREE_THRESHOLD) -> DataFrame:
+    """The one-series stage three as text lines, every line labelled with ``label``."""
+    signals = merged_signals_as_written(spark, base_dir, topic, label, threshold)
+    return signals.select(
+        "period",
+        signal_line("timestamp", "symbol", "last_close", "delta", "action").alias("line"),
+    )
+
+
 MERGED_SIGNALS_AS_WRITTEN_SQL = _signals_sql(_decoded_stats_cte("WHERE topic = 'stats'") + """,
 r0 AS (
   SELECT to_timestamp((epoch_us(msg_time) // 3600000000) * 3600) AS period,
