@@ -106,7 +106,7 @@ def make_signal_state_function(period_micros: int, threshold: float, formula: st
         if period_is_date:
             period_values = [pd.Timestamp(p // (86_400_000_000), unit="D").date() for p in periods]
         else:
-            period_values = pd.to_datetime(pd.Series(periods, dtype="int64"), unit="us")
+            period_values = pd.to_datetime(pd.Series(periods, dtype="int64"), unit="us", utc=True)
         return pd.DataFrame({
             "symbol": pd.Series([symbol] * len(closed), dtype="object"),
             "period": period_values,
