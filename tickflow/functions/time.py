@@ -25,6 +25,7 @@ def floor_time(ts, micros: int) -> Column:
 
 
 def hour_start(ts) -> Column:
+    """The UTC hour ``ts`` falls in."""
     return floor_time(ts, MICROS_PER_HOUR)
 
 

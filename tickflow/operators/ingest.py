@@ -38,10 +38,12 @@ def parse_fields(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
 
 def accepted_lines(parsed: DataFrame) -> DataFrame:
+    """Parsed lines with no reject reason."""
     return parsed.filter(F.col("reason").isNull())
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
+    """Parsed lines with a reject reason."""
     return parsed.filter(F.col("reason").isNotNull())
 
 

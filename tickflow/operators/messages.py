@@ -70,10 +70,12 @@ def bad_messages(envelopes: DataFrame, members: list[str]) -> DataFrame:
 
 
 def bad_quote_messages(envelopes: DataFrame) -> DataFrame:
+    """Price messages that cannot be decoded as quotes."""
     return bad_messages(envelopes, QUOTE_FIELDS)
 
 
 def bad_stat_messages(envelopes: DataFrame) -> DataFrame:
+    """Stats messages that cannot be decoded as summaries."""
     return bad_messages(envelopes, STATS_FIELDS)
 
 

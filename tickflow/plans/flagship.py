@@ -54,6 +54,7 @@ def batch_stats(quotes: DataFrame, batch="1 hour", batch_col: str = "hour_start"
 
 
 def hourly_stats(quotes: DataFrame) -> DataFrame:
+    """Per symbol and UTC event-time hour: the quote summary (``hour_start`` key)."""
     return batch_stats(quotes, "1 hour", "hour_start")
 
 
@@ -74,6 +75,7 @@ def period_rollup(batches: DataFrame, batch_col: str = "hour_start", period="1 d
 
 
 def daily_rollup_of(hourly: DataFrame, formula: str = CORRECTED) -> DataFrame:
+    """Hourly summaries rolled up per symbol and UTC day (``trade_day`` key)."""
     return period_rollup(hourly, "hour_start", "1 day", formula)
 
 

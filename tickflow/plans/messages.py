@@ -189,6 +189,7 @@ def batch_summaries(decoded: DataFrame, batch="5 seconds", batch_col: str = "bat
 
 def price_summaries(spark: SparkSession, base_dir: str, pattern: str = PRICE_PATTERN,
                     batch="5 seconds") -> DataFrame:
+    """Summaries per symbol and broker-time batch of the price topics matching ``pattern``."""
     envelopes = subscribe_pattern(spread(read_quote_messages(spark, base_dir)), pattern)
     return batch_summaries(msg.decode_quotes(envelopes), batch)
 

@@ -128,6 +128,7 @@ def hourly_closed(quotes: DataFrame, lateness: str = "1 hour") -> DataFrame:
 
 def start_hourly_closed(quotes: DataFrame, out_path: str, checkpoint: str, lateness: str = "1 hour",
                         trigger: dict | None = None) -> StreamingQuery:
+    """Append each closed hourly summary once to the Parquet folder ``out_path``."""
     writer = (hourly_closed(quotes, lateness).writeStream.format("parquet").outputMode("append")
               .option("path", out_path).option("checkpointLocation", checkpoint))
     return start(writer, trigger)
@@ -183,6 +184,7 @@ def start_topic_landing(messages: DataFrame, out_path: str, checkpoint: str, pat
 
 
 def read_landed(spark: SparkSession, out_path: str) -> DataFrame:
+    """Envelopes landed by ``start_topic_landing``."""
     return spark.read.schema(schemas.ENVELOPE).parquet(out_path).select(*schemas.ENVELOPE.fieldNames())
 
 
@@ -225,10 +227,12 @@ def start_ingest(lines: DataFrame, files: DataFrame, out_dir: str, checkpoint: s
 
 
 def read_ingested(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Accepted messages written by ``start_ingest``."""
     return read_batches(spark, f"{out_dir}/messages", _schema(spark, INGESTED_SCHEMA)).drop("batch_id")
 
 
 def read_ingest_rejects(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Rejected lines written by ``start_ingest``."""
     return read_batches(spark, f"{out_dir}/rejects", _schema(spark, REJECT_SCHEMA)).drop("batch_id")
 
 
@@ -312,6 +316,7 @@ MICRO_BATCH_SCHEMA = (
 
 
 def read_micro_batch_stats(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Per-micro-batch summaries written by ``start_micro_batch_stats``, with ``batch_id``."""
     rows = read_batches(spark, f"{out_dir}/stats", _schema(spark, MICRO_BATCH_SCHEMA))
     return rows.select("batch_id", *[c for c in rows.columns if c != "batch_id"])
 
@@ -362,6 +367,7 @@ def start_stat_signals(messages: DataFrame, out_dir: str, checkpoint: str, topic
 
 
 def read_signals(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Signals written by ``start_stat_signals``."""
     return read_batches(spark, f"{out_dir}/signals", _schema(spark, SIGNAL_SCHEMA)).drop("batch_id")
 
 

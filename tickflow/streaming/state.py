@@ -43,6 +43,7 @@ def ieee_divide(num: float, den: float) -> float:
 
 
 def classify(d: float, threshold: float) -> str | None:
+    """``'sell'``, ``'hold'``, ``'buy'`` or None (no signal) for a delta."""
     if math.isnan(d):
         return None
     if d > threshold:
