@@ -9,7 +9,12 @@ row per symbol, checkpointed with the query, so a restarted job continues
 without a second warm-up.
 
 Within a micro-batch, a symbol's rows are handled with vectorised pandas
-steps; the Python loop runs over the batch's periods, not over rows.
+steps; the Python loop runs over the batch's periods, not over rows. The
+rows a symbol contributes are bounded by time rather than by data volume:
+stage-three input is one summary per symbol and 5-second batch (at most 720
+per hour, plus redelivered copies), and the daily roll-up of the streaming
+flagship receives at most 24 hourly rows per symbol and day. The micro-batch
+size (files or offsets per trigger) bounds the rest.
 """
 
 from __future__ import annotations
