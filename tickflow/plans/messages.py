@@ -54,8 +54,10 @@ def _member_text(m: str) -> str:
     return f"json_extract_string(j, '$.\"{m}\"')"
 
 
-_DECODED_QUOTES_CTE = f"""
-WITH m AS (SELECT DISTINCT * FROM quote_messages),
+def _decoded_quotes_cte(where: str = "") -> str:
+    """Reference SQL: distinct messages, parsed; ``d`` holds the good ones as typed quotes."""
+    return f"""
+WITH m AS (SELECT DISTINCT * FROM quote_messages {where}),
 p AS (SELECT *, try_cast(value AS JSON) AS j FROM m),
 g AS (SELECT * FROM p WHERE {_QUOTE_GOOD}),
 d AS (
@@ -66,6 +68,10 @@ d AS (
   FROM g
 )"""
 
+
+_DECODED_QUOTES_CTE = _decoded_quotes_cte()
+_PRICE_TOPICS = "WHERE regexp_full_match(topic, '(?i)prices')"
+
 DECODE_QUOTE_MESSAGES_SQL = _DECODED_QUOTES_CTE + "\nSELECT * FROM d\n"
 
 
@@ -211,10 +217,7 @@ def summarize_quote_messages(spark: SparkSession, base_dir: str, pattern: str =
     return summaries
 
 
-_SUMMARY_CTE = _DECODED_QUOTES_CTE.replace(
-    "WITH m AS (SELECT DISTINCT * FROM quote_messages)",
-    "WITH m AS (SELECT DISTINCT * FROM quote_messages WHERE regexp_full_match(topic, '(?i)prices'))",
-) + """,
+_SUMMARY_CTE = _decoded_quotes_cte(_PRICE_TOPICS) + """,
 s AS (
   SELECT symbol, to_timestamp((epoch_us(msg_time) // 5000000) * 5) AS batch_start,
          count(*) AS n, avg(open) AS mean_open, avg(high) AS mean_high, avg(low) AS mean_low,
@@ -237,10 +240,7 @@ def partition_stats_as_written(spark: SparkSession, base_dir: str, pattern: str
     return _partition_stats(keyed, "batch_start")
 
 
-PARTITION_STATS_AS_WRITTEN_SQL = _DECODED_QUOTES_CTE.replace(
-    "WITH m AS (SELECT DISTINCT * FROM quote_messages)",
-    "WITH m AS (SELECT DISTINCT * FROM quote_messages WHERE regexp_full_match(topic, '(?i)prices'))",
-) + """,
+PARTITION_STATS_AS_WRITTEN_SQL = _decoded_quotes_cte(_PRICE_TOPICS) + """,
 b AS (SELECT *, to_timestamp((epoch_us(msg_time) // 5000000) * 5) AS batch_start FROM d),
 bn AS (SELECT batch_start, count(*) AS total FROM b GROUP BY ALL),
 pp AS (
