@@ -145,25 +145,35 @@ def make_signal_state_function(period_micros: int, threshold: float, formula: st
                 keep &= pdf["_period"] >= s.open
             pdf = pdf[keep].drop_duplicates(position_cols)
             if s.seen and len(pdf):
-                pos = list(zip(*[pdf[c].tolist() for c in position_cols]))
-                pdf = pdf[[p not in s.seen for p in pos]]
-            pdf = pdf.sort_values(["_t", "_p", "_o"], kind="stable")
-            for period in sorted(pdf["_period"].unique().tolist()):
-                g = pdf[pdf["_period"] == period]
-                if s.open != _NONE and period > s.open:
-                    r = s.close(formula, threshold)
-                    if r:
-                        closed.append(r)
-                if s.open == _NONE:
-                    s.start(int(period))
-                s.n += len(g)
-                s.sums = [a + float(g[c].sum()) for a, c in zip(s.sums, MEAN_COLUMNS)]
-                last = g.iloc[-1]
-                if (int(last["_t"]), int(last["_p"]), int(last["_o"])) > (s.last_t, s.last_p, s.last_o):
-                    s.last_t, s.last_p, s.last_o = int(last["_t"]), int(last["_p"]), int(last["_o"])
-                    s.last_ts = None if pd.isna(last["last_timestamp"]) else str(last["last_timestamp"])
-                    s.last_close = float(last["last_close"])
-                s.seen |= set(zip(*[g[c].tolist() for c in position_cols]))
+                in_open = (pdf["_period"] == s.open).to_numpy()
+                pos = zip(*[pdf[c].tolist() for c in position_cols])
+                counted = [bool(o) and p in s.seen for o, p in zip(in_open, pos)]
+                pdf = pdf[[not c for c in counted]]
+            if len(pdf):
+                pdf = pdf.sort_values(["_t", "_p", "_o"], kind="stable")
+                grouped = pdf.groupby("_period", sort=True)
+                sizes = grouped.size()
+                sums = grouped[MEAN_COLUMNS].sum().to_numpy()
+                last = grouped.tail(1).set_index("_period").loc[sizes.index]
+                last_keys = last[["_t", "_p", "_o"]].to_numpy(dtype="int64")
+                last_ts = last["last_timestamp"].tolist()
+                last_close = last["last_close"].to_numpy(dtype="float64")
+                for i, period in enumerate(sizes.index.tolist()):
+                    if s.open != _NONE and period > s.open:
+                        r = s.close(formula, threshold)
+                        if r:
+                            closed.append(r)
+                    if s.open == _NONE:
+                        s.start(int(period))
+                    s.n += int(sizes.iloc[i])
+                    s.sums = [a + float(b) for a, b in zip(s.sums, sums[i])]
+                    key = tuple(int(k) for k in last_keys[i])
+                    if key > (s.last_t, s.last_p, s.last_o):
+                        s.last_t, s.last_p, s.last_o = key
+                        s.last_ts = None if pd.isna(last_ts[i]) else str(last_ts[i])
+                        s.last_close = float(last_close[i])
+                still_open = pdf[pdf["_period"] == s.open]
+                s.seen |= set(zip(*[still_open[c].tolist() for c in position_cols]))
         state.update(s.row())
         if s.open != _NONE:
             end_ms = (s.open + period_micros) // 1000
