@@ -77,3 +77,12 @@ def test_merged_lines_carry_one_label(spark, small_dir):
     signals = messages.merged_signals_as_written(spark, small_dir, label="QQZX").toPandas()
     assert len(lines) == len(signals)
     assert all(line.split(",")[1] == "QQZX" for line in lines.line)
+
+
+def test_command_line_runner(spark, small_dir, tmp_path):
+    from tickflow.__main__ import main
+
+    out = main(["flagship.quotes_to_signals", small_dir, str(tmp_path / "signals")])
+    written = spark.read.parquet(out)
+    assert written.count() == flagship.quotes_to_signals(spark, small_dir).count()
+    assert written.columns == ["symbol", "trade_day", "timestamp", "last_close", "statistic", "delta", "action"]
