@@ -1,7 +1,7 @@
 """Run one job from the command line and write its result as Parquet.
 
     python -m tickflow flagship.quotes_to_signals <base_dir> <out_dir>
-    spark-submit --py-files tickflow.zip -m tickflow messages.summarize_quote_messages <base_dir> <out_dir>
+    spark-submit --py-files tickflow.zip tickflow/__main__.py messages.summarize_quote_messages <base_dir> <out_dir>
 
 The job is named as ``<module>.<function>``, looked up in ``tickflow.plans``
 or, for streaming jobs over a table, ``tickflow.streaming.jobs`` (as
