@@ -86,3 +86,21 @@ def test_command_line_runner(spark, small_dir, tmp_path):
     written = spark.read.parquet(out)
     assert written.count() == flagship.quotes_to_signals(spark, small_dir).count()
     assert written.columns == ["symbol", "trade_day", "timestamp", "last_close", "statistic", "delta", "action"]
+
+
+def test_topic_folder_positions_never_repeat_across_writes(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from tickflow.sources.topics import write_topic_folder
+
+    folder = str(tmp_path / "topic")
+    first = spark.createDataFrame([(f"k{i % 3}", f"v{i}") for i in range(40)], "key string, value string").repartition(4)
+    second = spark.createDataFrame([(f"k{i % 5}", f"w{i}") for i in range(25)], "key string, value string")
+    write_topic_folder(first, folder, "stats")
+    write_topic_folder(second, folder, "stats")
+    rows = read_topic_folder(spark, folder)
+    assert rows.count() == 65
+    assert rows.select("topic", "partition", "offset").distinct().count() == 65
+    max_first = rows.filter(F.col("value").startswith("v")).agg(F.max("offset")).collect()[0][0]
+    min_second = rows.filter(F.col("value").startswith("w")).agg(F.min("offset")).collect()[0][0]
+    assert min_second > max_first

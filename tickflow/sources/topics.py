@@ -9,10 +9,13 @@ subscription for ``spark.readStream.format("kafka")``.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow.schemas import ENVELOPE
+from tickflow.sources.paths import is_directory
 
 #: Partitions of a topic written by ``write_topic_folder``.
 DEFAULT_TOPIC_PARTITIONS = 12
@@ -50,25 +53,68 @@ def with_key_partition(messages: DataFrame, partitions: int = DEFAULT_TOPIC_PART
     )
 
 
-def write_topic_folder(messages: DataFrame, path: str, topic: str | None = None,
-                       partitions: int = DEFAULT_TOPIC_PARTITIONS, mode: str = "append") -> None:
-    """Publish keyed messages (``key``, ``value``) to an Envelope folder.
+#: Sub-folder of a topic folder recording, per write, the next free offset.
+#: Spark skips folders starting with an underscore when reading the messages.
+OFFSET_LEDGER = "_offsets"
 
-    The topic is ``topic`` or, when that is None, each message's own ``topic``
-    column. Each message gets a partition from its key, a ``msg_time`` of the
-    write and an ``offset`` that is unique within the write and increasing
-    within each writing task.
+
+def next_offset(spark: SparkSession, path: str) -> int:
+    """The first offset a new write to the topic folder ``path`` may use."""
+    ledger = f"{path.rstrip('/')}/{OFFSET_LEDGER}"
+    if not is_directory(spark, ledger):
+        return 0
+    top = spark.read.parquet(ledger).agg(F.max("next_offset")).collect()[0][0]
+    return int(top or 0)
+
+
+def with_offsets(messages: DataFrame, first_offset: int) -> DataFrame:
+    """Add ``offset``: unique within this write and at least ``first_offset``.
+
+    Offsets increase within each writing task and are not contiguous, as on a
+    broker log with compaction or transactions; consumers rely only on a
+    position being unique and later writes having larger offsets.
     """
+    return messages.withColumn("offset", F.lit(int(first_offset)) + F.monotonically_increasing_id())
+
+
+def record_offsets(spark: SparkSession, path: str, write_id: str, first_offset: int) -> None:
+    """Record in the ledger the offset after the largest one this write used."""
+    root = path.rstrip("/")
+    written = spark.read.schema(ENVELOPE).parquet(root).filter(F.col("offset") >= F.lit(int(first_offset)))
+    top = written.agg(F.max("offset")).collect()[0][0]
+    following = int(first_offset) if top is None else int(top) + 1
+    spark.createDataFrame([(write_id, following)], "write string, next_offset long").write.mode(
+        "overwrite").parquet(f"{root}/{OFFSET_LEDGER}/write={write_id}")
+
+
+def envelopes_of(messages: DataFrame, first_offset: int, topic: str | None = None,
+                 partitions: int = DEFAULT_TOPIC_PARTITIONS) -> DataFrame:
+    """Keyed messages (``key``, ``value``, optional ``topic``) as Envelope rows ready to publish."""
     topic_col = F.lit(topic) if topic is not None else F.col("topic")
-    out = with_key_partition(messages, partitions).select(
+    keyed = with_offsets(with_key_partition(messages, partitions), first_offset)
+    return keyed.select(
         topic_col.cast("string").alias("topic"),
         "partition",
-        F.monotonically_increasing_id().alias("offset"),
+        "offset",
         F.col("key").cast("string").alias("key"),
         F.col("value").cast("string").alias("value"),
         F.current_timestamp().alias("msg_time"),
     )
-    out.write.mode(mode).partitionBy("topic").parquet(path)
+
+
+def write_topic_folder(messages: DataFrame, path: str, topic: str | None = None,
+                       partitions: int = DEFAULT_TOPIC_PARTITIONS) -> None:
+    """Publish keyed messages (``key``, ``value``) to an Envelope folder, appending.
+
+    The topic is ``topic`` or, when that is None, each message's own ``topic``
+    column. Each message gets a partition from its key, a ``msg_time`` of the
+    write and an offset after every offset already in the folder, so a log
+    position never repeats across writes.
+    """
+    spark = messages.sparkSession
+    first = next_offset(spark, path)
+    envelopes_of(messages, first, topic, partitions).write.mode("append").partitionBy("topic").parquet(path)
+    record_offsets(spark, path, uuid.uuid4().hex, first)
 
 
 def read_topic_folder(spark: SparkSession, path: str) -> DataFrame:

@@ -10,24 +10,18 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tickflow import schemas
+from tickflow.sources.paths import is_directory
 
 AVAILABLE_NOW = {"availableNow": True}
 
 
-def _is_directory(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
-
-
 def stream_parquet(spark: SparkSession, path: str, schema: StructType,
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """A Parquet folder (or one Parquet file) read as a stream of newly landed files."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if _is_directory(spark, path):
+    if is_directory(spark, path):
         return reader.option("recursiveFileLookup", "true").parquet(path)
     parent, name = path.rstrip("/").rsplit("/", 1)
     return reader.option("pathGlobFilter", name).parquet(parent)
@@ -90,7 +84,7 @@ def read_batch(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
 def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """All rows written by ``write_batch`` under ``path``, with their ``batch_id``."""
     full = StructType(schema.fields + [StructField("batch_id", LongType())])
-    if not _is_directory(spark, path):
+    if not is_directory(spark, path):
         return spark.createDataFrame([], full)
     return spark.read.schema(full).parquet(path).select(*full.fieldNames())
 

@@ -24,7 +24,7 @@ from tickflow.operators import messages as msg
 from tickflow.operators.summaries import summarize_quotes
 from tickflow.plans.ingest import ingest_lines
 from tickflow.plans.messages import ARRIVAL, PRICE_PATTERN, STAGE_THREE_THRESHOLD, STATS_TOPIC
-from tickflow.sources.topics import subscribe_pattern, subscribe_topic, with_key_partition
+from tickflow.sources.topics import envelopes_of, next_offset, record_offsets, subscribe_pattern, subscribe_topic
 from tickflow.streaming.io import (
     foreach_batch,
     read_batch,
@@ -262,17 +262,18 @@ def start_summarize(messages: DataFrame, out_dir: str, checkpoint_dir: str, patt
     summaries = summarize_quotes(keyed, ["symbol", "batch_start"], F.struct(*ARRIVAL))
 
     def writes(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         write_batch(batch, f"{out_dir}/summaries", batch_id)
-        b = read_batch(batch.sparkSession, f"{out_dir}/summaries", batch_id)
-        published = with_key_partition(b.select(
+        b = read_batch(spark, f"{out_dir}/summaries", batch_id)
+        messages = b.select(
             F.col("symbol").alias("key"),
             encode_stats("last_timestamp", "mean_high", "mean_low", "mean_open", "mean_close",
                          "mean_volume", "last_close").alias("value"),
-        )).select(
-            F.lit(out_topic).alias("topic"), "partition", F.monotonically_increasing_id().alias("offset"),
-            "key", "value", F.current_timestamp().alias("msg_time"),
         )
-        write_batch(published, f"{out_dir}/topics", batch_id, ["topic"])
+        topics = f"{out_dir}/topics"
+        first = next_offset(spark, topics)
+        write_batch(envelopes_of(messages, first, out_topic), topics, batch_id, ["topic"])
+        record_offsets(spark, topics, f"batch-{int(batch_id)}", first)
 
     q1 = start(summaries.writeStream.outputMode("update")
                .option("checkpointLocation", f"{checkpoint_dir}/summaries")
