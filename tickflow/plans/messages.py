@@ -77,7 +77,7 @@ DECODE_QUOTE_MESSAGES_SQL = _DECODED_QUOTES_CTE + "\nSELECT * FROM d\n"
 
 def quote_message_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct price messages that cannot be decoded, with ``reason = 'bad_message'``."""
-    return msg.bad_quote_messages(read_quote_messages(spark, base_dir)).distinct()
+    return msg.bad_quote_messages(spread(read_quote_messages(spark, base_dir))).distinct()
 
 
 QUOTE_MESSAGE_REJECTS_SQL = f"""
@@ -116,7 +116,7 @@ DECODE_STAT_MESSAGES_SQL = _decoded_stats_cte() + "\nSELECT * FROM d\n"
 
 def stat_message_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct stats messages that cannot be decoded (the null-keyed zero summaries included)."""
-    return msg.bad_stat_messages(read_stat_messages(spark, base_dir)).distinct()
+    return msg.bad_stat_messages(spread(read_stat_messages(spark, base_dir))).distinct()
 
 
 STAT_MESSAGE_REJECTS_SQL = f"""
@@ -212,7 +212,7 @@ def summarize_quote_messages(spark: SparkSession, base_dir: str, pattern: str =
     out_dir = out_dir or new_work_dir(spark, "summarize_quote_messages")
     summaries = write_and_reload(spark, price_summaries(spark, base_dir, pattern, batch), f"{out_dir}/summaries")
     write_topic_folder(stat_messages_of(summaries, "batch_start"), f"{out_dir}/topics", out_topic)
-    envelopes = subscribe_pattern(read_quote_messages(spark, base_dir), pattern)
+    envelopes = subscribe_pattern(spread(read_quote_messages(spark, base_dir)), pattern)
     write_table(msg.bad_quote_messages(envelopes).distinct(), f"{out_dir}/rejects")
     return summaries
 
@@ -342,7 +342,7 @@ def signals_from_stat_messages(spark: SparkSession, base_dir: str, topic: str =
     signals = period_signals(stats_of_topic(spark, base_dir, topic), period, threshold, formula)
     written = write_and_reload(spark, signals, f"{out_dir}/signals")
     write_text_lines(signal_lines(written, "period"), "line", f"{out_dir}/lines")
-    envelopes = subscribe_topic(read_stat_messages(spark, base_dir), topic)
+    envelopes = subscribe_topic(spread(read_stat_messages(spark, base_dir)), topic)
     write_table(msg.bad_stat_messages(envelopes).distinct(), f"{out_dir}/rejects")
     return written
 
