@@ -70,7 +70,10 @@ def period_rollup(batches: DataFrame, batch_col: str = "hour_start", period="1 d
         period_col, period_expr = "trade_day", utc_date(batch_col)
     else:
         period_col, period_expr = "period_start", floor_time(batch_col, micros)
-    keyed = batches.withColumn(period_col, period_expr)
+    # One shuffle by symbol serves both the roll-up and the later comparison
+    # window over a symbol's periods; a symbol has at most one row per batch
+    # of the calendar here, however busy it is.
+    keyed = batches.repartition("symbol").withColumn(period_col, period_expr)
     return rollup_summaries(keyed, ["symbol", period_col], batch_col, formula)
 
 
