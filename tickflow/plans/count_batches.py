@@ -20,7 +20,7 @@ from tickflow.config import new_work_dir
 from tickflow.functions.signal_math import CORRECTED, statistic
 from tickflow.operators.ordering import DEFAULT_BLOCK, arrival_rank, rank_in_blocks
 from tickflow.operators.rollup import rollup_summaries
-from tickflow.operators.signals import classify_deltas, with_delta, with_previous_dense
+from tickflow.operators.signals import signals_from_periods
 from tickflow.operators.summaries import summarize_quotes
 from tickflow.plans.ingest import ingest_lines, quotes_of_lines
 from tickflow.sources.sinks import write_and_reload, write_table
@@ -67,10 +67,7 @@ def signals_of_dense_periods(periods: DataFrame, index_col: str, threshold: floa
     """
     spark = periods.sparkSession
     written = write_and_reload(spark, periods, f"{work_dir}/periods")
-    with_prev = with_previous_dense(written, ["symbol"], index_col)
-    out = classify_deltas(with_delta(with_prev), threshold)
-    return out.select("symbol", index_col, F.col("last_timestamp").alias("timestamp"), "last_close",
-                      "statistic", "delta", "action")
+    return signals_from_periods(written, ["symbol"], index_col, threshold, dense=True)
 
 
 def count_batch_signals(spark: SparkSession, base_dir: str, batch_size: int = BATCH_SIZE,

@@ -22,11 +22,7 @@ from tickflow.functions.codec import encode_stats
 from tickflow.functions.signal_math import AS_WRITTEN, CORRECTED, classify, ieee_divide, signal_line
 from tickflow.functions.time import MICROS_PER_DAY, floor_time, parse_duration, utc_date
 from tickflow.operators.rollup import rollup_summaries
-from tickflow.operators.signals import (
-    classify_deltas,
-    with_delta,
-    with_previous_statistic,
-)
+from tickflow.operators.signals import signals_from_periods, with_delta
 from tickflow.operators.summaries import summarize_quotes
 from tickflow.sources.sinks import write_and_reload, write_text_lines
 from tickflow.sources.tables import read_quotes
@@ -84,17 +80,7 @@ def daily_rollup_of(hourly: DataFrame, formula: str = CORRECTED) -> DataFrame:
 
 def signal_rows(rollup: DataFrame, period_col: str, threshold: float) -> DataFrame:
     """Signals of a per-symbol period roll-up (statistic, mean_volume, last values)."""
-    with_prev = with_previous_statistic(rollup, ["symbol"], period_col)
-    out = classify_deltas(with_delta(with_prev), threshold)
-    return out.select(
-        "symbol",
-        period_col,
-        F.col("last_timestamp").alias("timestamp"),
-        "last_close",
-        "statistic",
-        "delta",
-        "action",
-    )
+    return signals_from_periods(rollup, ["symbol"], period_col, threshold)
 
 
 def signals_of_quotes(quotes: DataFrame, threshold: float = FLAGSHIP_THRESHOLD, batch="1 hour",

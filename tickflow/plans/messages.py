@@ -18,7 +18,7 @@ from tickflow.functions.signal_math import AS_WRITTEN, CORRECTED, signal_line
 from tickflow.functions.time import floor_time, parse_duration
 from tickflow.operators import messages as msg
 from tickflow.operators.rollup import rollup_summaries
-from tickflow.operators.signals import classify_deltas, with_delta, with_previous_statistic
+from tickflow.operators.signals import signals_from_periods
 from tickflow.operators.summaries import partition_stats_as_written as _partition_stats
 from tickflow.operators.summaries import summarize_quotes
 from tickflow.plans.flagship import signal_lines, stat_messages_of
@@ -264,10 +264,7 @@ def messages_to_signals(spark: SparkSession, base_dir: str, pattern: str = PRICE
     summaries = price_summaries(spark, base_dir, pattern, batch)
     keyed = summaries.withColumn("period", floor_time("batch_start", parse_duration(period)))
     rollup = rollup_summaries(keyed, ["symbol", "period"], "batch_start", formula)
-    with_prev = with_previous_statistic(rollup, ["symbol"], "period")
-    out = classify_deltas(with_delta(with_prev), threshold)
-    return out.select("symbol", "period", F.col("last_timestamp").alias("timestamp"), "last_close",
-                      "statistic", "delta", "action")
+    return signals_from_periods(rollup, ["symbol"], "period", threshold)
 
 
 def _signals_sql(rollup_cte: str, keys: str, t: float, label: str | None = None) -> str:
@@ -324,10 +321,7 @@ def period_signals(stats: DataFrame, period="1 hour", threshold: float = STAGE_T
     """Roll summaries up per symbol and broker-time period and classify the statistic's change."""
     keyed = stats.withColumn("period", floor_time("msg_time", parse_duration(period)))
     rollup = rollup_summaries(keyed, ["symbol", "period"], F.struct(*STATS_ORDER), formula)
-    with_prev = with_previous_statistic(rollup, ["symbol"], "period")
-    out = classify_deltas(with_delta(with_prev), threshold)
-    return out.select("symbol", "period", F.col("last_timestamp").alias("timestamp"), "last_close",
-                      "statistic", "delta", "action")
+    return signals_from_periods(rollup, ["symbol"], "period", threshold)
 
 
 def signals_from_stat_messages(spark: SparkSession, base_dir: str, topic: str = STATS_TOPIC,
