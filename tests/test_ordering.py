@@ -65,3 +65,26 @@ def test_rank_in_blocks_follows_block_order(spark):
     got = rank_in_blocks(df, ["symbol"], ["file_id"], ["received_at", "file_id"], ["line_no"])
     order = {(r.file_id, r.line_no): r["rank"] for r in got.collect()}
     assert order == {(2, 1): 0, (2, 2): 1, (3, 5): 2, (1, 1): 3, (9, 4): 0}
+
+
+dense_strategy = st.dictionaries(
+    st.sampled_from(["A", "B", "a", None]),
+    st.lists(st.floats(min_value=-5, max_value=5, allow_nan=False), min_size=1, max_size=12),
+    max_size=4,
+)
+
+
+@SETTINGS
+@given(series=dense_strategy)
+def test_previous_by_index_join_equals_lag(spark, series):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from tickflow.operators.signals import with_previous_dense
+
+    rows = [(sym, i, v) for sym, values in series.items() for i, v in enumerate(values)]
+    df = spark.createDataFrame(rows, "symbol string, period long, statistic double")
+    got = {(r.symbol, r.period): r.prev_statistic for r in with_previous_dense(df, ["symbol"], "period").collect()}
+    lagged = df.withColumn("p", F.lag("statistic", 1, 0.0).over(Window.partitionBy("symbol").orderBy("period")))
+    expected = {(r.symbol, r.period): r.p for r in lagged.collect()}
+    assert got == expected
