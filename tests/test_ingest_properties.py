@@ -102,3 +102,18 @@ def test_ingest_raw_files_for_one_symbol(spark):
     assert [(r.topic, r.key) for r in topic] == [("prices", "orcl")]
     rejects = sorted((r.line_no, r.reason) for r in spark.read.parquet(f"{out}/rejects").collect())
     assert rejects == [(1, "alphabetic"), (3, "short_row")]
+
+
+def test_symbol_from_each_file_name(spark):
+    from tickflow.operators.ingest import tag_symbol
+
+    folder = tempfile.mkdtemp(prefix="run-")
+    for name in ("orcl", "msft"):
+        with open(os.path.join(folder, f"{name}.csv"), "w", newline="") as f:
+            f.write("2017-01-03,10,12,9,11,100\n")
+    lines = scan_quote_lines(spark, folder)
+    from_name = F.regexp_extract(F.col("path"), r"([^/]+)\.csv$", 1)
+    tagged = tag_symbol(lines, from_name).select("symbol", "line").collect()
+    assert sorted(r.symbol for r in tagged) == ["msft", "orcl"]
+    fixed = tag_symbol(lines, "ORCL").select("symbol").distinct().collect()
+    assert [r.symbol for r in fixed] == ["ORCL"]
