@@ -97,24 +97,26 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> Da
     item_windows = items.select("item_id", F.explode(per_length(F.col("word"), text_windows, False)).alias("w")).select(
         "item_id", "w.window", "w.length").distinct()
 
-    docs = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-    # Hits depend on the text alone, so equal texts are looked up once.
-    prints = docs.select("doc_id", "text_hash", let(words(F.col("text")), lambda w: F.struct(
+    # Hits depend on the text alone, so of equal texts only one row is looked up. Rows are dealt by
+    # their own hash, as a text with very many copies would otherwise land in one task.
+    docs = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").withColumn(
+        "row", F.xxhash64("doc_id", "text_hash"))
+    prints = docs.select("doc_id", "text_hash", "row", let(words(F.col("text")), lambda w: F.struct(
         F.size(w).alias("n_words"),
         F.array_distinct(per_length(w, window_prints, True)).alias("prints"))).alias("d"))
-    prints = stored(prints.select("doc_id", "text_hash", "d.*"), "prints")
-    shared = (prints.select("text_hash", F.explode("prints").alias("print"))
+    prints = stored(prints.select("doc_id", "text_hash", "row", "d.*"), "prints")
+    shared = (prints.select("text_hash", "row", F.explode("prints").alias("print"))
               .join(F.broadcast(item_prints) if few else item_prints, "print")
-              .groupBy("text_hash").agg(F.collect_set("print").alias("shared")))
+              .groupBy("text_hash").agg(F.collect_set("print").alias("shared"), F.min("row").alias("row")))
 
-    near = docs.drop("doc_id").join(shared, "text_hash").dropDuplicates(["text_hash"]).select("text_hash", F.explode(let(
+    near = docs.select("row", "text").join(shared, "row").dropDuplicates(["row"]).select("text_hash", F.explode(let(
         words(F.col("text")), lambda w: F.concat(*[
             text_windows(w, n, lambda p: F.array_contains(F.col("shared"), p)) for n in lengths]))).alias("w"))
     hits = near.select("text_hash", "w.*").join(item_windows, ["window", "length"]).groupBy("text_hash").agg(
         F.collect_set(F.struct("start", "length")).alias("spans"), F.collect_set("item_id").alias("item_ids"))
     covered = F.flatten(F.transform("spans", lambda s: F.sequence(s["start"], s["start"] + s["length"] - 1)))
     hits = hits.withColumn("n_hit", F.size(F.array_distinct(covered)))
-    return prints.drop("prints").join(hits, "text_hash", "left").select(
+    return prints.select("doc_id", "text_hash", "n_words").join(hits, "text_hash", "left").select(
         "doc_id", "text_hash", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"), "spans",
         F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"))
 
