@@ -29,7 +29,7 @@ from tickflow.llm.spans import SpanHasher, mixed, text_chunks, word_spans
 from tickflow.llm.tables import read_corpus
 
 #: The models are fitted on at most so many texts of each class; longer texts than this take no part in the fit.
-SAMPLE_ROWS = 4_000
+SAMPLE_ROWS = 2_500
 SAMPLE_TEXT_BYTES = 65_536
 
 #: Units of a word: its first bytes, and all of it.
