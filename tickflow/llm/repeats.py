@@ -176,7 +176,8 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     texts = docs.select(F.xxhash64("text").alias("text_hash"), "text")
     found = stored(texts.mapInArrow(find, "run long, text_hash long, start int, windows int, back int"), "anchors")
-    often = found.groupBy("run").agg(F.count("*").alias("n")).where("n > 1").select("run")
+    # Stored, so that the join below has its own shuffle, of which Spark can split a very frequent run.
+    often = stored(found.groupBy("run").agg(F.count("*").alias("n")).where("n > 1").select("run"), "repeated-runs")
     live = stored(found.join(often, "run").groupBy("text_hash").agg(
         F.collect_set(F.struct("run", "start", "windows", "back")).alias("places")), "live-anchors")
     places = live.agg(F.coalesce(F.sum(F.size("places")), F.lit(0))).first()[0]
