@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CHUNK_BYTES = 2_000_000
+CHUNK_BYTES = 500_000
 
 #: Bytes that separate words: space, and tab to carriage return.
 WHITE_SPACE = np.zeros(256, bool)
@@ -66,7 +66,7 @@ def _letters() -> np.ndarray:
     return np.random.default_rng(7).integers(1, 2**64, 256, np.uint64)
 
 
-@lru_cache(maxsize=4)
+@lru_cache(maxsize=2)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of ``BASE`` and of its inverse modulo 2**64."""
     out = []

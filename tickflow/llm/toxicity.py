@@ -64,7 +64,12 @@ class ClassModels:
             for level, unit in zip(levels, [*units, phrases(units[-1], rows)], strict=True):
                 level.append(unit)
             marks.append(toxic[first + rows])
-        mark, levels = np.concatenate(marks), [np.concatenate(level) for level in levels]
+        mark = np.concatenate(marks)
+        # Only different phrases of each class count, so the rest goes at once.
+        _, kept = np.unique(np.concatenate(levels[-1]) * np.uint64(2) + mark, return_index=True)
+        mark = mark[kept]
+        for k in range(len(levels)):
+            levels[k] = np.concatenate(levels[k])[kept]
         self.keys, self.ratios = [], []
         shorter = None
         for unit, longer in zip(levels, levels[1:], strict=False):
