@@ -182,7 +182,8 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     end. Returns ``docs`` without ``text`` and with ``n_tokens``, ``n_known``
     (tokens that occur in training), ``train_tokens``, ``base_score`` (log10
     probability from single-word counts plus one) and ``score`` (the model's log10
-    probability). Words are told apart by 64-bit hashes.
+    probability); columns of ``docs`` with these names are replaced. Words are told
+    apart by 64-bit hashes.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -223,7 +224,8 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
                  pa.array(own), lists], ["_row", "n_tokens", "_known", "_base", "_own", "_rare"])
 
     docs = docs.withColumn("_row", F.monotonically_increasing_id())
-    rest = [c for c in docs.columns if c not in ("text", "_row")]
+    results = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
+    rest = [c for c in docs.columns if c not in ("text", "_row", *results)]
     packed = docs.select(F.struct(*rest, "_row").alias("_row"), "text")
     kind = packed.schema["_row"].dataType.simpleString()
     scored = stored(packed.mapInArrow(

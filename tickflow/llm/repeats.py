@@ -57,8 +57,8 @@ def anchors(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarr
     place = place.astype(np.int64)
     step = np.zeros(len(place) + 1, np.int8)
     starts, ends = bounds[:-1], bounds[1:] - length + 1
-    step[starts[starts < ends]] = 1
-    step[ends[starts < ends]] = -1
+    step[starts[starts < ends]] += 1
+    step[ends[starts < ends]] -= 1
     whole = np.cumsum(step[:-1], dtype=np.int8).astype(bool)  # windows within one text
     fresh = np.flatnonzero(whole & (np.diff(place, prepend=-1) | ~np.concatenate([[False], whole[:-1]])).astype(bool))
     over = np.flatnonzero(whole & (np.diff(place, append=-1) | ~np.concatenate([whole[1:], [False]])).astype(bool))
@@ -75,7 +75,7 @@ def shared_prefix(a: bytes, b: bytes, start: int = 0) -> int:
 
 def front_coded(suffixes: list[bytes]) -> tuple[list[int], list[bytes]]:
     """Each sorted suffix as the length it shares with the one before, and the rest."""
-    shared = [0, *(shared_prefix(a, b) for a, b in zip(suffixes, suffixes[1:], strict=False))]
+    shared = [shared_prefix(a, b) for a, b in zip([b"", *suffixes], suffixes, strict=False)]
     return shared, [s[k:] for s, k in zip(suffixes, shared, strict=True)]
 
 

@@ -144,7 +144,7 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> t
     # At most twice ``sample_rows`` small rows, so they can go to every worker.
     chosen = spark.createDataFrame(chosen, labels.schema)
     rows = docs.where(F.octet_length("text") <= SAMPLE_TEXT_BYTES).select("doc_id", "text").join(
-        F.broadcast(chosen), "doc_id").toArrow().sort_by("doc_id")
+        F.broadcast(chosen), "doc_id").withColumn("order", F.xxhash64("doc_id", "text")).toArrow().sort_by("order")
     texts, toxic = rows["text"].combine_chunks(), rows["toxic"].to_numpy() == 1
     if isinstance(texts, pa.ChunkedArray):
         texts = pa.concat_arrays(texts.chunks) if texts.num_chunks else pa.array([], pa.string())
