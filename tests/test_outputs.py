@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import math
 
@@ -96,11 +97,36 @@ def test_topic_folder_positions_never_repeat_across_writes(spark, tmp_path):
     folder = str(tmp_path / "topic")
     first = spark.createDataFrame([(f"k{i % 3}", f"v{i}") for i in range(40)], "key string, value string").repartition(4)
     second = spark.createDataFrame([(f"k{i % 5}", f"w{i}") for i in range(25)], "key string, value string")
-    write_topic_folder(first, folder, "stats")
-    write_topic_folder(second, folder, "stats")
+    write_topic_folder(first, folder, ["value"], "stats")
+    write_topic_folder(second, folder, ["value"], "stats", write=1)
+    before = {tuple(r) for r in read_topic_folder(spark, folder).drop("msg_time").collect()}
+    write_topic_folder(second, folder, ["value"], "stats", write=1)  # a repeated write keeps its positions
+    assert {tuple(r) for r in read_topic_folder(spark, folder).drop("msg_time").collect()} == before
     rows = read_topic_folder(spark, folder)
     assert rows.count() == 65
     assert rows.select("topic", "partition", "offset").distinct().count() == 65
     max_first = rows.filter(F.col("value").startswith("v")).agg(F.max("offset")).collect()[0][0]
     min_second = rows.filter(F.col("value").startswith("w")).agg(F.min("offset")).collect()[0][0]
     assert min_second > max_first
+
+
+def test_published_lines_follow_upload_and_line_order(spark, tmp_path):
+    """Lines stored in many files in any order are published per symbol by upload time, then line."""
+    from pyspark.sql import functions as F
+
+    from tickflow import schemas
+    from tickflow.plans.ingest import ingest_quote_files
+
+    day = [dt.datetime(2026, 3, d) for d in (1, 2, 3)]
+    files = [(7, "a.csv", "aaa", "prices", day[2]), (8, "b.csv", "aaa", "prices", day[0]), (9, "c.csv", "bbb", "prices", day[1])]
+    lines = [(f, n, f"2026-03-02 10:00:00,1,2,1,{f},{n}") for f in (7, 8, 9) for n in range(1, 60)]
+    lines.append((99, 1, "a line of an unknown file"))
+    spark.createDataFrame(files, schemas.QUOTE_FILES).write.parquet(f"{tmp_path}/quote_files.parquet")
+    (spark.createDataFrame(lines, schemas.QUOTE_LINES).repartition(12, F.xxhash64("line"))
+     .write.parquet(f"{tmp_path}/quote_lines.parquet"))
+    ingest_quote_files(spark, str(tmp_path), str(tmp_path / "out"))
+    rows = read_topic_folder(spark, str(tmp_path / "out/topics")).orderBy("offset").collect()
+    got = {k: [(int(v["close"]), int(v["volume"])) for v in (json.loads(r.value) for r in rows if r.key == k)]
+           for k in ("aaa", "bbb")}
+    assert got == {"aaa": [(f, n) for f in (8, 7) for n in range(1, 60)], "bbb": [(9, n) for n in range(1, 60)]}
+    assert [r.file_id for r in spark.read.parquet(str(tmp_path / "out/rejects")).collect()] == [99]

@@ -54,3 +54,23 @@ def test_narrow_reports_read_only_their_columns(spark, small_dir):
 def test_topic_selection_reaches_the_scan(spark, small_dir):
     plan = _plan(messages.stats_of_topic(spark, small_dir, "stats"))
     assert "EqualTo(topic,stats)" in plan
+
+
+def test_one_shuffle_serves_join_and_window(spark, small_dir):
+    """With no side small enough to broadcast, whole quotes are shuffled once before the window."""
+    from tickflow.plans import count_batches, monitoring
+
+    old = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        for job in (monitoring.late_quotes, count_batches.count_batch_stats):
+            plan = job(spark, small_dir)._jdf.queryExecution().executedPlan().toString().splitlines()
+            window = next(k for k, line in enumerate(plan) if "Window" in line)
+            join = next(k for k, line in enumerate(plan) if "SortMergeJoin" in line)
+            assert window < join and not [line for line in plan[window:join] if "Exchange" in line]
+        plan = messages.partition_stats_as_written(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("FileScan") == 1
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)

@@ -245,3 +245,31 @@ def test_kafka_rows_become_envelopes(spark):
     assert kafka_options(topic="stats") == {"subscribe": "stats"}
     out = kafka_records(spark.createDataFrame([("k", "v")], "key string, value string"), "stats").collect()[0]
     assert (out.key, out.value, out.topic) == ("k", "v", "stats")
+
+
+def test_a_message_is_exactly_one_json_object(spark):
+    from tickflow.functions.codec import is_good, parse_members
+
+    good = ['{"a":"1","b":2}', ' {"b":{"c":1},"a":1} ', '{"a":"1","b":"}"}\n']
+    # deliberately corrupted values
+    bad = ['{"a":"1","b":2} x', '{"a":"1","b":2}{"a":"1","b":2}', '{"a":"1","b":2},{"a":"1","b":2}', '{"a":"1","b":2,}',
+           '[{"a":"1","b":2}]', '{"a":"1","b":2}]', '{"a":"1"}', '{"a":"1","b":null}', '{"a":"1","b":', '"x"', "", None]
+    rows = spark.createDataFrame([(v,) for v in good + bad], "v string")
+    got = [r.g for r in rows.select(is_good(parse_members("v", ["a", "b"]), ["a", "b"]).alias("g")).collect()]
+    assert got == [True] * len(good) + [False] * len(bad)
+
+
+def test_upper_case_by_character(spark):
+    from tickflow.plans.monitoring import upper_simple
+
+    row = spark.sql("SELECT 'straße-é' AS s").select(upper_simple(F.col("s")).alias("u")).first()
+    assert row.u == "STRAßE-É"
+
+
+def test_extreme_volumes_do_not_stop_a_summary(spark):
+    from tickflow.operators.summaries import summarize_quotes
+
+    rows = [("a", k, "t", 1.0, 1.0, 1.0, 1.0, 9e18) for k in range(2)] + [("b", 3, "t", 1.0, 1.0, 1.0, 1.0, 5.9)]
+    quotes = spark.createDataFrame(rows, "symbol string, seq int, timestamp string, open double, high double, low double, close double, volume double")
+    got = {r.symbol: r.mean_volume for r in summarize_quotes(quotes, ["symbol"], "seq").collect()}
+    assert got == {"a": 0.0, "b": 5.0}

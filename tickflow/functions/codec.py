@@ -17,13 +17,10 @@ from pyspark.sql import functions as F
 from tickflow.functions.numbers import lenient_double
 from tickflow.schemas import QUOTE_FIELDS, STATS_FIELDS
 
-CORRUPT = "_corrupt_value"
-
 #: Strict JSON, as a standard JSON deserializer reads it: no single quotes
 #: and no NaN / Infinity tokens.
 _JSON_OPTIONS = {
     "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": CORRUPT,
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
 }
@@ -36,17 +33,24 @@ def _col(c) -> Column:
 
 
 def _text_schema(members) -> str:
-    return ", ".join(f"`{m}` string" for m in members) + f", `{CORRUPT}` string"
+    return "array<struct<" + ", ".join(f"`{m}`: string" for m in members) + ">>"
 
 
 def parse_members(value, members) -> Column:
-    """Struct of the named members as text, plus a corrupt-record marker."""
-    return F.from_json(_col(value), _text_schema(members), _JSON_OPTIONS)
+    """Struct of the named members as text; null unless the value is exactly one JSON object.
+
+    The value is read as the only element of an array, as a parser of single
+    objects would accept any text after the first one.
+    """
+    text = _col(value)
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), _text_schema(members), _JSON_OPTIONS)
+    whole = (F.size(parsed) == 1) & F.rtrim(text, F.lit(" \t\r\n")).endswith("}")
+    return F.when(whole, F.get(parsed, F.lit(0)))
 
 
 def is_good(parsed, members) -> Column:
     """True when the parsed value is a JSON object holding every member, none null."""
-    ok = _col(parsed).isNotNull() & _col(parsed)[CORRUPT].isNull()
+    ok = _col(parsed).isNotNull()
     for m in members:
         ok = ok & _col(parsed)[m].isNotNull()
     return F.coalesce(ok, F.lit(False))

@@ -11,10 +11,9 @@ block holds at most ``block_size`` rows of a key.
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 DEFAULT_BLOCK = 1 << 20
 
@@ -25,12 +24,22 @@ def _with_block(df: DataFrame, seq_col: str, block_size: int) -> DataFrame:
     return df.withColumn(_BLOCK, F.expr(f"`{seq_col}` div {int(block_size)}"))
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    """Inner join on ``keys`` where a null key matches a null key."""
-    r = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
-    cond = reduce(lambda a, b: a & b, [left[k].eqNullSafe(r[f"_r_{k}"]) for k in keys])
-    joined = left.join(r, cond, "inner")
-    return joined.drop(*[f"_r_{k}" for k in keys])
+def _with_plain_keys(df: DataFrame, cols: list[str]) -> tuple[DataFrame, list[str]]:
+    """Add never-null copies of key columns (and, for nullable ones, whether they were null).
+
+    Joins and windows over the same plain columns share one shuffle, and a null
+    key still meets only null keys.
+    """
+    plain: dict[str, Column] = {}
+    for c in cols:
+        field = df.schema[c]
+        if field.nullable:
+            none = F.lit("" if isinstance(field.dataType, StringType) else 0).cast(field.dataType)
+            plain[f"_null_{c}"] = F.col(c).isNull()
+            plain[f"_key_{c}"] = F.coalesce(F.col(c), none)
+        else:
+            plain[f"_key_{c}"] = F.col(c)
+    return df.withColumns(plain), list(plain)
 
 
 def rank_in_blocks(df: DataFrame, keys: list[str], block_cols: list[str], block_order: list[str],
@@ -44,16 +53,18 @@ def rank_in_blocks(df: DataFrame, keys: list[str], block_cols: list[str], block_
     """
     group = keys + [c for c in block_cols if c not in keys]
     group += [c for c in block_order if c not in group]
-    counts = df.groupBy(*group).agg(F.count(F.lit(1)).alias("_block_rows"))
-    before = Window.partitionBy(*keys).orderBy(*block_order).rowsBetween(Window.unboundedPreceding, -1)
+    df, plain = _with_plain_keys(df, group)
+    counts = df.groupBy(*plain).agg(F.count(F.lit(1)).alias("_block_rows"))
+    of_key = [c for c in plain if c.removeprefix("_null_").removeprefix("_key_") in keys]
+    order = [c for name in block_order for c in plain if c in (f"_null_{name}", f"_key_{name}")]
+    before = Window.partitionBy(*of_key).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
-        *group, F.coalesce(F.sum("_block_rows").over(before), F.lit(0)).alias("_rows_before")
+        *plain, F.coalesce(F.sum("_block_rows").over(before), F.lit(0)).alias("_rows_before")
     )
-    in_block = Window.partitionBy(*group).orderBy(*row_order)
-    joined = _null_safe_join(df, offsets, group)
-    return joined.withColumn(
+    in_block = Window.partitionBy(*plain).orderBy(*row_order)
+    return df.join(offsets, plain).withColumn(
         out_col, F.col("_rows_before") + F.row_number().over(in_block) - F.lit(1)
-    ).drop("_rows_before")
+    ).drop("_rows_before", *plain)
 
 
 def arrival_rank(df: DataFrame, keys: list[str], seq_col: str = "seq", block_size: int = DEFAULT_BLOCK,
@@ -73,12 +84,12 @@ def max_before(df: DataFrame, keys: list[str], value_col: str, seq_col: str = "s
 
     Null when the row has no predecessor (or all predecessors are null).
     """
-    blocked = _with_block(df, seq_col, block_size)
-    block_max = blocked.groupBy(*keys, _BLOCK).agg(F.max(value_col).alias("_block_max"))
-    before = Window.partitionBy(*keys).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    prefix = block_max.select(*keys, _BLOCK, F.max("_block_max").over(before).alias("_max_prev_blocks"))
-    in_block = Window.partitionBy(*keys, _BLOCK).orderBy(seq_col).rowsBetween(Window.unboundedPreceding, -1)
-    joined = _null_safe_join(blocked, prefix, keys + [_BLOCK])
-    return joined.withColumn(
+    blocked, plain = _with_plain_keys(_with_block(df, seq_col, block_size), keys)
+    group = [*plain, _BLOCK]
+    block_max = blocked.groupBy(*group).agg(F.max(value_col).alias("_block_max"))
+    before = Window.partitionBy(*plain).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    prefix = block_max.select(*group, F.max("_block_max").over(before).alias("_max_prev_blocks"))
+    in_block = Window.partitionBy(*group).orderBy(seq_col).rowsBetween(Window.unboundedPreceding, -1)
+    return blocked.join(prefix, group).withColumn(
         out_col, F.greatest(F.col("_max_prev_blocks"), F.max(value_col).over(in_block))
-    ).drop(_BLOCK, "_max_prev_blocks")
+    ).drop(*group, "_max_prev_blocks")

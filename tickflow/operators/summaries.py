@@ -7,7 +7,7 @@ combined within each input partition before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickflow.functions.numbers import truncated_mean, truncated_volume
@@ -31,7 +31,8 @@ def summarize_quotes(quotes: DataFrame, keys: list[str], last_by) -> DataFrame:
     is the arrival order (a column name or a Column, e.g. a struct of several
     columns); the last quote is the one with its greatest value, not the one
     with the latest timestamp. ``mean_volume`` truncates every volume toward
-    zero, sums them and divides by the count as whole numbers.
+    zero, sums them and divides by the count as whole numbers; it is 0 if the
+    sum doesn't fit in 64 bits, so extreme volumes can't stop a job.
     """
     order = F.col(last_by) if isinstance(last_by, str) else last_by
     agg = quotes.groupBy(*keys).agg(
@@ -40,7 +41,7 @@ def summarize_quotes(quotes: DataFrame, keys: list[str], last_by) -> DataFrame:
         F.avg("high").alias("mean_high"),
         F.avg("low").alias("mean_low"),
         F.avg("close").alias("mean_close"),
-        F.sum(truncated_volume("volume")).alias("_volume_total"),
+        F.try_sum(truncated_volume("volume")).alias("_volume_total"),
         F.max_by(
             F.struct(F.col("timestamp").alias("last_timestamp"), F.col("close").alias("last_close")),
             order,
@@ -66,7 +67,7 @@ def partition_stats_as_written(decoded: DataFrame, batch_col: str = "batch_start
     divided by the number of good messages in the *whole batch*, not in the
     partition, and the row is keyed by the symbol of the partition's
     largest-offset message, whatever symbols the partition mixes. The batch
-    count comes from a second, tiny aggregate joined back on the batch.
+    count is a window sum over the batch's few aggregated rows.
     """
     per_partition = decoded.groupBy(batch_col, "topic", "partition").agg(
         F.count(F.lit(1)).alias("_n"),
@@ -74,7 +75,7 @@ def partition_stats_as_written(decoded: DataFrame, batch_col: str = "batch_start
         F.sum("high").alias("_high"),
         F.sum("low").alias("_low"),
         F.sum("close").alias("_close"),
-        F.sum(truncated_volume("volume")).alias("_volume_total"),
+        F.try_sum(truncated_volume("volume")).alias("_volume_total"),
         F.max_by(
             F.struct(
                 F.col("symbol"),
@@ -84,9 +85,8 @@ def partition_stats_as_written(decoded: DataFrame, batch_col: str = "batch_start
             "offset",
         ).alias("_last"),
     )
-    batch_counts = per_partition.groupBy(batch_col).agg(F.sum("_n").alias("_batch_n"))
-    joined = per_partition.join(batch_counts, batch_col)
-    return joined.select(
+    counted = per_partition.withColumn("_batch_n", F.sum("_n").over(Window.partitionBy(batch_col)))
+    return counted.select(
         batch_col,
         "topic",
         "partition",

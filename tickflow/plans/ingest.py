@@ -117,15 +117,16 @@ FROM quote_files f LEFT JOIN c USING (file_id)
 """
 
 
-def ingest_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def ingest_lines(lines: DataFrame, extra: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
     """Split file lines (with the file's ``symbol`` and ``topic``) into messages and rejects.
 
     Returns ``(messages, rejects)``: messages are ``file_id, line_no, key,
-    topic, value``; rejects are ``file_id, line_no, line, reason``.
+    topic, value`` and the ``extra`` columns; rejects are ``file_id, line_no,
+    line, reason``.
     """
     parsed = parse_fields(lines)
     messages = quote_message_value(accepted_lines(parsed)).select(
-        "file_id", "line_no", F.col("symbol").alias("key"), "topic", "value"
+        "file_id", "line_no", F.col("symbol").alias("key"), "topic", "value", *extra
     )
     rejects = rejected_lines(parsed).select("file_id", "line_no", "line", "reason")
     return messages, rejects
@@ -136,14 +137,16 @@ def ingest_quote_files(spark: SparkSession, base_dir: str, out_dir: str | None =
 
     Writes ``<out_dir>/messages`` (the accepted rows), ``<out_dir>/topics``
     (an Envelope folder per target topic) and ``<out_dir>/rejects``, and
-    returns the accepted rows as written.
+    returns the accepted rows as written. Messages are published in the order in
+    which the files were received, and in line order within a file. Lines are judged
+    without regard to the upload table, so a bad line of an unknown file is kept too.
     """
     out_dir = out_dir or new_work_dir(spark, "ingest")
-    messages, rejects = ingest_lines(_lines_with_files(spark, base_dir))
+    messages, _ = ingest_lines(_lines_with_files(spark, base_dir), ("received_at",))
     written = write_and_reload(spark, messages, f"{out_dir}/messages")
-    write_topic_folder(written.select("key", "value", "topic"), f"{out_dir}/topics")
-    write_table(rejects, f"{out_dir}/rejects")
-    return written
+    write_topic_folder(written, f"{out_dir}/topics", ["received_at", "file_id", "line_no"])
+    write_table(quote_line_rejects(spark, base_dir), f"{out_dir}/rejects")
+    return written.drop("received_at")
 
 
 INGEST_QUOTE_FILES_SQL = _REASON_CTE + """
@@ -169,7 +172,7 @@ def ingest_csv_files(spark: SparkSession, path: str, symbol, topic: str, out_dir
         "path", "line_no", F.col("symbol").alias("key"), "topic", "value"
     )
     written = write_and_reload(spark, messages, f"{out_dir}/messages")
-    write_topic_folder(written.select("key", "value", "topic"), f"{out_dir}/topics")
+    write_topic_folder(written, f"{out_dir}/topics", ["path", "line_no"])
     write_table(rejected_lines(parsed).select("path", "line_no", "line", "reason"), f"{out_dir}/rejects")
     return written
 

@@ -24,7 +24,7 @@ from tickflow.operators.summaries import summarize_quotes
 from tickflow.plans.flagship import signal_lines, stat_messages_of
 from tickflow.plans.ingest import lenient_sql
 from tickflow.sources.sinks import write_and_reload, write_table, write_text_lines
-from tickflow.sources.tables import read_quote_messages, read_stat_messages, spread
+from tickflow.sources.tables import read_quote_messages, read_stat_messages
 from tickflow.sources.topics import subscribe_pattern, subscribe_topic, write_topic_folder
 
 PRICE_PATTERN = "prices"
@@ -39,7 +39,7 @@ MERGED_LABEL = "QQZX"
 
 def decode_quote_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every distinct good price message (all topics) as a typed quote."""
-    return msg.decode_quotes(spread(read_quote_messages(spark, base_dir))).distinct()
+    return msg.decode_quotes(read_quote_messages(spark, base_dir)).distinct()
 
 
 def _json_good_sql(members) -> str:
@@ -77,7 +77,7 @@ DECODE_QUOTE_MESSAGES_SQL = _DECODED_QUOTES_CTE + "\nSELECT * FROM d\n"
 
 def quote_message_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct price messages that cannot be decoded, with ``reason = 'bad_message'``."""
-    return msg.bad_quote_messages(spread(read_quote_messages(spark, base_dir))).distinct()
+    return msg.bad_quote_messages(read_quote_messages(spark, base_dir)).distinct()
 
 
 QUOTE_MESSAGE_REJECTS_SQL = f"""
@@ -93,7 +93,7 @@ _STATS_GOOD = _json_good_sql(_STATS_MEMBERS)
 
 def decode_stat_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every distinct good stats message (all topics) as a typed summary."""
-    return msg.decode_stats(spread(read_stat_messages(spark, base_dir))).distinct()
+    return msg.decode_stats(read_stat_messages(spark, base_dir)).distinct()
 
 
 def _decoded_stats_cte(where: str = "") -> str:
@@ -116,7 +116,7 @@ DECODE_STAT_MESSAGES_SQL = _decoded_stats_cte() + "\nSELECT * FROM d\n"
 
 def stat_message_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct stats messages that cannot be decoded (the null-keyed zero summaries included)."""
-    return msg.bad_stat_messages(spread(read_stat_messages(spark, base_dir))).distinct()
+    return msg.bad_stat_messages(read_stat_messages(spark, base_dir)).distinct()
 
 
 STAT_MESSAGE_REJECTS_SQL = f"""
@@ -196,7 +196,7 @@ def batch_summaries(decoded: DataFrame, batch="5 seconds", batch_col: str = "bat
 def price_summaries(spark: SparkSession, base_dir: str, pattern: str = PRICE_PATTERN,
                     batch="5 seconds") -> DataFrame:
     """Summaries per symbol and broker-time batch of the price topics matching ``pattern``."""
-    envelopes = subscribe_pattern(spread(read_quote_messages(spark, base_dir)), pattern)
+    envelopes = subscribe_pattern(read_quote_messages(spark, base_dir), pattern)
     return batch_summaries(msg.decode_quotes(envelopes), batch)
 
 
@@ -211,8 +211,8 @@ def summarize_quote_messages(spark: SparkSession, base_dir: str, pattern: str =
     """
     out_dir = out_dir or new_work_dir(spark, "summarize_quote_messages")
     summaries = write_and_reload(spark, price_summaries(spark, base_dir, pattern, batch), f"{out_dir}/summaries")
-    write_topic_folder(stat_messages_of(summaries, "batch_start"), f"{out_dir}/topics", out_topic)
-    envelopes = subscribe_pattern(spread(read_quote_messages(spark, base_dir)), pattern)
+    write_topic_folder(stat_messages_of(summaries, "batch_start"), f"{out_dir}/topics", ["batch_start", "key"], out_topic)
+    envelopes = subscribe_pattern(read_quote_messages(spark, base_dir), pattern)
     write_table(msg.bad_quote_messages(envelopes).distinct(), f"{out_dir}/rejects")
     return summaries
 
@@ -234,7 +234,7 @@ SUMMARIZE_QUOTE_MESSAGES_SQL = _SUMMARY_CTE + "\nSELECT * FROM s\n"
 def partition_stats_as_written(spark: SparkSession, base_dir: str, pattern: str = PRICE_PATTERN,
                                batch="5 seconds") -> DataFrame:
     """Stage two in its per-partition form: per batch and log partition, sums over the whole batch's count."""
-    envelopes = subscribe_pattern(spread(read_quote_messages(spark, base_dir)), pattern)
+    envelopes = subscribe_pattern(read_quote_messages(spark, base_dir), pattern)
     decoded = msg.decode_quotes(envelopes).distinct()
     keyed = decoded.withColumn("batch_start", floor_time("msg_time", parse_duration(batch)))
     return _partition_stats(keyed, "batch_start")
@@ -312,7 +312,7 @@ STATS_ORDER = ["msg_time", "partition", "offset"]
 
 def stats_of_topic(spark: SparkSession, base_dir: str, topic: str = STATS_TOPIC) -> DataFrame:
     """Distinct good summaries of one stats topic, chosen by exact name."""
-    envelopes = subscribe_topic(spread(read_stat_messages(spark, base_dir)), topic)
+    envelopes = subscribe_topic(read_stat_messages(spark, base_dir), topic)
     return msg.decode_stats(envelopes).distinct()
 
 
@@ -336,7 +336,7 @@ def signals_from_stat_messages(spark: SparkSession, base_dir: str, topic: str =
     signals = period_signals(stats_of_topic(spark, base_dir, topic), period, threshold, formula)
     written = write_and_reload(spark, signals, f"{out_dir}/signals")
     write_text_lines(signal_lines(written, "period"), "line", f"{out_dir}/lines")
-    envelopes = subscribe_topic(spread(read_stat_messages(spark, base_dir)), topic)
+    envelopes = subscribe_topic(read_stat_messages(spark, base_dir), topic)
     write_table(msg.bad_stat_messages(envelopes).distinct(), f"{out_dir}/rejects")
     return written
 

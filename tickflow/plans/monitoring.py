@@ -8,7 +8,7 @@ the hourly series has holes that the day-to-day comparison reaches across.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickflow.functions.time import MICROS_PER_HOUR, MICROS_PER_SECOND, hour_start, utc_date
@@ -114,6 +114,14 @@ FROM quotes GROUP BY ALL HAVING count(*) >= 2
 """
 
 
+def upper_simple(text: Column) -> Column:
+    """Upper case character by character; one whose upper case is longer (such as the sharp s) stays as it is."""
+    def one(c: Column) -> Column:
+        return F.when(F.char_length(F.upper(c)) == 1, F.upper(c)).otherwise(c)
+
+    return F.array_join(F.transform(F.split(text, ""), one), "")
+
+
 def symbol_case_variants(spark: SparkSession, base_dir: str) -> DataFrame:
     """Symbols spelled several ways (letter case, surrounding spaces) that the jobs keep apart.
 
@@ -122,7 +130,7 @@ def symbol_case_variants(spark: SparkSession, base_dir: str) -> DataFrame:
     grouped by their normalised form.
     """
     per_spelling = read_quotes(spark, base_dir).groupBy("symbol").agg(F.count(F.lit(1)).alias("_n"))
-    normalized = F.upper(F.trim(F.col("symbol")))
+    normalized = upper_simple(F.trim(F.col("symbol")))
     grouped = per_spelling.groupBy(normalized.alias("normalized")).agg(
         F.array_sort(F.collect_list("symbol")).alias("spellings"),
         F.sum("_n").alias("quotes"),

@@ -46,17 +46,3 @@ def read_quote_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw text lines of the uploaded files."""
     return read_table(spark, base_dir, "quote_lines")
 
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster before CPU-heavy per-row work, when the scan is narrow.
-
-    A table stored as a few large row groups yields fewer scan tasks than
-    there are cores; parsing every row of it would then run on a few cores.
-    When the input has fewer partitions than ``spark.default.parallelism``,
-    the rows are redistributed round-robin; on a large input, which already
-    has at least that many splits, the DataFrame is returned unchanged.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df

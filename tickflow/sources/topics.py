@@ -9,13 +9,10 @@ subscription for ``spark.readStream.format("kafka")``.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow.schemas import ENVELOPE
-from tickflow.sources.paths import is_directory
 
 #: Partitions of a topic written by ``write_topic_folder``.
 DEFAULT_TOPIC_PARTITIONS = 12
@@ -53,45 +50,31 @@ def with_key_partition(messages: DataFrame, partitions: int = DEFAULT_TOPIC_PART
     )
 
 
-#: Sub-folder of a topic folder recording, per write, the next free offset.
-#: Spark skips folders starting with an underscore when reading the messages.
-OFFSET_LEDGER = "_offsets"
-
-
-def next_offset(spark: SparkSession, path: str) -> int:
-    """The first offset a new write to the topic folder ``path`` may use."""
-    ledger = f"{path.rstrip('/')}/{OFFSET_LEDGER}"
-    if not is_directory(spark, ledger):
-        return 0
-    top = spark.read.parquet(ledger).agg(F.max("next_offset")).collect()[0][0]
-    return int(top or 0)
+#: An offset's parts: the write, the task within it, the row within the task.
+TASK_BITS, ROW_BITS = 16, 24
 
 
-def with_offsets(messages: DataFrame, first_offset: int) -> DataFrame:
-    """Add ``offset``: unique within this write and at least ``first_offset``.
+def with_offsets(messages: DataFrame, order_by: list[str], write: int = 0) -> DataFrame:
+    """Add ``offset``, which follows ``order_by`` over all messages of one write.
 
-    Offsets increase within each writing task and are not contiguous, as on a
-    broker log with compaction or transactions; consumers rely only on a
-    position being unique and later writes having larger offsets.
+    Offsets have gaps, as on a compacted broker log. They depend only on the number
+    of the write and on the rows, so a repeated write gives each message its former
+    offset, and those of a later ``write`` are larger. A write can have up to 65,536
+    tasks of 16 million rows each.
     """
-    return messages.withColumn("offset", F.lit(int(first_offset)) + F.monotonically_increasing_id())
-
-
-def record_offsets(spark: SparkSession, path: str, write_id: str, first_offset: int) -> None:
-    """Record in the ledger the offset after the largest one this write used."""
-    root = path.rstrip("/")
-    written = spark.read.schema(ENVELOPE).parquet(root).filter(F.col("offset") >= F.lit(int(first_offset)))
-    top = written.agg(F.max("offset")).collect()[0][0]
-    following = int(first_offset) if top is None else int(top) + 1
-    spark.createDataFrame([(write_id, following)], "write string, next_offset long").write.mode(
-        "overwrite").parquet(f"{root}/{OFFSET_LEDGER}/write={write_id}")
+    place = F.monotonically_increasing_id()  # the task's number in the upper bits, from bit 33
+    task, row = F.shiftright(place, 33), place.bitwiseAND(F.lit((1 << 33) - 1))
+    fits = (task < (1 << TASK_BITS)) & (row < (1 << ROW_BITS))
+    offset = (F.lit(int(write)) * (1 << TASK_BITS) + task) * (1 << ROW_BITS) + row
+    return messages.orderBy(*order_by).withColumn(
+        "offset", F.when(fits, offset).otherwise(F.raise_error(F.lit("too many messages in one write"))))
 
 
-def envelopes_of(messages: DataFrame, first_offset: int, topic: str | None = None,
+def envelopes_of(messages: DataFrame, order_by: list[str], write: int = 0, topic: str | None = None,
                  partitions: int = DEFAULT_TOPIC_PARTITIONS) -> DataFrame:
     """Keyed messages (``key``, ``value``, optional ``topic``) as Envelope rows ready to publish."""
     topic_col = F.lit(topic) if topic is not None else F.col("topic")
-    keyed = with_offsets(with_key_partition(messages, partitions), first_offset)
+    keyed = with_offsets(with_key_partition(messages, partitions), order_by, write)
     return keyed.select(
         topic_col.cast("string").alias("topic"),
         "partition",
@@ -102,19 +85,17 @@ def envelopes_of(messages: DataFrame, first_offset: int, topic: str | None = Non
     )
 
 
-def write_topic_folder(messages: DataFrame, path: str, topic: str | None = None,
-                       partitions: int = DEFAULT_TOPIC_PARTITIONS) -> None:
-    """Publish keyed messages (``key``, ``value``) to an Envelope folder, appending.
+def write_topic_folder(messages: DataFrame, path: str, order_by: list[str], topic: str | None = None,
+                       write: int = 0, partitions: int = DEFAULT_TOPIC_PARTITIONS) -> None:
+    """Publish keyed messages (``key``, ``value``) to an Envelope folder, in the order of ``order_by``.
 
     The topic is ``topic`` or, when that is None, each message's own ``topic``
-    column. Each message gets a partition from its key, a ``msg_time`` of the
-    write and an offset after every offset already in the folder, so a log
-    position never repeats across writes.
+    column. Each message gets a partition from its key and a ``msg_time`` of the
+    write. Number the writes to one folder from 0; repeating a write replaces it.
     """
-    spark = messages.sparkSession
-    first = next_offset(spark, path)
-    envelopes_of(messages, first, topic, partitions).write.mode("append").partitionBy("topic").parquet(path)
-    record_offsets(spark, path, uuid.uuid4().hex, first)
+    rows = envelopes_of(messages, order_by, write, topic, partitions).withColumn("write", F.lit(int(write)))
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("topic", "write").parquet(path))
 
 
 def read_topic_folder(spark: SparkSession, path: str) -> DataFrame:

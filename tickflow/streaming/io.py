@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -44,6 +42,14 @@ def run_to_end(queries: list[StreamingQuery]) -> None:
         q.awaitTermination()
 
 
+def wait_for(query: StreamingQuery, trigger: dict | None) -> None:
+    """Let ``query`` work off what is there before a query on its output starts."""
+    if trigger is None or trigger.get("availableNow"):
+        query.awaitTermination()
+    else:
+        query.processAllAvailable()
+
+
 def batch_folder(path: str, batch_id: int) -> str:
     """The folder one micro-batch writes; rewriting it on replay keeps the output exactly-once."""
     return f"{path.rstrip('/')}/batch_id={int(batch_id)}"
@@ -65,17 +71,6 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str]
         df.write.mode("overwrite").parquet(batch_folder(path, batch_id))
 
 
-def foreach_batch(writes: Callable[[DataFrame, int], None]):
-    """``foreachBatch`` callback running ``writes(batch, batch_id)``.
-
-    Writes that need the batch twice should write it once and derive the
-    second output from the written folder, rather than cache a micro-batch.
-    """
-    def run(batch: DataFrame, batch_id: int) -> None:
-        writes(batch, batch_id)
-    return run
-
-
 def read_batch(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
     """The rows one micro-batch wrote with ``write_batch``."""
     return spark.read.parquet(batch_folder(path, batch_id))

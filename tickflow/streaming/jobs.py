@@ -9,38 +9,33 @@ stream and returns the job's resulting table.
 
 from __future__ import annotations
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tickflow import schemas
 from tickflow.config import new_work_dir
-from tickflow.functions.codec import encode_stats
 from tickflow.functions.signal_math import CORRECTED, signal_line
-from tickflow.functions.time import MICROS_PER_DAY, floor_time, hour_start, parse_duration
+from tickflow.functions.time import floor_time, hour_start, parse_duration
 from tickflow.operators import messages as msg
+from tickflow.operators.rollup import rollup_summaries
+from tickflow.operators.signals import classify_deltas, with_delta
 from tickflow.operators.summaries import summarize_quotes
+from tickflow.plans.flagship import stat_messages_of
 from tickflow.plans.ingest import ingest_lines
-from tickflow.plans.messages import ARRIVAL, PRICE_PATTERN, STAGE_THREE_THRESHOLD, STATS_TOPIC
-from tickflow.sources.topics import envelopes_of, next_offset, record_offsets, subscribe_pattern, subscribe_topic
+from tickflow.plans.messages import ARRIVAL, PRICE_PATTERN, STAGE_THREE_THRESHOLD, STATS_ORDER, STATS_TOPIC
+from tickflow.sources.topics import envelopes_of, subscribe_pattern, subscribe_topic
 from tickflow.streaming.io import (
-    foreach_batch,
     read_batch,
     read_batches,
     read_upserted,
     run_to_end,
     start,
     stream_table,
+    wait_for,
     write_batch,
 )
-from tickflow.streaming import state as _state_module
-from tickflow.streaming.state import STATE_SCHEMA, make_signal_state_function
-
-# The state function runs in Python workers; ship its module with it, so the
-# executors need no installed copy of this package.
-cloudpickle.register_pickle_by_value(_state_module)
+from tickflow.streaming.state import with_previous_in_state
 
 POSITION = ["topic", "partition", "offset"]
 HOURLY_SCHEMA = (
@@ -53,6 +48,12 @@ SIGNAL_SCHEMA = (
 )
 
 
+PERIOD_SCHEMA = (
+    "symbol string, period timestamp, mean_high double, mean_low double, mean_open double, mean_close double, "
+    "mean_volume double, statistic double, last_timestamp string, last_close double"
+)
+
+
 def _schema(spark: SparkSession, ddl: str):
     return spark.createDataFrame([], ddl).schema
 
@@ -102,7 +103,7 @@ def start_hourly_upserts(quotes: DataFrame, table_path: str, checkpoint: str,
     """Upsert every changed (symbol, hour) into a summary table (an upsert log read by key)."""
     writer = (hourly_updates(quotes).writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(foreach_batch(lambda b, i: write_batch(b, table_path, i))))
+              .foreachBatch(lambda b, i: write_batch(b, table_path, i)))
     return start(writer, trigger)
 
 
@@ -158,7 +159,7 @@ def start_latest_quote_upserts(quotes: DataFrame, table_path: str, checkpoint: s
         F.max_by(F.struct("seq", "timestamp", "event_time", "close", "volume"), "seq").alias("_q")
     ).select("symbol", "_q.seq", "_q.timestamp", "_q.event_time", "_q.close", "_q.volume")
     writer = (latest.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(foreach_batch(lambda b, i: write_batch(b, table_path, i))))
+              .foreachBatch(lambda b, i: write_batch(b, table_path, i)))
     return start(writer, trigger)
 
 
@@ -222,7 +223,7 @@ def start_ingest(lines: DataFrame, files: DataFrame, out_dir: str, checkpoint: s
         write_batch(messages, f"{out_dir}/messages", batch_id, ["topic"])
         write_batch(rejects, f"{out_dir}/rejects", batch_id)
 
-    writer = joined.writeStream.option("checkpointLocation", checkpoint).foreachBatch(foreach_batch(writes))
+    writer = joined.writeStream.option("checkpointLocation", checkpoint).foreachBatch(writes)
     return start(writer, trigger)
 
 
@@ -247,42 +248,39 @@ SUMMARY_SCHEMA = (
 
 
 def start_summarize(messages: DataFrame, out_dir: str, checkpoint_dir: str, pattern: str = PRICE_PATTERN,
-                    batch="5 seconds", out_topic: str = STATS_TOPIC,
+                    batch: str = "5 seconds", out_topic: str = STATS_TOPIC, lateness: str = "1 minute",
                     trigger: dict | None = None) -> list[StreamingQuery]:
-    """Stage two as two queries: summaries (deduplicated, stateful) and the bad-message quarantine.
-
-    Summaries: each changed (symbol, batch) row is upserted into
-    ``<out_dir>/summaries`` and published as a stats message to
-    ``<out_dir>/topics`` (keyed by symbol). A copy of a message arriving in a
-    later micro-batch is recognised by its log position and not counted again.
+    """Stage two as three queries: the summary table, the published summaries and the bad-message quarantine.
+
+    Table: each changed (symbol, batch) row is upserted into ``<out_dir>/summaries``,
+    however late its message; a copy of a message arriving in a later micro-batch is
+    recognised by its log position and not counted again. Publication: each batch
+    goes out as one stats message to ``<out_dir>/topics`` (keyed by symbol), once no
+    message less than ``lateness`` behind the newest one can change it; later ones
+    change only the table.
     """
     subscribed = subscribe_pattern(messages, pattern)
-    decoded = msg.decode_quotes(subscribed).dropDuplicates(POSITION)
-    keyed = decoded.withColumn("batch_start", floor_time("msg_time", parse_duration(batch)))
+    decoded = msg.decode_quotes(subscribed)
+    keyed = decoded.dropDuplicates(POSITION).withColumn("batch_start", floor_time("msg_time", parse_duration(batch)))
     summaries = summarize_quotes(keyed, ["symbol", "batch_start"], F.struct(*ARRIVAL))
+    table = start(summaries.writeStream.outputMode("update").option("checkpointLocation", f"{checkpoint_dir}/summaries")
+                  .foreachBatch(lambda b, i: write_batch(b, f"{out_dir}/summaries", i)), trigger)
 
-    def writes(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        write_batch(batch, f"{out_dir}/summaries", batch_id)
-        b = read_batch(spark, f"{out_dir}/summaries", batch_id)
-        messages = b.select(
-            F.col("symbol").alias("key"),
-            encode_stats("last_timestamp", "mean_high", "mean_low", "mean_open", "mean_close",
-                         "mean_volume", "last_close").alias("value"),
-        )
-        topics = f"{out_dir}/topics"
-        first = next_offset(spark, topics)
-        write_batch(envelopes_of(messages, first, out_topic), topics, batch_id, ["topic"])
-        record_offsets(spark, topics, f"batch-{int(batch_id)}", first)
-
-    q1 = start(summaries.writeStream.outputMode("update")
-               .option("checkpointLocation", f"{checkpoint_dir}/summaries")
-               .foreachBatch(foreach_batch(writes)), trigger)
+    timed = decoded.withWatermark("msg_time", lateness).dropDuplicates([*POSITION, "msg_time"])
+    closed = summarize_quotes(timed.withColumn("_w", F.window("msg_time", batch)), ["symbol", "_w"], F.struct(*ARRIVAL))
+
+    def publish(rows: DataFrame, batch_id: int) -> None:
+        stats = stat_messages_of(rows.withColumn("batch_start", F.col("_w.start")), "batch_start")
+        envelopes = envelopes_of(stats, ["batch_start", "key"], batch_id, out_topic)
+        write_batch(envelopes, f"{out_dir}/topics", batch_id, ["topic"])
+
+    published = start(closed.writeStream.outputMode("append").option("checkpointLocation", f"{checkpoint_dir}/topics")
+                      .foreachBatch(publish), trigger)
     rejects = msg.bad_quote_messages(subscribed).dropDuplicates(POSITION)
-    q2 = start(rejects.writeStream.format("parquet").outputMode("append")
-               .option("path", f"{out_dir}/rejects")
-               .option("checkpointLocation", f"{checkpoint_dir}/rejects"), trigger)
-    return [q1, q2]
+    quarantine = start(rejects.writeStream.format("parquet").outputMode("append")
+                       .option("path", f"{out_dir}/rejects")
+                       .option("checkpointLocation", f"{checkpoint_dir}/rejects"), trigger)
+    return [table, published, quarantine]
 
 
 def stream_summarize_quote_messages(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -306,7 +304,7 @@ def start_micro_batch_stats(messages: DataFrame, out_dir: str, checkpoint: str,
         stats = summarize_quotes(b, ["symbol"], F.struct(*ARRIVAL))
         write_batch(stats, f"{out_dir}/stats", batch_id)
 
-    writer = decoded.writeStream.option("checkpointLocation", checkpoint).foreachBatch(foreach_batch(writes))
+    writer = decoded.writeStream.option("checkpointLocation", checkpoint).foreachBatch(writes)
     return start(writer, trigger)
 
 
@@ -322,36 +320,32 @@ def read_micro_batch_stats(spark: SparkSession, out_dir: str) -> DataFrame:
     return rows.select("batch_id", *[c for c in rows.columns if c != "batch_id"])
 
 
+def micro_batch_stats_processing_time(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Summaries of each micro-batch of the price stream, one landed file at a time."""
+    out_dir = out_dir or new_work_dir(spark, "micro_batches")
+    run_to_end([start_micro_batch_stats(stream_table(spark, base_dir, "quote_messages", 1), out_dir,
+                                        f"{out_dir}/checkpoint")])
+    return read_micro_batch_stats(spark, out_dir)
+
+
 # --------------------------------------------------------------------------
 # Stage three: stats messages to signals, with per-symbol state
 # --------------------------------------------------------------------------
 
-def stat_signals(messages: DataFrame, topic: str = STATS_TOPIC, threshold: float = STAGE_THREE_THRESHOLD,
-                 period="1 hour", formula: str = CORRECTED, lateness: str = "0 seconds") -> DataFrame:
-    """Signals of a stats-message stream, one per symbol and closed broker-time period.
+def closed_periods(summaries: DataFrame, time_col: str, period: str, order, formula: str) -> DataFrame:
+    """Roll a stream of summaries up per symbol and ``period``, once the watermark on ``time_col`` passes its end."""
+    rollup = rollup_summaries(summaries.withColumn("_w", F.window(time_col, period)), ["symbol", "_w"], order, formula)
+    return rollup.select("symbol", F.col("_w.start").alias("period"),
+                         *[c for c in rollup.columns if c not in ("symbol", "_w")])
 
-    The watermark follows the broker time of the topic's decodable messages;
-    a period of a symbol closes when a later period's summary arrives for it
-    or when the watermark passes the period's end.
-    """
-    decoded = msg.decode_stats(subscribe_topic(messages, topic)).withWatermark("msg_time", lateness)
-    rows = decoded.select(
-        "symbol", "msg_time", *POSITION,
-        F.unix_micros("msg_time").alias("_t"), F.col("partition").cast("long").alias("_p"),
-        F.col("offset").alias("_o"),
-        "mean_high", "mean_low", "mean_open", "mean_close", "mean_volume", "last_timestamp", "last_close",
-    )
-    fn = make_signal_state_function(parse_duration(period), threshold, formula, POSITION)
-    return rows.groupBy("symbol").applyInPandasWithState(
-        fn, SIGNAL_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
-    )
 
-
-def start_stat_signals(messages: DataFrame, out_dir: str, checkpoint: str, topic: str = STATS_TOPIC,
-                       threshold: float = STAGE_THREE_THRESHOLD, period="1 hour", formula: str = CORRECTED,
-                       trigger: dict | None = None) -> list[StreamingQuery]:
-    """Stage three: signals to ``<out_dir>/signals`` and text lines to ``<out_dir>/lines``; rejects quarantined."""
-    signals = stat_signals(messages, topic, threshold, period, formula)
+def start_period_signals(spark: SparkSession, periods_path: str, out_dir: str, checkpoint: str, threshold: float,
+                         trigger: dict | None = None) -> StreamingQuery:
+    """Compare each closed period under ``periods_path`` with the symbol's previous one; signals and text lines."""
+    schema = _schema(spark, PERIOD_SCHEMA)
+    periods = with_previous_in_state(spark.readStream.schema(schema).parquet(periods_path), "period")
+    signals = classify_deltas(with_delta(periods), threshold).select(
+        "symbol", "period", F.col("last_timestamp").alias("timestamp"), "last_close", "statistic", "delta", "action")
 
     def writes(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, f"{out_dir}/signals", batch_id)
@@ -359,12 +353,32 @@ def start_stat_signals(messages: DataFrame, out_dir: str, checkpoint: str, topic
         lines = b.select(signal_line("timestamp", "symbol", "last_close", "delta", "action").alias("line"))
         lines.write.mode("overwrite").text(f"{out_dir}/lines/batch_id={int(batch_id)}")
 
-    q1 = start(signals.writeStream.outputMode("append").option("checkpointLocation", f"{checkpoint}/signals")
-               .foreachBatch(foreach_batch(writes)), trigger)
-    rejects = msg.bad_stat_messages(subscribe_topic(messages, topic)).dropDuplicates(POSITION)
-    q2 = start(rejects.writeStream.format("parquet").outputMode("append").option("path", f"{out_dir}/rejects")
+    return start(signals.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
+                 .foreachBatch(writes), trigger)
+
+
+def start_stat_signals(messages: DataFrame, out_dir: str, checkpoint: str, topic: str = STATS_TOPIC,
+                       threshold: float = STAGE_THREE_THRESHOLD, period: str = "1 hour", formula: str = CORRECTED,
+                       lateness: str = "1 millisecond", trigger: dict | None = None) -> list[StreamingQuery]:
+    """Stage three: signals to ``<out_dir>/signals`` and text lines to ``<out_dir>/lines``; rejects quarantined.
+
+    One query removes redelivered copies and rolls the topic's summaries up per
+    symbol and broker-time period; a second one compares closed periods. A message
+    may arrive up to ``lateness`` behind the newest one; the default admits
+    messages of equal times in any order.
+    """
+    spark = messages.sparkSession
+    subscribed = subscribe_topic(messages, topic)
+    stats = msg.decode_stats(subscribed).withWatermark("msg_time", lateness).dropDuplicates([*POSITION, "msg_time"])
+    periods = closed_periods(stats, "msg_time", period, F.struct(*STATS_ORDER), formula)
+    q1 = start(periods.writeStream.format("parquet").outputMode("append").option("path", f"{out_dir}/periods")
+               .option("checkpointLocation", f"{checkpoint}/periods"), trigger)
+    wait_for(q1, trigger)
+    q2 = start_period_signals(spark, f"{out_dir}/periods", out_dir, f"{checkpoint}/signals", threshold, trigger)
+    rejects = msg.bad_stat_messages(subscribed).dropDuplicates(POSITION)
+    q3 = start(rejects.writeStream.format("parquet").outputMode("append").option("path", f"{out_dir}/rejects")
                .option("checkpointLocation", f"{checkpoint}/rejects"), trigger)
-    return [q1, q2]
+    return [q1, q2, q3]
 
 
 def read_signals(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -376,42 +390,19 @@ def read_signals(spark: SparkSession, out_dir: str) -> DataFrame:
 # The flagship as a stream: closed hours, then per-symbol daily state
 # --------------------------------------------------------------------------
 
-DAILY_SIGNAL_SCHEMA = (
-    "symbol string, trade_day date, timestamp string, last_close double, statistic double, "
-    "delta double, action string"
-)
-
-
-def daily_signals_of_hours(hourly: DataFrame, threshold: float, formula: str = CORRECTED) -> DataFrame:
-    """Per-symbol day roll-up and signals over a stream of closed hourly summaries."""
-    timed = hourly.withWatermark("hour_start", "0 seconds")
-    rows = timed.select(
-        "symbol", "hour_start",
-        F.unix_micros("hour_start").alias("_t"), F.lit(0).cast("long").alias("_p"), F.lit(0).cast("long").alias("_o"),
-        "mean_high", "mean_low", "mean_open", "mean_close", "mean_volume", "last_timestamp", "last_close",
-    )
-    fn = make_signal_state_function(MICROS_PER_DAY, threshold, formula, ["_t"], period_is_date=True)
-    out = rows.groupBy("symbol").applyInPandasWithState(
-        fn, SIGNAL_SCHEMA.replace("period timestamp", "period date"), STATE_SCHEMA, "append",
-        GroupStateTimeout.EventTimeTimeout,
-    )
-    return out.withColumnRenamed("period", "trade_day")
-
-
 def start_quotes_to_signals(quotes: DataFrame, spark: SparkSession, out_dir: str, threshold: float = 0.05,
                             lateness: str = "1 hour", formula: str = CORRECTED,
                             trigger: dict | None = None) -> list[StreamingQuery]:
-    """The flagship as two chained queries: closed hourly summaries, then daily signals with state."""
-    q1 = start_hourly_closed(quotes, f"{out_dir}/hourly", f"{out_dir}/checkpoints/hourly", lateness, trigger)
-    if trigger is None or trigger.get("availableNow"):
-        q1.awaitTermination()
-    else:
-        q1.processAllAvailable()
+    """The flagship as chained queries: closed hourly summaries, closed days of those, daily signals with state."""
+    checkpoints = f"{out_dir}/checkpoints"
+    q1 = start_hourly_closed(quotes, f"{out_dir}/hourly", f"{checkpoints}/hourly", lateness, trigger)
+    wait_for(q1, trigger)
     hours = spark.readStream.schema(_schema(spark, HOURLY_SCHEMA)).parquet(f"{out_dir}/hourly")
-    signals = daily_signals_of_hours(hours, threshold, formula)
-    q2 = start(signals.writeStream.format("parquet").outputMode("append").option("path", f"{out_dir}/signals")
-               .option("checkpointLocation", f"{out_dir}/checkpoints/signals"), trigger)
-    return [q1, q2]
+    days = closed_periods(hours.withWatermark("hour_start", "0 seconds"), "hour_start", "1 day", "hour_start", formula)
+    q2 = start(days.writeStream.format("parquet").outputMode("append").option("path", f"{out_dir}/daily")
+               .option("checkpointLocation", f"{checkpoints}/daily"), trigger)
+    wait_for(q2, trigger)
+    return [q1, q2, start_period_signals(spark, f"{out_dir}/daily", out_dir, f"{checkpoints}/signals", threshold, trigger)]
 
 
 def stream_quotes_to_signals(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -419,4 +410,10 @@ def stream_quotes_to_signals(spark: SparkSession, base_dir: str, out_dir: str |
     out_dir = out_dir or new_work_dir(spark, "stream_flagship")
     qs = start_quotes_to_signals(stream_table(spark, base_dir, "quotes"), spark, out_dir)
     run_to_end(qs)
-    return spark.read.schema(_schema(spark, DAILY_SIGNAL_SCHEMA)).parquet(f"{out_dir}/signals")
+    return read_daily_signals(spark, out_dir)
+
+
+def read_daily_signals(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Signals written by ``start_quotes_to_signals``."""
+    signals = read_signals(spark, out_dir).withColumnRenamed("period", "trade_day")
+    return signals.withColumn("trade_day", F.to_date("trade_day"))

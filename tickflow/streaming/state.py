@@ -1,185 +1,31 @@
-"""Per-symbol signal state for streaming jobs (``applyInPandasWithState``).
+"""The only state that signals need: each symbol's previous statistic.
 
-Each symbol keeps one open period (running sums of the summary means, the
-last summary, the log positions already counted) and the statistic of its
-previous closed period. A period closes when a later period's data arrives
-for the symbol, or when the event-time watermark passes the period's end; it
-then emits its signal and becomes the next comparison. The state is a single
-row per symbol, checkpointed with the query, so a restarted job continues
-without a second warm-up.
-
-Within a micro-batch, a symbol's rows are handled with vectorised pandas
-steps; the Python loop runs over the batch's periods, not over rows. The
-rows a symbol contributes are bounded by time rather than by data volume:
-stage-three input is one summary per symbol and 5-second batch (at most 720
-per hour, plus redelivered copies), and the daily roll-up of the streaming
-flagship receives at most 24 hourly rows per symbol and day. The micro-batch
-size (files or offsets per trigger) bounds the rest.
+Spark's own streaming aggregations roll summaries up into closed periods, with
+partial sums before the shuffle. What is left for custom state is one number for
+each symbol, so the rows it handles are periods, not messages.
 """
 
 from __future__ import annotations
 
-import json
-import math
-
 import pandas as pd
-
-from tickflow.functions.signal_math import AS_WRITTEN, BUY, HOLD, SELL
-
-STATE_SCHEMA = (
-    "open long, n long, sh double, sl double, so double, sc double, sv double, "
-    "last_t long, last_p long, last_o long, last_ts string, last_close double, "
-    "prev double, closed long, seen string"
-)
-
-#: Value columns the state function reads, in the order of the running sums.
-MEAN_COLUMNS = ["mean_high", "mean_low", "mean_open", "mean_close", "mean_volume"]
-
-_NONE = -(1 << 62)
-
-
-def ieee_divide(num: float, den: float) -> float:
-    """Division with IEEE results for a zero divisor."""
-    if den == 0.0:
-        if num == 0.0 or math.isnan(num):
-            return math.nan
-        return math.copysign(math.inf, num) * math.copysign(1.0, den)
-    return num / den
-
-
-def classify(d: float, threshold: float) -> str | None:
-    """``'sell'``, ``'hold'``, ``'buy'`` or None (no signal) for a delta."""
-    if math.isnan(d):
-        return None
-    if d > threshold:
-        return SELL
-    if 0.0 <= d <= threshold:
-        return HOLD
-    if d < 0.0 and d < threshold:
-        return BUY
-    return None
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 
-class _Symbol:
-    """Mutable view of one symbol's state row."""
+def with_previous_in_state(periods: DataFrame, order_col: str) -> DataFrame:
+    """Add ``prev_statistic`` to a stream of closed periods: 0.0 for a symbol's first one.
 
-    def __init__(self, row=None):
-        if row is None:
-            row = (_NONE, 0, 0.0, 0.0, 0.0, 0.0, 0.0, _NONE, 0, 0, None, 0.0, 0.0, _NONE, "[]")
-        (self.open, self.n, sh, sl, so, sc, sv, self.last_t, self.last_p, self.last_o,
-         self.last_ts, self.last_close, self.prev, self.closed, seen) = row
-        self.sums = [sh, sl, so, sc, sv]
-        self.seen = {tuple(x) for x in json.loads(seen)}
-
-    def row(self):
-        return (self.open, self.n, *self.sums, self.last_t, self.last_p, self.last_o, self.last_ts,
-                self.last_close, self.prev, self.closed, json.dumps(sorted(self.seen)))
-
-    def start(self, period: int):
-        self.open, self.n, self.sums = period, 0, [0.0] * 5
-        self.last_t, self.last_p, self.last_o, self.last_ts, self.last_close = _NONE, 0, 0, None, 0.0
-        self.seen = set()
-
-    def close(self, formula: str, threshold: float):
-        """Close the open period; return ``(period, last_ts, last_close, statistic, delta, action)`` or None."""
-        h, l, o, c, v = (s / self.n for s in self.sums)
-        if formula == AS_WRITTEN:
-            o, c, v = h, l, h
-        stat = v * ((h + l + o + c) / 4.0)
-        out = None
-        if self.prev != 0.0:
-            d = ieee_divide(stat - self.prev, 100.0 * v)
-            action = classify(d, threshold)
-            if action is not None:
-                out = (self.open, self.last_ts, self.last_close, stat, d, action)
-        self.prev, self.closed, self.open = stat, self.open, _NONE
-        return out
-
-
-def make_signal_state_function(period_micros: int, threshold: float, formula: str,
-                               position_cols: list[str], period_is_date: bool = False):
-    """Build the ``applyInPandasWithState`` function for period signals.
-
-    Input rows carry ``_t`` (event time in epoch microseconds), ``_p`` and
-    ``_o`` (tie-breakers of the arrival order), the ``position_cols`` that
-    identify a message (copies are counted once), the five mean columns,
-    ``last_timestamp`` and ``last_close``. Output rows: symbol, period,
-    timestamp, last_close, statistic, delta, action.
+    A symbol's periods must arrive in order across micro-batches; within one they
+    are sorted by ``order_col``. The state is checkpointed with the query, so a
+    restarted job goes on without a second warm-up.
     """
-
-    def emit(symbol, closed: list) -> pd.DataFrame:
-        periods = [p for p, *_ in closed]
-        if period_is_date:
-            period_values = [pd.Timestamp(p // (86_400_000_000), unit="D").date() for p in periods]
-        else:
-            period_values = pd.to_datetime(pd.Series(periods, dtype="int64"), unit="us", utc=True)
-        return pd.DataFrame({
-            "symbol": pd.Series([symbol] * len(closed), dtype="object"),
-            "period": period_values,
-            "timestamp": pd.Series([r[1] for r in closed], dtype="object"),
-            "last_close": pd.Series([r[2] for r in closed], dtype="float64"),
-            "statistic": pd.Series([r[3] for r in closed], dtype="float64"),
-            "delta": pd.Series([r[4] for r in closed], dtype="float64"),
-            "action": pd.Series([r[5] for r in closed], dtype="object"),
-        })
-
-    def function(key, pdfs, state):
-        symbol = key[0]
-        s = _Symbol(state.get if state.exists else None)
-        closed = []
-        if state.hasTimedOut:
-            if s.open != _NONE and s.n > 0:
-                r = s.close(formula, threshold)
-                if r:
-                    closed.append(r)
-            state.update(s.row())
-            yield emit(symbol, closed)
-            return
-        frames = [f for f in pdfs if len(f)]
-        if frames:
-            pdf = pd.concat(frames, ignore_index=True)
-            t = pdf["_t"].to_numpy(dtype="int64")
-            pdf["_period"] = (t // period_micros) * period_micros
-            keep = pdf["_period"] > s.closed
-            if s.open != _NONE:
-                keep &= pdf["_period"] >= s.open
-            pdf = pdf[keep].drop_duplicates(position_cols)
-            if s.seen and len(pdf):
-                in_open = (pdf["_period"] == s.open).to_numpy()
-                pos = zip(*[pdf[c].tolist() for c in position_cols])
-                counted = [bool(o) and p in s.seen for o, p in zip(in_open, pos)]
-                pdf = pdf[[not c for c in counted]]
-            if len(pdf):
-                pdf = pdf.sort_values(["_t", "_p", "_o"], kind="stable")
-                grouped = pdf.groupby("_period", sort=True)
-                sizes = grouped.size()
-                sums = grouped[MEAN_COLUMNS].sum().to_numpy()
-                last = grouped.tail(1).set_index("_period").loc[sizes.index]
-                last_keys = last[["_t", "_p", "_o"]].to_numpy(dtype="int64")
-                last_ts = last["last_timestamp"].tolist()
-                last_close = last["last_close"].to_numpy(dtype="float64")
-                for i, period in enumerate(sizes.index.tolist()):
-                    if s.open != _NONE and period > s.open:
-                        r = s.close(formula, threshold)
-                        if r:
-                            closed.append(r)
-                    if s.open == _NONE:
-                        s.start(int(period))
-                    s.n += int(sizes.iloc[i])
-                    s.sums = [a + float(b) for a, b in zip(s.sums, sums[i])]
-                    key = tuple(int(k) for k in last_keys[i])
-                    if key > (s.last_t, s.last_p, s.last_o):
-                        s.last_t, s.last_p, s.last_o = key
-                        s.last_ts = None if pd.isna(last_ts[i]) else str(last_ts[i])
-                        s.last_close = float(last_close[i])
-                still_open = pdf[pdf["_period"] == s.open]
-                s.seen |= set(zip(*[still_open[c].tolist() for c in position_cols]))
-        state.update(s.row())
-        if s.open != _NONE:
-            end_ms = (s.open + period_micros) // 1000
-            watermark = state.getCurrentWatermarkMs()
-            state.setTimeoutTimestamp(int(max(end_ms, watermark + 1)))
-        yield emit(symbol, closed)
-
-    return function
-
+    def function(key, frames, state):
+        rows = pd.concat(list(frames)).sort_values(order_col)
+        known = [state.get[0] if state.exists else 0.0, *rows["statistic"]]
+        state.update((float(known[-1]),))
+        yield rows.assign(prev_statistic=known[:-1])
+
+    schema = StructType([*periods.schema.fields, StructField("prev_statistic", DoubleType())])
+    return periods.groupBy("symbol").applyInPandasWithState(
+        function, schema, "statistic double", "append", GroupStateTimeout.NoTimeout)
