@@ -117,3 +117,23 @@ def test_symbol_from_each_file_name(spark):
     assert sorted(r.symbol for r in tagged) == ["msft", "orcl"]
     fixed = tag_symbol(lines, "ORCL").select("symbol").distinct().collect()
     assert [r.symbol for r in fixed] == ["ORCL"]
+
+
+def test_lines_of_a_file_read_in_many_splits(spark, tmp_path):
+    """Line numbers don't depend on how a file is split; any of the three line ends counts if asked for."""
+    from tickflow.sources.lines import scan_quote_lines
+
+    lines = [f"{k}," + "x" * (k % 50) for k in range(3000)]
+    (tmp_path / "a.csv").write_text("\n".join(lines) + "\n")
+    (tmp_path / "b.csv").write_bytes(b"a\r\n\nb\rc\x85d\x0ce")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "7000")
+        assert spark.read.text(str(tmp_path / "a.csv")).rdd.getNumPartitions() > 4
+        rows = scan_quote_lines(spark, str(tmp_path / "a.csv"))
+        assert [r.line for r in rows.orderBy("line_no").collect()] == lines
+        assert sorted(r.line_no for r in rows.collect()) == list(range(1, 3001))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    got = scan_quote_lines(spark, str(tmp_path / "b.csv"), None).orderBy("line_no").collect()
+    assert [r.line[:1] for r in got] == ["a", "", "b", "c"]

@@ -48,9 +48,13 @@ def late_quotes(spark: SparkSession, base_dir: str, late_after_seconds: float =
     q = read_quotes(spark, base_dir).filter(F.col("event_time").isNotNull()).select(
         "seq", "symbol", "event_time"
     )
-    reached = max_before(q, ["symbol"], "event_time", "seq", block_size, "reached")
+    return flag_late(max_before(q, ["symbol"], "event_time", "seq", block_size, "reached"), late_after_seconds)
+
+
+def flag_late(quotes: DataFrame, late_after_seconds: float = LATE_AFTER_SECONDS) -> DataFrame:
+    """Of quotes with the event time ``reached`` before them, those more than ``late_after_seconds`` behind it."""
     lateness = (F.unix_micros("reached") - F.unix_micros("event_time")) / F.lit(float(MICROS_PER_SECOND))
-    out = reached.withColumn("lateness_seconds", lateness)
+    out = quotes.withColumn("lateness_seconds", lateness)
     return out.filter(F.col("lateness_seconds") > F.lit(float(late_after_seconds))).select(
         "seq", "symbol", "event_time", "reached", "lateness_seconds"
     )

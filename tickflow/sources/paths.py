@@ -11,3 +11,10 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """All paths that match a glob pattern."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(p)
+    return [status.getPath().toString() for status in found or ()]

@@ -71,8 +71,8 @@ def with_offsets(messages: DataFrame, order_by: list[str], write: int = 0) -> Da
 
 
 def envelopes_of(messages: DataFrame, order_by: list[str], write: int = 0, topic: str | None = None,
-                 partitions: int = DEFAULT_TOPIC_PARTITIONS) -> DataFrame:
-    """Keyed messages (``key``, ``value``, optional ``topic``) as Envelope rows ready to publish."""
+                 partitions: int = DEFAULT_TOPIC_PARTITIONS, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Keyed messages (``key``, ``value``, optional ``topic``) as Envelope rows, with the ``extra`` columns."""
     topic_col = F.lit(topic) if topic is not None else F.col("topic")
     keyed = with_offsets(with_key_partition(messages, partitions), order_by, write)
     return keyed.select(
@@ -82,6 +82,7 @@ def envelopes_of(messages: DataFrame, order_by: list[str], write: int = 0, topic
         F.col("key").cast("string").alias("key"),
         F.col("value").cast("string").alias("value"),
         F.current_timestamp().alias("msg_time"),
+        *extra,
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tickflow import schemas
-from tickflow.sources.paths import is_directory
+from tickflow.sources.paths import is_directory, matching_paths
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -84,13 +84,42 @@ def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFram
     return spark.read.schema(full).parquet(path).select(*full.fieldNames())
 
 
-def read_upserted(spark: SparkSession, path: str, schema: StructType, keys: list[str]) -> DataFrame:
-    """Current rows of an upsert log: per key, the row from the latest micro-batch.
+#: Micro-batches between two snapshots of an upserted table.
+SNAPSHOT_EVERY = 20
 
-    Each micro-batch of an update-mode query writes the new values of the keys
-    it changed; the current table is the newest value per key.
+
+def upsert_batch(df: DataFrame, path: str, batch_id: int, keys: list[str], every: int = SNAPSHOT_EVERY) -> None:
+    """Write the new rows of the keys that a micro-batch changed; every so often, also the whole table.
+
+    Such a snapshot holds one row per key as of its micro-batch, and depends on that
+    and earlier ones only, so a repeated micro-batch writes the same one again.
+    """
+    write_batch(df, path, batch_id)
+    if (batch_id + 1) % every == 0:
+        rows = read_upserted(df.sparkSession, path, df.schema, keys, batch_id)
+        rows.write.mode("overwrite").parquet(f"{path.rstrip('/')}/_snapshots/{int(batch_id):012d}")
+
+
+def last_snapshot(spark: SparkSession, path: str, before: int) -> int | None:
+    """The micro-batch of the newest complete snapshot earlier than ``before``."""
+    done = matching_paths(spark, f"{path.rstrip('/')}/_snapshots/*/_SUCCESS")
+    found = [int(p.split("/")[-2]) for p in done]
+    return max((n for n in found if n < before), default=None)
+
+
+def read_upserted(spark: SparkSession, path: str, schema: StructType, keys: list[str],
+                  upto: int | None = None) -> DataFrame:
+    """Current rows of an upserted table: per key, the row of the latest micro-batch (up to ``upto``).
+
+    Reads the newest snapshot and the micro-batches after it.
     """
     rows = read_batches(spark, path, schema)
+    if upto is not None:
+        rows = rows.where(F.col("batch_id") <= upto)
+    snapshot = last_snapshot(spark, path, upto if upto is not None else 1 << 62)
+    if snapshot is not None:
+        base = spark.read.schema(schema).parquet(f"{path.rstrip('/')}/_snapshots/{snapshot:012d}")
+        rows = rows.where(F.col("batch_id") > snapshot).unionByName(base.withColumn("batch_id", F.lit(snapshot)))
     value_cols = [c for c in schema.fieldNames() if c not in keys]
     latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*value_cols), "batch_id").alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in value_cols])

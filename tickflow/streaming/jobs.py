@@ -18,12 +18,14 @@ from tickflow.config import new_work_dir
 from tickflow.functions.signal_math import CORRECTED, signal_line
 from tickflow.functions.time import floor_time, hour_start, parse_duration
 from tickflow.operators import messages as msg
+from tickflow.operators.ordering import max_before
 from tickflow.operators.rollup import rollup_summaries
 from tickflow.operators.signals import classify_deltas, with_delta
 from tickflow.operators.summaries import summarize_quotes
 from tickflow.plans.flagship import stat_messages_of
 from tickflow.plans.ingest import ingest_lines
 from tickflow.plans.messages import ARRIVAL, PRICE_PATTERN, STAGE_THREE_THRESHOLD, STATS_ORDER, STATS_TOPIC
+from tickflow.plans.monitoring import LATE_AFTER_SECONDS, flag_late
 from tickflow.sources.topics import envelopes_of, subscribe_pattern, subscribe_topic
 from tickflow.streaming.io import (
     read_batch,
@@ -32,6 +34,7 @@ from tickflow.streaming.io import (
     run_to_end,
     start,
     stream_table,
+    upsert_batch,
     wait_for,
     write_batch,
 )
@@ -103,7 +106,7 @@ def start_hourly_upserts(quotes: DataFrame, table_path: str, checkpoint: str,
     """Upsert every changed (symbol, hour) into a summary table (an upsert log read by key)."""
     writer = (hourly_updates(quotes).writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda b, i: write_batch(b, table_path, i)))
+              .foreachBatch(lambda b, i: upsert_batch(b, table_path, i, ["symbol", "hour_start"])))
     return start(writer, trigger)
 
 
@@ -159,7 +162,7 @@ def start_latest_quote_upserts(quotes: DataFrame, table_path: str, checkpoint: s
         F.max_by(F.struct("seq", "timestamp", "event_time", "close", "volume"), "seq").alias("_q")
     ).select("symbol", "_q.seq", "_q.timestamp", "_q.event_time", "_q.close", "_q.volume")
     writer = (latest.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda b, i: write_batch(b, table_path, i)))
+              .foreachBatch(lambda b, i: upsert_batch(b, table_path, i, ["symbol"])))
     return start(writer, trigger)
 
 
@@ -172,6 +175,49 @@ def stream_latest_quote_upsert(spark: SparkSession, base_dir: str, out_dir: str
     return read_upserted(spark, f"{out_dir}/latest", _schema(spark, LATEST_SCHEMA), ["symbol"])
 
 
+# --------------------------------------------------------------------------
+# Late quotes
+# --------------------------------------------------------------------------
+
+LATE_SCHEMA = "seq long, symbol string, event_time timestamp, reached timestamp, lateness_seconds double"
+
+
+def start_late_quotes(quotes: DataFrame, out_dir: str, checkpoint: str,
+                      late_after_seconds: float = LATE_AFTER_SECONDS, trigger: dict | None = None) -> StreamingQuery:
+    """Flag each quote far behind the event time that its symbol had reached; a stream in ``seq`` order.
+
+    Each micro-batch writes its flags to ``<out_dir>/late`` and every symbol's
+    reached time to ``<out_dir>/reached``, which the next one starts from. A repeated
+    micro-batch starts from the same times and replaces its own output. Rows of one
+    micro-batch may come in any order, and a busy symbol is spread over many tasks.
+    """
+    def writes(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        reached = f"{out_dir}/reached"
+        known = read_batch(spark, reached, batch_id - 1) if batch_id else spark.createDataFrame(
+            [], "symbol string, known timestamp")
+        before = max_before(batch, ["symbol"], "event_time", "seq", out_col="_before").join(known, "symbol", "left")
+        late = flag_late(before.withColumn("reached", F.greatest("_before", "known")), late_after_seconds)
+        write_batch(late, f"{out_dir}/late", batch_id)
+        times = known.union(batch.groupBy("symbol").agg(F.max("event_time")))
+        write_batch(times.groupBy("symbol").agg(F.max("known").alias("known")), reached, batch_id)
+
+    timed = quotes.where("event_time is not null").select("seq", "symbol", "event_time")
+    return start(timed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(writes), trigger)
+
+
+def read_late_quotes(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Flags written by ``start_late_quotes``."""
+    return read_batches(spark, f"{out_dir}/late", _schema(spark, LATE_SCHEMA)).drop("batch_id")
+
+
+def stream_late_quotes(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Late quotes of the quote stream; all flags so far."""
+    out_dir = out_dir or new_work_dir(spark, "stream_late")
+    run_to_end([start_late_quotes(stream_table(spark, base_dir, "quotes"), out_dir, f"{out_dir}/checkpoint")])
+    return read_late_quotes(spark, out_dir)
+
+
 # --------------------------------------------------------------------------
 # Topic landing
 # --------------------------------------------------------------------------
@@ -264,7 +310,7 @@ def start_summarize(messages: DataFrame, out_dir: str, checkpoint_dir: str, patt
     keyed = decoded.dropDuplicates(POSITION).withColumn("batch_start", floor_time("msg_time", parse_duration(batch)))
     summaries = summarize_quotes(keyed, ["symbol", "batch_start"], F.struct(*ARRIVAL))
     table = start(summaries.writeStream.outputMode("update").option("checkpointLocation", f"{checkpoint_dir}/summaries")
-                  .foreachBatch(lambda b, i: write_batch(b, f"{out_dir}/summaries", i)), trigger)
+                  .foreachBatch(lambda b, i: upsert_batch(b, f"{out_dir}/summaries", i, ["symbol", "batch_start"])), trigger)
 
     timed = decoded.withWatermark("msg_time", lateness).dropDuplicates([*POSITION, "msg_time"])
     closed = summarize_quotes(timed.withColumn("_w", F.window("msg_time", batch)), ["symbol", "_w"], F.struct(*ARRIVAL))
