@@ -25,11 +25,11 @@ def brute_force(texts: list[bytes], length: int) -> list[tuple[bytes, int]]:
     return out
 
 
-def check(spark, texts, length):
+def check(spark, texts, length, crowd=20_000):
     docs = documents(spark, texts)
     rows = [r["text"] for r in docs.select("text").collect()]
     want = Counter(brute_force([(t or "").encode() for t in rows], length))
-    got = without_repeats(docs, length)
+    got = without_repeats(docs, length, crowd=crowd)
     assert set(got.columns) == set(docs.columns) - {"text"} | {"_kept", "_removed", "_bytes"}
     assert Counter((bytes(r["_kept"]), len(r["_removed"])) for r in got.collect()) == want
 
@@ -39,6 +39,12 @@ def test_equals_brute_force(spark):
         check(spark, [t for t in odd_texts() if len(t or "") < 20_000], length)
 
 
+def test_crowded_runs_give_the_same_result(spark):
+    """Windows of runs at many places are counted one by one."""
+    for length, crowd in ((50, 1), (50, 3), (400, 2)):
+        check(spark, [t for t in odd_texts() if len(t or "") < 20_000], length, crowd)
+
+
 @settings(max_examples=8, deadline=None)
 @given(st.lists(st.text("ab", max_size=40), min_size=1, max_size=12), st.integers(2, 9))
 def test_equals_brute_force_on_two_letters(spark, texts, length):

@@ -11,11 +11,16 @@ runs with a loser tree that remembers how much each contender shares with the
 last suffix written. Contenders that share different lengths are ordered by that
 alone, and others are compared only from there on; no known prefix is compared
 again. The shared lengths then show which suffixes agree for how long.
+
+Suffixes that start with the same run meet in one task. For the few runs that are
+in too many places for that, such as a passage that a third of all texts quote,
+each window is hashed and counted by itself, which spreads over all tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +33,9 @@ from tickflow.llm.tables import read_corpus, stored
 LENGTH = 400
 BUCKET_BYTES = 16_000_000
 
+#: A byte run at more places than this has its windows counted one by one instead of merged in one task.
+CROWD = 20_000
+
 
 def run_length(length: int) -> int:
     """Bytes of the hashed runs: long enough to be rare by chance, short enough to leave many places."""
@@ -159,7 +167,25 @@ def repeated_windows(entries: list[tuple[bytes, bytes, int, int]], shared: list[
                 yield i, low, high
 
 
-def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def counted_windows(rows: DataFrame, length: int) -> DataFrame:
+    """``(text_hash, start, end)`` of the windows at ``places`` that occur more than once, by their hashes."""
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for key, text, places in zip(*batch.columns, strict=True):
+                windows = SpanHasher(np.frombuffer(text.as_py().encode(), np.uint8)).windows(length)
+                start = np.concatenate([np.arange(p["start"], p["start"] + p["windows"]) for p in places.as_py()])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(windows[start].view(np.int64)), pa.array(np.full(len(start), key.as_py())), pa.array(start)],
+                    ["window", "text_hash", "start"])
+
+    # Rows of one text can come from several copies of it.
+    windows = stored(rows.select("text_hash", "text", "places").mapInArrow(
+        hashed, "window long, text_hash long, start long").distinct(), "windows")
+    often = stored(windows.groupBy("window").agg(F.count("*").alias("n")).where("n > 1").select("window"), "repeated-windows")
+    return windows.join(often, "window").select("text_hash", "start", (F.col("start") + length).alias("end"))
+
+
+def repeated_spans(docs: DataFrame, length: int = LENGTH, crowd: int = CROWD) -> DataFrame:
     """``(text_hash, start, end)``: byte ranges of texts covered by strings that occur elsewhere.
 
     Strings are ``length`` bytes long and lie within one text; occurrences may
@@ -183,6 +209,16 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     places = live.agg(F.coalesce(F.sum(F.size("places")), F.lit(0))).first()[0]
     buckets = max(1, places * length // BUCKET_BYTES)
 
+    single = live.select("text_hash", F.explode("places").alias("place")).select("text_hash", "place", "place.run")
+    crowded = stored(single.groupBy("run").agg(F.count("*").alias("n")).where(F.col("n") > crowd).select("run"), "crowded")
+    counted = []
+    if not crowded.isEmpty():
+        def of_each_text(rows: DataFrame) -> DataFrame:
+            return rows.groupBy("text_hash").agg(F.collect_list("place").alias("places"))
+
+        live = of_each_text(single.join(crowded, "run", "left_anti"))
+        counted.append(counted_windows(texts.join(of_each_text(single.join(crowded, "run", "left_semi")), "text_hash"), length))
+
     def sort_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         done: set[int] = set()
         for batch in batches:
@@ -253,7 +289,8 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     # A text that occurs more than once as a whole is repeated from end to end.
     copied = (found.where("start = 0").groupBy("text_hash").agg(F.count("*").alias("n")).where("n > 1")
               .select("text_hash", F.lit(0).cast("long"), F.lit(2**40)))
-    return runs.groupBy("bucket").applyInArrow(combine, "text_hash long, start long, end long").union(copied)
+    merged = runs.groupBy("bucket").applyInArrow(combine, "text_hash long, start long, end long")
+    return reduce(DataFrame.union, [merged, copied, *counted])
 
 
 def union_of(spans: list[dict[str, int]], data: bytes, whole_characters: bool) -> list[tuple[int, int]]:
@@ -273,7 +310,8 @@ def union_of(spans: list[dict[str, int]], data: bytes, whole_characters: bool) -
     return [(start, end) for start, end in out if start < end]
 
 
-def without_repeats(docs: DataFrame, length: int = LENGTH, whole_characters: bool = False) -> DataFrame:
+def without_repeats(docs: DataFrame, length: int = LENGTH, whole_characters: bool = False,
+                    crowd: int = CROWD) -> DataFrame:
     """``docs`` with each ``text`` freed of all strings of ``length`` bytes that occur elsewhere.
 
     Returns the other columns, and ``_kept`` (the remaining bytes), ``_removed`` (the
@@ -281,7 +319,7 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, whole_characters: boo
     occurrences go, the first one too. A null text counts as empty. With
     ``whole_characters`` no UTF-8 character is cut, so ``_kept`` is valid text.
     """
-    spans = repeated_spans(docs, length).groupBy("text_hash").agg(
+    spans = repeated_spans(docs, length, crowd).groupBy("text_hash").agg(
         F.collect_set(F.struct("start", "end")).alias("_spans"))
     rest = [c for c in docs.columns if c != "text"]
     rows = docs.select(F.struct(*rest).alias("_rest"), "text", F.xxhash64("text").alias("text_hash")).join(
