@@ -13,7 +13,7 @@ alone, and others are compared only from there on; no known prefix is compared
 again. The shared lengths then show which suffixes agree for how long.
 
 Suffixes that start with the same run meet in one task. For the few runs that are
-in too many places for that, such as a passage that a third of all texts quote,
+in too many texts for that, such as a passage that a third of all texts quote,
 each window is hashed and counted by itself, which spreads over all tasks.
 """
 
@@ -33,7 +33,7 @@ from tickflow.llm.tables import read_corpus, stored
 LENGTH = 400
 BUCKET_BYTES = 16_000_000
 
-#: A byte run at more places than this has its windows counted one by one instead of merged in one task.
+#: A byte run in more different texts than this has its windows counted one by one instead of merged in one task.
 CROWD = 20_000
 
 
@@ -210,7 +210,8 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, crowd: int = CROWD) ->
     buckets = max(1, places * length // BUCKET_BYTES)
 
     single = live.select("text_hash", F.explode("places").alias("place")).select("text_hash", "place", "place.run")
-    crowded = stored(single.groupBy("run").agg(F.count("*").alias("n")).where(F.col("n") > crowd).select("run"), "crowded")
+    crowded = stored(live.select(F.explode(F.array_distinct("places.run")).alias("run")).groupBy("run").agg(
+        F.count("*").alias("n")).where(F.col("n") > crowd).select("run"), "crowded")
     counted = []
     if not crowded.isEmpty():
         def of_each_text(rows: DataFrame) -> DataFrame:
