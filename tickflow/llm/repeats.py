@@ -320,8 +320,9 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, whole_characters: boo
     occurrences go, the first one too. A null text counts as empty. With
     ``whole_characters`` no UTF-8 character is cut, so ``_kept`` is valid text.
     """
-    spans = repeated_spans(docs, length, crowd).groupBy("text_hash").agg(
-        F.collect_set(F.struct("start", "end")).alias("_spans"))
+    # Stored, so that Spark can split the join below where one text has very many copies.
+    spans = stored(repeated_spans(docs, length, crowd).groupBy("text_hash").agg(
+        F.collect_set(F.struct("start", "end")).alias("_spans")), "spans")
     rest = [c for c in docs.columns if c != "text"]
     rows = docs.select(F.struct(*rest).alias("_rest"), "text", F.xxhash64("text").alias("text_hash")).join(
         spans, "text_hash", "left").select("_rest", F.coalesce("text", F.lit("")).alias("text"), "_spans")
