@@ -7,6 +7,7 @@ import json
 import math
 
 from tickflow.plans import flagship
+from tickflow.sources.paths import is_directory, remove_folder
 from tickflow.sources.topics import read_topic_folder
 
 STATS_MEMBERS = ["lastTimestamp", "meanHigh", "meanLow", "meanOpen", "meanClose", "meanVolume", "lastClose"]
@@ -130,3 +131,11 @@ def test_published_lines_follow_upload_and_line_order(spark, tmp_path):
            for k in ("aaa", "bbb")}
     assert got == {"aaa": [(f, n) for f in (8, 7) for n in range(1, 60)], "bbb": [(9, n) for n in range(1, 60)]}
     assert [r.file_id for r in spark.read.parquet(str(tmp_path / "out/rejects")).collect()] == [99]
+
+
+def test_remove_folder(spark, tmp_path):
+    path = f"{tmp_path}/made"
+    spark.range(3).write.parquet(path)
+    remove_folder(spark, path)
+    remove_folder(spark, path)
+    assert not is_directory(spark, path)

@@ -18,3 +18,9 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
     found = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(p)
     return [status.getPath().toString() for status in found or ()]
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this run made, with all it holds; nothing happens if it doesn't exist."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
