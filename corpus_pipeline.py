@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow.llm import decontamination, packing, repeats, simhash, toxicity
-from tickflow.llm.tables import read_corpus, stored
+from tickflow.llm.tables import read_corpus, temporary_tables
 
 
 #: Bytes from which a passage counts as repeated: some fifty short words.
@@ -68,9 +68,15 @@ STAGES = [
 ]
 
 
+def documents_after(spark: SparkSession, sf_dir: str, stages: int) -> DataFrame:
+    """What the first ``stages`` stages keep of the table ``documents``, stored; all that was stored on the way is removed."""
+    if not stages:
+        return read_corpus(spark, sf_dir, "documents")
+    with temporary_tables(spark) as keep:
+        docs = documents_after(spark, sf_dir, stages - 1)
+        return keep(STAGES[stages - 1][1](spark, docs, sf_dir), "documents")
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages, from the table ``documents`` to the packed sequences."""
-    docs = read_corpus(spark, sf_dir, "documents")
-    for _, stage in STAGES[:-1]:
-        docs = stored(stage(spark, docs, sf_dir), "documents")
-    return STAGES[-1][1](spark, docs, sf_dir)
+    return STAGES[-1][1](spark, documents_after(spark, sf_dir, len(STAGES) - 1), sf_dir)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import corpus_pipeline
 from tests.llm.corpus import documents, odd_texts, words
+from tickflow.llm.tables import stored
 
 
 def test_stages_keep_clean_documents(spark, tmp_path):
@@ -22,7 +23,7 @@ def test_stages_keep_clean_documents(spark, tmp_path):
     for name, stage in corpus_pipeline.STAGES[:-1]:
         kept = stage(spark, docs, str(tmp_path))
         assert kept.columns == docs.columns, name
-        docs = corpus_pipeline.stored(kept, "documents")
+        docs = stored(kept, "documents")
     left = {r["doc_id"]: r["text"] for r in docs.collect() if r["doc_id"] is not None}
     assert set(left) == {*range(30), 33, 34}
     assert all(left[k] == clean[k] for k in range(30))

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow.llm.spans import BASE, SpanHasher, mixed, text_chunks, word_spans
-from tickflow.llm.tables import read_corpus, stored
+from tickflow.llm.tables import read_corpus, stored, temporary_tables
 
 #: Words whose counts every worker holds (8 MB), and those of them whose pairs are counted.
 COMMON_WORDS = 1 << 19
@@ -196,7 +196,8 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     common = counts.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toArrow()
     model = PairModel(common["word"].to_numpy().view(np.uint64), common["n"].to_numpy(), total, distinct)
-    fill_filter(model, count_pairs(training, model))
+    with temporary_tables(docs.sparkSession):
+        fill_filter(model, count_pairs(training, model))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         start = model.paired_index(np.array([END]))[1][0]

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow.llm.spans import SpanHasher, text_chunks
-from tickflow.llm.tables import read_corpus, stored
+from tickflow.llm.tables import read_corpus, stored, temporary_tables
 
 LENGTH = 400
 BUCKET_BYTES = 16_000_000
@@ -321,8 +321,9 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, whole_characters: boo
     ``whole_characters`` no UTF-8 character is cut, so ``_kept`` is valid text.
     """
     # Stored, so that Spark can split the join below where one text has very many copies.
-    spans = stored(repeated_spans(docs, length, crowd).groupBy("text_hash").agg(
-        F.collect_set(F.struct("start", "end")).alias("_spans")), "spans")
+    with temporary_tables(docs.sparkSession) as keep:
+        spans = keep(repeated_spans(docs, length, crowd).groupBy("text_hash").agg(
+            F.collect_set(F.struct("start", "end")).alias("_spans")), "spans")
     rest = [c for c in docs.columns if c != "text"]
     rows = docs.select(F.struct(*rest).alias("_rest"), "text", F.xxhash64("text").alias("text_hash")).join(
         spans, "text_hash", "left").select("_rest", F.coalesce("text", F.lit("")).alias("text"), "_spans")

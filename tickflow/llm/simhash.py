@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow.llm.components import local_components, smallest_reachable
-from tickflow.llm.tables import read_corpus, stored
+from tickflow.llm.tables import read_corpus, stored, temporary_tables
 
 SHARD_SIZE = 16_384
 SAMPLE_SIZE = 65_536
@@ -170,7 +170,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     links = (points.select("fingerprint").mapInPandas(deal, "shard long, fingerprint long, own boolean")
              .groupBy("shard").applyInPandas(link, "a long, b long"))
-    roots = smallest_reachable(links).withColumnRenamed("node", "fingerprint")
+    with temporary_tables(docs.sparkSession) as keep:
+        roots = keep(smallest_reachable(links).withColumnRenamed("node", "fingerprint"), "roots")
     points = points.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     named = points.groupBy("root").agg(F.min("first_id").alias("component_id"))
     named = points.join(named, "root").select("fingerprint", "component_id")
