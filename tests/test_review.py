@@ -82,6 +82,18 @@ def test_fills_are_the_next_usable_quote(spark):
         assert r.cost == pytest.approx(change if action == "buy" else -change)
 
 
+def test_cost_summary_counts_waits_and_costs(spark):
+    hour, minute = dt.timedelta(hours=1), dt.timedelta(minutes=1)
+    rows = [("a", T0, "buy", 1, T0 + hour, 0.1), ("a", T0 + hour, "buy", 2, T0 + 2 * hour + minute, 0.3),
+            ("a", T0 + 2 * hour, "buy", 3, T0 + 3 * hour + 5 * minute, math.inf), ("a", T0, "sell", None, None, None),
+            (None, T0, "sell", 4, T0 + hour, -0.5), (None, T0, "sell", 4, T0 + hour, math.nan)]
+    filled = spark.createDataFrame(
+        rows, "symbol string, period timestamp, action string, fill_seq long, fill_time timestamp, cost double")
+    got = {tuple(r)[:2]: tuple(r)[2:] for r in review.cost_summary(filled).collect()}
+    assert got == {("a", "buy"): (3, 3, 60.0, pytest.approx(0.2)), ("a", "sell"): (1, 0, None, None),
+                   (None, "sell"): (2, 2, 0.0, -0.5)}
+
+
 def test_cleaning_twice_changes_nothing(spark):
     q = (5.0, 6.0, 4.0, 5.5)
     rows = [
