@@ -55,6 +55,22 @@ def test_pairs_improve_held_out_texts_and_chances_add_up(spark):
     assert (rows["score"] > rows["base_score"] + 10).all()
 
 
+def test_every_pair_counts(spark, monkeypatch):
+    """Pairs seen once and pairs of rare words raise a text's score, however many segments there are."""
+    monkeypatch.setattr(lm_scoring, "COMMON_WORDS", 40)
+    texts = [" ".join(f"w{k}x{i}" for i in range(50)) for k in range(400)]
+    training = documents(spark, texts)
+    mixed_up = [" ".join(f"w{k}x{i * 7 % 50}" for i in range(50)) for k in range(400)]
+    rows = {}
+    for size in (16_000_000, 1_000):
+        monkeypatch.setattr(lm_scoring, "SEGMENT_BYTES", size)
+        same, other = (lm_scoring.score_texts(documents(spark, t), training).dropna(subset="doc_id").toPandas()
+                       .sort_values("doc_id") for t in (texts, mixed_up))
+        assert (same["score"].to_numpy() > other["score"].to_numpy() + 50).all()
+        rows[size] = same["score"].tolist()
+    assert rows[1_000] == pytest.approx(rows[16_000_000], rel=0.01)
+
+
 def test_filter_returns_levels():
     cells = np.zeros(lm_scoring.SEGMENTS * lm_scoring.CELLS, np.uint64)
     pairs = np.arange(1, 2001, dtype=np.uint64) * np.uint64(12_345)

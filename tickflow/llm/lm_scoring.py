@@ -1,15 +1,17 @@
 """Language-model scores of texts, with word-pair counts in a log-frequency Bloom filter.
 
 The model mixes two estimates of each word: how often it follows the word before
-it, and how often it occurs at all. Pair counts are rounded to a logarithmic
-scale and kept in a Bloom filter: a pair of level 3 is entered as (pair, 1),
-(pair, 2) and (pair, 3). A worker reads a count back by probing rising levels
-until one is missing. The filter has a fixed size, so every worker can hold it.
-If the pairs of a large corpus don't fit, the rarest levels stay out and their
-words fall back to single-word counts; pairs are always counted over all texts.
+it, and how often it occurs at all. Every pair of the training texts counts, also
+one seen once. Pair counts are rounded to a logarithmic scale and kept in a Bloom
+filter: a pair of level 3 is entered as (pair, 1), (pair, 2) and (pair, 3). A count
+is read back by probing rising levels until one is missing.
+
+The filter grows with the texts. It is cut into segments by the pairs' hashes, and
+no worker holds more than one of them: groups of documents send each segment the
+pairs they need, once each, and get the levels back.
 
 Single-word counts are exact for every word. The most frequent words' counts go
-to every worker; the occurrences of all others are joined with the full table.
+to every worker; all others lie in the segments too.
 """
 
 from __future__ import annotations
@@ -18,24 +20,33 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from tickflow.llm.spans import BASE, SpanHasher, mixed, text_chunks, word_spans
 from tickflow.llm.tables import read_corpus, stored, temporary_tables
 
-#: Words whose counts every worker holds (8 MB), and those of them whose pairs are counted.
+#: Words whose counts every worker holds (8 MB).
 COMMON_WORDS = 1 << 19
-PAIRED_WORDS = 1 << 14
 
-#: The filter: 64 segments of 64-bit cells, 16 MB in all, with 16 bits for each entry.
+#: The least number of segments, and the bytes of text from which there are more.
 SEGMENTS = 64
-CELLS = 1 << 15
-ENTRIES = SEGMENTS * CELLS * 64 // 16
+SEGMENT_BYTES = 16_000_000
+
+#: The most 64-bit cells of a segment's filter: at 16 bits an entry, room for all pairs of so much text.
+CELLS = 1 << 21
+
+#: Bytes of text, about, that ask for their counts together.
+GROUP_BYTES = 1_000_000
 
 #: Each level stands for counts 1.5 times as high as the one below.
 STEP = 1.5
+
+#: A frequent word's weight as a history, and how often a word must occur to have half of it.
 PAIR_WEIGHT = 0.8
+HALF_WEIGHT = 20
 
 #: The end of a text, counted as a word.
 END = np.uint64(0x0E4D0F7E87A5C3B1)
@@ -67,13 +78,12 @@ def history(token: np.ndarray, rows: np.ndarray, values: np.ndarray, start: int)
 
 
 def probe(pair: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
-    """Cell and bit mask of an entry; five bits of one cell."""
+    """Cell and bit mask of an entry; five bits of one cell. Smaller filters use the cell's low bits."""
     h = mixed(pair + np.uint64(level * BASE % 2**64))
-    segment = mixed(pair) >> np.uint64(58)
     mask = np.zeros(len(h), np.uint64)
-    for shift in range(20, 50, 6):
+    for shift in range(22, 52, 6):
         mask |= np.uint64(1) << ((h >> np.uint64(shift)) & np.uint64(63))
-    return (segment * np.uint64(CELLS) + (h & np.uint64(CELLS - 1))).astype(np.int64), mask
+    return (h & np.uint64(CELLS - 1)).astype(np.int64), mask
 
 
 def levels(cells: np.ndarray, pair: np.ndarray) -> np.ndarray:
@@ -82,97 +92,99 @@ def levels(cells: np.ndarray, pair: np.ndarray) -> np.ndarray:
     while len(left):
         level += 1
         cell, mask = probe(pair[left], level)
-        left = left[(cells[cell] & mask) == mask]
+        left = left[(cells[cell & (len(cells) - 1)] & mask) == mask]
         out[left] = level
     return out
 
 
+def level_of(n: np.ndarray) -> np.ndarray:
+    """The level of each count; 1 for a count of one."""
+    return np.floor(np.log(n) / np.log(STEP) + 1e-9).astype(np.int64) + 1
+
+
+def count_of(level: np.ndarray) -> np.ndarray:
+    """The middle of the counts that have a level; 0 for level 0."""
+    return np.where(level > 0, (np.ceil(STEP ** (level - 1.0)) + np.ceil(STEP ** level) - 1) / 2, 0)
+
+
+def filled(pair: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """A filter of the pairs' levels, as large as they need."""
+    level = level_of(n)
+    cells = np.zeros(min(CELLS, 1 << (int(level.sum()) // 4).bit_length()), np.uint64)
+    for k in range(1, level.max(initial=0) + 1):
+        cell, mask = probe(pair[level >= k], k)
+        np.bitwise_or.at(cells, cell & (len(cells) - 1), mask)
+    return cells
+
+
 def pair_key(before: np.ndarray, word: np.ndarray) -> np.ndarray:
-    return before.astype(np.uint64) * np.uint64(PAIRED_WORDS) + word.astype(np.uint64)
-
-
-class PairModel:
-    """What every worker needs: common words, the filter, and each history's weight."""
-
-    def __init__(self, words: np.ndarray, counts: np.ndarray, total: int, distinct: int):
-        order = np.argsort(words)
-        self.words, self.counts = words[order], counts[order]
-        top = np.argsort(-self.counts, kind="stable")[:PAIRED_WORDS]
-        self.paired = np.full(len(words), -1)
-        self.paired[top] = np.arange(len(top))
-        self.paired_counts = self.counts[top]
-        self.size = total + distinct + 1
-        self.total = total
-        self.lowest = 0
-        self.cells = np.zeros(SEGMENTS * CELLS, np.uint64)
-        self.mass = np.zeros(len(top))
-
-    def paired_index(self, token: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        at = find(self.words, token)
-        return at, np.where(at >= 0, self.paired[at] if len(self.paired) else -1, -1)
-
-    def pair_counts(self, before: np.ndarray, word: np.ndarray) -> np.ndarray:
-        """The rounded counts that the filter gives back; 0 for pairs that aren't there."""
-        level = levels(self.cells, pair_key(before, word))
-        return np.where(level > 0, STEP ** (self.lowest + level - 0.5), 0.0)
-
-
-def count_pairs(texts: DataFrame, model: PairModel) -> DataFrame:
-    """``(pair, n)`` over all texts, for pairs of paired words."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [np.zeros(0, np.uint64)]
-            for _, _, token, rows in tokens(batch.column(0)):
-                _, word = model.paired_index(token)
-                before = history(token, rows, word, model.paired_index(np.array([END]))[1][0])
-                found.append(pair_key(before, word)[(before >= 0) & (word >= 0)])
-            pair, n = np.unique(np.concatenate(found), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(pair.view(np.int64)), pa.array(n)], ["pair", "n"])
-
-    return texts.mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-
-
-def fill_filter(model: PairModel, pairs: DataFrame) -> None:
-    """Enter the pairs' levels, from the lowest level at which all entries fit."""
-    spark = pairs.sparkSession
-    level = F.floor(F.log("n") / F.log(F.lit(STEP)) + 1e-9).cast("int")
-    pairs = stored(pairs.where("n > 1").withColumn("level", level), "pairs")
-    sizes = {r["level"]: r["count"] for r in pairs.groupBy("level").count().collect()}
-    model.lowest = next(low for low in range(200) if sum(
-        n * (k - low + 1) for k, n in sizes.items() if k >= low) <= ENTRIES)
-    lowest = model.lowest
-
-    def build(table: pa.Table) -> pa.Table:
-        pair, top = table["pair"].to_numpy().view(np.uint64), table["level"].to_numpy() - lowest + 1
-        cells, segment = np.zeros(CELLS, np.uint64), table["segment"][0].as_py()
-        for k in range(1, top.max() + 1):
-            cell, mask = probe(pair[top >= k], k)
-            np.bitwise_or.at(cells, cell - segment * CELLS, mask)
-        return pa.table({"segment": [segment], "cells": [cells.tobytes()]})
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return mixed(before * np.uint64(BASE) + word)
+
+
+def summed(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each key once, in order, with the sum of its counts."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[:len(keys)])
+    return keys[first], np.add.reduceat(n[order], first) if len(first) else n
+
+
+def by_segment(keys: np.ndarray, segments: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts keys by segment, and where each segment starts and the last one ends."""
+    segment = mixed(keys) % np.uint64(segments)
+    order = np.argsort(segment, kind="stable")
+    return order, np.searchsorted(segment[order], np.arange(segments + 1, dtype=np.uint64)).astype(np.int32)
+
+
+def flat(lists: pa.ChunkedArray) -> np.ndarray:
+    """All values of a column of lists, one list after the other."""
+    return np.concatenate([np.zeros(0, np.int64), *(c.flatten().to_numpy(zero_copy_only=False) for c in lists.chunks)])
+
+
+def like(lists: pa.ChunkedArray, values: np.ndarray) -> pa.Array:
+    """``values`` in lists as long as those of ``lists``."""
+    ends = np.cumsum(pc.list_value_length(lists).to_numpy())
+    return pa.ListArray.from_arrays(np.concatenate([[0], ends]).astype(np.int32), pa.array(values))
+
+
+def short(pair: np.ndarray) -> np.ndarray:
+    """What tells pairs of one segment apart: 32 bits, which mix up fewer of them than the filter does."""
+    return (pair >> np.uint64(32)).astype(np.uint32).view(np.int32)
+
+
+def dealt(keys: np.ndarray, sent: np.ndarray, n: np.ndarray, segments: int, name: str) -> pa.RecordBatch:
+    """What is sent of each key, and its count, in one row for each segment."""
+    order, bounds = by_segment(keys, segments)
+    return pa.RecordBatch.from_arrays([pa.array(np.arange(segments)), *(
+        pa.ListArray.from_arrays(bounds, pa.array(x[order])) for x in (sent, n))], ["segment", name, "n"])
+
+
+def counted(training: DataFrame, counts: DataFrame, segments: int) -> DataFrame:
+    """``(segment, pairs, words, n)``: parts of the counts of all word pairs, and those of single words."""
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            segment = mixed(batch.column(0).to_numpy().view(np.uint64)) >> np.uint64(58)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(segment.view(np.int64))],
-                                             ["pair", "level", "segment"])
-
-    # No segment gets more than its share of the filter's bounded number of entries.
-    parts = (pairs.where(F.col("level") >= lowest).select("pair", "level")
-             .mapInArrow(place, "pair long, level int, segment long")
-             .groupBy("segment").applyInArrow(build, "segment long, cells binary").collect())
-    for r in parts:
-        model.cells[r["segment"] * CELLS:(r["segment"] + 1) * CELLS] = np.frombuffer(r["cells"], np.uint64)
-
-    def masses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        every = np.arange(len(model.mass))
+            found = [pair_key(history(token, rows, token, END), token) for _, _, token, rows in tokens(batch.column(0))]
+            pair, n = np.unique(np.concatenate([np.zeros(0, np.uint64), *found]), return_counts=True)
+            yield dealt(pair, short(pair), n, segments, "pairs")
+
+    def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            before = batch.column(0).to_numpy()
-            mass = [model.pair_counts(np.full(len(every), b), every).sum() for b in before]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(mass, pa.float64())], ["id", "mass"])
+            word, n = (c.to_numpy() for c in batch.columns)
+            yield dealt(word.view(np.uint64), word, n, segments, "words")
+
+    return training.mapInArrow(pairs, "segment long, pairs array<int>, n array<long>").unionByName(
+        counts.select("word", "n").mapInArrow(words, "segment long, words array<long>, n array<long>"), True)
+
 
-    # What the filter holds for each history, false positives included, so that chances add up to one.
-    for r in spark.range(len(model.mass)).mapInArrow(masses, "id long, mass double").collect():
-        model.mass[r["id"]] = r["mass"]
+def answers(model: pa.Table, asked: pa.Table) -> pa.Table:
+    """Fill one segment's filter, and look up the pairs and words that groups of documents ask it for."""
+    (pair, times), (words, n) = (summed(flat(part[name]).view(np.uint64), flat(part["n"])) for name in (
+        "pairs", "words") for part in [model.filter(pc.is_valid(model[name]))])
+    level = levels(filled(pair, times), flat(asked["pairs"]).view(np.uint64)).astype(np.int8)
+    at = find(words, flat(asked["words"]).view(np.uint64))
+    count = np.where(at >= 0, n[at] if len(n) else 0, 0)
+    return pa.table({"group": asked["group"], "segment": asked["segment"],
+                     "levels": like(asked["pairs"], level), "counts": like(asked["words"], count)})
 
 
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -183,7 +195,8 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     (tokens that occur in training), ``train_tokens``, ``base_score`` (log10
     probability from single-word counts plus one) and ``score`` (the model's log10
     probability); columns of ``docs`` with these names are replaced. Words are told
-    apart by 64-bit hashes.
+    apart by 64-bit hashes. Both tables are read more than once and must give the same
+    rows each time.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -191,57 +204,68 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
             word, n = np.unique(np.concatenate([np.zeros(0, np.uint64), *found]), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(n)], ["word", "n"])
 
-    training = training.select("text")
-    counts = stored(training.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "words")
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    common = counts.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toArrow()
-    model = PairModel(common["word"].to_numpy().view(np.uint64), common["n"].to_numpy(), total, distinct)
-    with temporary_tables(docs.sparkSession):
-        fill_filter(model, count_pairs(training, model))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        start = model.paired_index(np.array([END]))[1][0]
-        share = np.minimum(1, model.mass / np.maximum(1, model.paired_counts)) * PAIR_WEIGHT
-        for batch in batches:
-            parts, rare, ends = [], [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)]
-            for _, size, token, rows in tokens(batch.column(1)):
-                at, word = model.paired_index(token)
-                before = history(token, rows, word, start)
-                base = np.where(at >= 0, (model.counts[at] if len(model.counts) else 0) + 1, model.size) / model.size
-                # A rare word's own chance is 1 here; it is multiplied in after the join.
-                chance = base * np.where(before >= 0, 1 - share[before] if len(share) else 1, 1)
-                both = np.flatnonzero((before >= 0) & (word >= 0))
-                pair = model.pair_counts(before[both], word[both])
-                chance[both] += share[before[both]] * pair / np.maximum(model.mass[before[both]], 1e-300)
-                parts.append(np.column_stack([
-                    np.bincount(rows, minlength=size), np.bincount(rows, at >= 0, size),
-                    np.bincount(rows, np.log10(base), size), np.bincount(rows, np.log10(chance), size)]))
-                rare.append(token[at < 0])
-                ends.append(ends[-1][-1] + np.cumsum(np.bincount(rows[at < 0], minlength=size)))
-            n, known, base, own = np.concatenate(parts).T
-            lists = pa.ListArray.from_arrays(np.concatenate(ends).astype(np.int32), np.concatenate(rare).view(np.int64))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(n.astype(np.int64)), pa.array(known.astype(np.int64)), pa.array(base),
-                 pa.array(own), lists], ["_row", "n_tokens", "_known", "_base", "_own", "_rare"])
-
-    docs = docs.withColumn("_row", F.monotonically_increasing_id())
     results = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
-    rest = [c for c in docs.columns if c not in ("text", "_row", *results)]
-    packed = docs.select(F.struct(*rest, "_row").alias("_row"), "text")
-    kind = packed.schema["_row"].dataType.simpleString()
-    scored = stored(packed.mapInArrow(
-        score, f"_row {kind}, n_tokens long, _known long, _base double, _own double, _rare array<long>"), "scores")
-    gain = F.log10((F.coalesce("n", F.lit(0)) + 1) / F.lit(float(model.size)))
-    rare = (scored.select(F.col("_row._row").alias("_id"), F.explode("_rare").alias("word"))
-            .join(counts, "word", "left").groupBy("_id")
-            .agg(F.sum(gain).alias("_gain"), F.count("n").alias("_more")))
-    scored = scored.drop("_rare").withColumn("_id", F.col("_row._row")).join(rare, "_id", "left")
-    gained = F.coalesce("_gain", F.lit(0.0))
-    return scored.select(
-        *[F.col("_row")[c].alias(c) for c in rest], "n_tokens",
-        (F.col("_known") + F.coalesce("_more", F.lit(0))).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"), (F.col("_base") + gained).alias("base_score"),
-        (F.col("_own") + gained).alias("score"))
+    rest = [c for c in docs.columns if c not in ("text", *results)]
+    training = training.select("text")
+    with temporary_tables(docs.sparkSession) as keep:
+        counts = stored(training.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "words")
+        total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+        common = counts.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toArrow()
+        known, known_n = common["word"].to_numpy().view(np.uint64), common["n"].to_numpy()
+        order = np.argsort(known)
+        known, known_n = known[order], known_n[order]
+        size = total + distinct + 1
+        text_bytes = sum(t.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0] for t in (training, docs))
+        segments = max(SEGMENTS, text_bytes // SEGMENT_BYTES)
+        # Groups depend on the rows alone, so they are the same whenever the rows are read.
+        content = F.xxhash64(*[c for c, kind in docs.dtypes if "map<" not in kind])
+        docs = docs.select(F.struct(F.lit(0).alias("_"), *rest).alias("rest"), "text",
+                           F.pmod(content, F.lit(text_bytes // GROUP_BYTES + 1)).alias("group"))
+
+        def needed(texts: pa.ChunkedArray) -> tuple[np.ndarray, ...]:
+            """Tokens and their rows, the different words and pairs, and each token's place among both."""
+            parts = [(token, first + rows) for first, _, token, rows in tokens(texts)]
+            token, rows = (np.concatenate(x) for x in zip(*parts, strict=True))
+            return (token, rows, *np.unique(token, return_inverse=True),
+                    *np.unique(pair_key(history(token, rows, token, END), token), return_inverse=True))
+
+        def ask(table: pa.Table) -> pa.Table:
+            _, _, words, _, pairs, _ = needed(table["text"])
+            lists = []
+            rare = words[find(known, words) < 0]
+            for keys, sent in ((pairs, short(pairs)), (rare, rare.view(np.int64))):
+                order, bounds = by_segment(keys, segments)
+                lists.append(pa.ListArray.from_arrays(bounds, pa.array(sent[order])))
+            return pa.table({"group": pa.array(np.full(segments, table["group"][0].as_py())),
+                             "segment": pa.array(np.arange(segments)), "pairs": lists[0], "words": lists[1]})
+
+        def score(table: pa.Table, answer: pa.Table) -> pa.Table:
+            token, rows, words, word, pairs, pair = needed(table["text"])
+            answer = answer.sort_by("segment")
+            level = np.zeros(len(pairs), np.int64)
+            level[by_segment(pairs, segments)[0]] = flat(answer["levels"])
+            at = find(known, words)
+            n = np.where(at >= 0, known_n[at] if len(known) else 0, 0)
+            rare = np.flatnonzero(at < 0)
+            n[rare[by_segment(words[rare], segments)[0]]] = flat(answer["counts"])
+            before = history(token, rows, n[word], n[find(words, np.array([END]))[0]])
+            base = (n[word] + 1) / size
+            weight = PAIR_WEIGHT * before / (before + HALF_WEIGHT)
+            follows = np.minimum(count_of(level)[pair], before) / np.maximum(before, 1)
+            chance = weight * follows + (1 - weight) * base
+            return pa.table({
+                "rest": table["rest"], "n_tokens": np.bincount(rows), "n_known": np.bincount(rows, n[word] > 0).astype(np.int64),
+                "base_score": np.bincount(rows, np.log10(base)), "score": np.bincount(rows, np.log10(chance))})
+
+        asked = docs.groupBy("group").applyInArrow(ask, "group long, segment long, pairs array<int>, words array<long>")
+        answered = counted(training, counts, segments).groupBy("segment").cogroup(asked.groupBy("segment")).applyInArrow(
+            answers, "group long, segment long, levels array<tinyint>, counts array<long>")
+        kind = StructType([docs.schema["rest"], *(StructField(c, LongType()) for c in ("n_tokens", "n_known")),
+                           *(StructField(c, DoubleType()) for c in ("base_score", "score"))])
+        scored = keep(docs.groupBy("group").cogroup(answered.groupBy("group")).applyInArrow(
+            score, kind), "scores")
+    return scored.select(*[F.col("rest")[c].alias(c) for c in rest], "n_tokens", "n_known",
+                         F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
