@@ -40,9 +40,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the long passages that they share; those of which nothing is left go."""
-    kept = repeats.without_repeats(docs, PASSAGE_BYTES, whole_characters=True).withColumn("text", F.col("_kept").cast("string"))
-    kept = kept.where((F.size("_removed") == 0) | (F.trim("text") != ""))
+    """Documents without the long passages that occur before, so that one copy stays; those of which nothing is left go."""
+    kept = repeats.without_later_repeats(docs, PASSAGE_BYTES)
+    kept = kept.where(F.col("_kept").isNull() | (F.col("_kept") != ""))
     return kept.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
 
 

@@ -27,7 +27,8 @@ def test_stages_keep_clean_documents(spark, tmp_path):
     left = {r["doc_id"]: r["text"] for r in docs.collect() if r["doc_id"] is not None}
     assert set(left) == {*range(30), 33, 34}
     assert all(left[k] == clean[k] for k in range(30))
-    assert all(passage[20:80] not in left[k] and len(left[k]) > 500 for k in (33, 34))
+    assert left[33] == shared[0]  # the first copy of a shared passage stays
+    assert passage[20:80] not in left[34] and len(left[34]) > 500
     assert {r["doc_id"] for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} == {*left, None}
 
 

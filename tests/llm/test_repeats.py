@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import documents, odd_texts
-from tickflow.llm.repeats import agreeing, document_repeats, front_coded, merge, without_repeats
+from tickflow.llm.repeats import agreeing, document_repeats, front_coded, merge, without_later_repeats, without_repeats
 
 
 def brute_force(texts: list[bytes], length: int) -> list[tuple[bytes, int]]:
@@ -51,6 +51,20 @@ def test_equals_brute_force_on_two_letters(spark, texts, length):
     check(spark, texts, length)
 
 
+def test_first_copies_stay(spark):
+    texts, length = ["xabcdefgh", "abcdefghy", "zzzzzzzz", "qabcdezzzzz", "xabcdefgh", "new"], 4
+    seen, want = set(), {}
+    for k, text in enumerate(texts):
+        gone = set()
+        for p in range(len(text) - length + 1):
+            if text[p:p + length] in seen:
+                gone.update(range(p, p + length))
+            seen.add(text[p:p + length])
+        want[k] = "".join(c for p, c in enumerate(text) if p not in gone)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r["doc_id"]: r["text"] for r in without_later_repeats(docs, length).collect()} == want
+
+
 def test_whole_characters(spark):
     docs = documents(spark, ["é" * 30 + "x", "y" + "é" * 31, "é" * 29])
     for r in without_repeats(docs, 21, whole_characters=True).collect():

@@ -311,6 +311,65 @@ def union_of(spans: list[dict[str, int]], data: bytes, whole_characters: bool) -
     return [(start, end) for start, end in out if start < end]
 
 
+def window_starts(spans: list[dict[str, int]], size: int, length: int) -> np.ndarray:
+    """Where the windows of ``length`` bytes within ``spans`` of a text of ``size`` bytes start."""
+    return np.unique(np.concatenate([np.zeros(0, np.int64), *(
+        np.arange(s["start"], min(s["end"], size) - length + 1) for s in spans)]))
+
+
+def first_windows(rows: DataFrame, length: int) -> DataFrame:
+    """``(_id, text_hash, _first)``: the windows in ``_spans`` that no row before has, by id and place; no id comes last."""
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, (text, spans) in enumerate(zip(batch.column(2).cast(pa.binary()), batch.column(3), strict=True)):
+                data = np.frombuffer(text.as_py(), np.uint8)
+                start = window_starts(spans.as_py(), len(data), length)
+                owner = [c.take(pa.array(np.full(len(start), row))) for c in batch.columns[:2]]
+                yield pa.RecordBatch.from_arrays(
+                    [*owner, pa.array(SpanHasher(data).windows(length)[start].view(np.int64)), pa.array(start.astype(np.int32))],
+                    ["_id", "text_hash", "window", "start"])
+
+    kind = rows.schema["_id"].dataType.simpleString()
+    windows = rows.select("_id", "text_hash", "text", "_spans").mapInArrow(
+        hashed, f"_id {kind}, text_hash long, window long, start int")
+    first = windows.groupBy("window").agg(F.min(F.struct(F.isnull("_id").alias("none"), "_id", "text_hash", "start")).alias("w"))
+    return first.groupBy("w._id", "w.text_hash").agg(F.collect_list("w.start").alias("_first"))
+
+
+def without_later_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id") -> DataFrame:
+    """``docs`` with each ``text`` freed of strings of ``length`` bytes that occur before, so that one copy stays.
+
+    Rows are ordered by id, and places by their offset. No UTF-8 character is cut. Adds
+    ``_kept``: the new text of rows with repeats, empty if only white space is left; null for others.
+    A null text counts as empty.
+    """
+    with temporary_tables(docs.sparkSession) as keep:
+        spans = stored(repeated_spans(docs, length).groupBy("text_hash").agg(
+            F.collect_set(F.struct("start", "end")).alias("_spans")), "spans")
+        keys = docs.select(F.col(id_col).alias("_id"), F.xxhash64("text").alias("text_hash"), "text")
+        found = keys.join(spans, "text_hash")
+        first = first_windows(found, length)
+        found = found.alias("d").join(first.alias("f"), F.col("d._id").eqNullSafe(F.col("f._id")) & (
+            F.col("d.text_hash") == F.col("f.text_hash")), "left").select("d._id", "d.text_hash", "d.text", "_spans", "_first")
+
+        def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                kept = []
+                for text, spans, first in zip(batch.column(2).cast(pa.binary()), *batch.columns[3:], strict=True):
+                    data = text.as_py()
+                    later = np.setdiff1d(window_starts(spans.as_py(), len(data), length), first.as_py() or [])
+                    gone = union_of([{"start": s, "end": s + length} for s in later.tolist()], data, True)
+                    edges = [0, *(x for span in gone for x in span), len(data)]
+                    left = b"".join(data[i:j] for i, j in zip(edges[::2], edges[1::2], strict=True))
+                    kept.append((left if left.strip() or not gone else b"").decode())
+                yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(kept, pa.string())], ["_id", "_hash", "_kept"])
+
+        kind = keys.schema["_id"].dataType.simpleString()
+        changed = keep(found.mapInArrow(cut, f"_id {kind}, _hash long, _kept string").distinct(), "shortened")
+    same = F.col(id_col).eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
+    return docs.join(changed, same, "left").withColumn("text", F.coalesce("_kept", "text", F.lit(""))).drop("_id", "_hash")
+
+
 def without_repeats(docs: DataFrame, length: int = LENGTH, whole_characters: bool = False,
                     crowd: int = CROWD) -> DataFrame:
     """``docs`` with each ``text`` freed of all strings of ``length`` bytes that occur elsewhere.
