@@ -98,10 +98,10 @@ def test_topic_folder_positions_never_repeat_across_writes(spark, tmp_path):
     folder = str(tmp_path / "topic")
     first = spark.createDataFrame([(f"k{i % 3}", f"v{i}") for i in range(40)], "key string, value string").repartition(4)
     second = spark.createDataFrame([(f"k{i % 5}", f"w{i}") for i in range(25)], "key string, value string")
-    write_topic_folder(first, folder, ["value"], "stats")
-    write_topic_folder(second, folder, ["value"], "stats", write=1)
+    write_topic_folder(first, folder, ["key"], ["value"], "stats")
+    write_topic_folder(second, folder, ["key"], ["value"], "stats", write=1)
     before = {tuple(r) for r in read_topic_folder(spark, folder).drop("msg_time").collect()}
-    write_topic_folder(second, folder, ["value"], "stats", write=1)  # a repeated write keeps its positions
+    write_topic_folder(second, folder, ["key"], ["value"], "stats", write=1)  # a repeated write keeps its positions
     assert {tuple(r) for r in read_topic_folder(spark, folder).drop("msg_time").collect()} == before
     rows = read_topic_folder(spark, folder)
     assert rows.count() == 65
@@ -111,6 +111,42 @@ def test_topic_folder_positions_never_repeat_across_writes(spark, tmp_path):
     assert min_second > max_first
 
 
+def test_positions_do_not_depend_on_how_rows_are_dealt(spark, small_dir, tmp_path):
+    from tickflow.plans.flagship import quotes_to_stat_messages
+    from tickflow.plans.ingest import ingest_quote_files
+    from tickflow.plans.replay import republish_quotes
+
+    def positions(job, partitions: int) -> set[tuple]:
+        out = f"{tmp_path}/{job.__name__}-{partitions}"
+        before = spark.conf.get("spark.sql.shuffle.partitions")
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        try:
+            job(spark, small_dir, out_dir=out)
+            columns = "topic", "partition", "offset", "key", "value"
+            return {tuple(r) for r in spark.read.parquet(f"{out}/topics").select(*columns).collect()}
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", before)
+
+    for job in (republish_quotes, ingest_quote_files, quotes_to_stat_messages):
+        once = positions(job, 3)
+        assert once == positions(job, 13)
+        assert len({r[:3] for r in once}) == len(once) > 0
+
+
+def test_one_task_sends_a_key_in_order(spark):
+    from pyspark.sql import functions as F
+
+    from tickflow.plans.replay import in_key_order
+
+    messages = spark.range(4000).select(((F.col("id") * 7919) % 4000).alias("offset"), F.concat(F.lit("k"), F.col("id") % 9).alias("key"))
+    tasks: dict[str, list[tuple[int, int]]] = {}
+    for r in in_key_order(messages).withColumn("task", F.spark_partition_id()).collect():
+        tasks.setdefault(r.key, []).append((r.task, r.offset))
+    assert len(tasks) == 9
+    for sent in tasks.values():
+        assert len({task for task, _ in sent}) == 1 and sent == sorted(sent)
+
+
 def test_published_lines_follow_upload_and_line_order(spark, tmp_path):
     """Lines stored in many files in any order are published per symbol by upload time, then line."""
     from pyspark.sql import functions as F

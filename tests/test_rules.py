@@ -250,10 +250,11 @@ def test_kafka_rows_become_envelopes(spark):
 def test_a_message_is_exactly_one_json_object(spark):
     from tickflow.functions.codec import is_good, parse_members
 
-    good = ['{"a":"1","b":2}', ' {"b":{"c":1},"a":1} ', '{"a":"1","b":"}"}\n']
+    good = ['{"a":"1","b":2}', ' {"b":{"c":1},"a":1} ', '{"a":"1","b":"}"}\n', '{"a":"]","b":[1,[2]]}', '{"a":[],"b":"] x}"} ']
     # deliberately corrupted values
     bad = ['{"a":"1","b":2} x', '{"a":"1","b":2}{"a":"1","b":2}', '{"a":"1","b":2},{"a":"1","b":2}', '{"a":"1","b":2,}',
-           '[{"a":"1","b":2}]', '{"a":"1","b":2}]', '{"a":"1"}', '{"a":"1","b":null}', '{"a":"1","b":', '"x"', "", None]
+           '[{"a":"1","b":2}]', '{"a":"1","b":2}]', '{"a":"1","b":2}] x}', '{"a":"1","b":2}]}', '{"a":"1","b":[2]}],"c":{}',
+           '{"a":"1"}', '{"a":"1","b":null}', '{"a":"1","b":', '"x"', "", None]
     rows = spark.createDataFrame([(v,) for v in good + bad], "v string")
     got = [r.g for r in rows.select(is_good(parse_members("v", ["a", "b"]), ["a", "b"]).alias("g")).collect()]
     assert got == [True] * len(good) + [False] * len(bad)

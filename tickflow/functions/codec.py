@@ -40,11 +40,14 @@ def parse_members(value, members) -> Column:
     """Struct of the named members as text; null unless the value is exactly one JSON object.
 
     The value is read as the only element of an array, as a parser of single
-    objects would accept any text after the first one.
+    objects would accept any text after the first one. If it holds a bracket, which
+    could end that array early, it must also parse as the only member of an object.
     """
     text = _col(value)
     parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), _text_schema(members), _JSON_OPTIONS)
-    whole = (F.size(parsed) == 1) & F.rtrim(text, F.lit(" \t\r\n")).endswith("}")
+    member = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "v string", _JSON_OPTIONS)["v"]
+    whole = ((F.size(parsed) == 1) & F.rtrim(text, F.lit(" \t\r\n")).endswith("}")
+             & (~text.contains("]") | member.isNotNull()))
     return F.when(whole, F.get(parsed, F.lit(0)))
 
 

@@ -445,5 +445,5 @@ def quotes_to_stat_messages(spark: SparkSession, base_dir: str, out_dir: str | N
     msgs = stat_messages_of(hourly_quote_stats(spark, base_dir))
     out_dir = out_dir or new_work_dir(spark, "stat_messages")
     written = write_and_reload(spark, msgs, f"{out_dir}/rows")
-    write_topic_folder(written, f"{out_dir}/topics", ["hour_start", "key"], topic)
+    write_topic_folder(written, f"{out_dir}/topics", ["hour_start"], ["key"], topic)
     return written

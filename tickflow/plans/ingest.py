@@ -132,6 +132,11 @@ def ingest_lines(lines: DataFrame, extra: tuple[str, ...] = ()) -> tuple[DataFra
     return messages, rejects
 
 
+def _in_parts(lines: DataFrame, size: int = 1 << 20) -> DataFrame:
+    """Add ``part``: which run of ``size`` lines of its file a line is in, so that long files are sorted by many tasks."""
+    return lines.withColumn("part", F.expr(f"line_no div {size}"))
+
+
 def ingest_quote_files(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate uploaded lines, publish accepted ones per topic keyed by symbol, quarantine the rest.
 
@@ -144,7 +149,7 @@ def ingest_quote_files(spark: SparkSession, base_dir: str, out_dir: str | None =
     out_dir = out_dir or new_work_dir(spark, "ingest")
     messages, _ = ingest_lines(_lines_with_files(spark, base_dir), ("received_at",))
     written = write_and_reload(spark, messages, f"{out_dir}/messages")
-    write_topic_folder(written, f"{out_dir}/topics", ["received_at", "file_id", "line_no"])
+    write_topic_folder(_in_parts(written), f"{out_dir}/topics", ["received_at", "file_id", "part"], ["line_no"])
     write_table(quote_line_rejects(spark, base_dir), f"{out_dir}/rejects")
     return written.drop("received_at")
 
@@ -172,7 +177,7 @@ def ingest_csv_files(spark: SparkSession, path: str, symbol, topic: str, out_dir
         "path", "line_no", F.col("symbol").alias("key"), "topic", "value"
     )
     written = write_and_reload(spark, messages, f"{out_dir}/messages")
-    write_topic_folder(written, f"{out_dir}/topics", ["path", "line_no"])
+    write_topic_folder(_in_parts(written), f"{out_dir}/topics", ["path", "part"], ["line_no"], topic)
     write_table(rejected_lines(parsed).select("path", "line_no", "line", "reason"), f"{out_dir}/rejects")
     return written
 

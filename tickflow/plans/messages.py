@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tickflow.config import new_work_dir
 from tickflow.functions.signal_math import AS_WRITTEN, CORRECTED, signal_line
-from tickflow.functions.time import floor_time, parse_duration
+from tickflow.functions.time import floor_time, hour_start, parse_duration
 from tickflow.operators import messages as msg
 from tickflow.operators.rollup import rollup_summaries
 from tickflow.operators.signals import signals_from_periods
@@ -211,7 +211,8 @@ def summarize_quote_messages(spark: SparkSession, base_dir: str, pattern: str =
     """
     out_dir = out_dir or new_work_dir(spark, "summarize_quote_messages")
     summaries = write_and_reload(spark, price_summaries(spark, base_dir, pattern, batch), f"{out_dir}/summaries")
-    write_topic_folder(stat_messages_of(summaries, "batch_start"), f"{out_dir}/topics", ["batch_start", "key"], out_topic)
+    stats = stat_messages_of(summaries, "batch_start").withColumn("hour", hour_start("batch_start"))
+    write_topic_folder(stats, f"{out_dir}/topics", ["hour"], ["batch_start", "key"], out_topic)
     envelopes = subscribe_pattern(read_quote_messages(spark, base_dir), pattern)
     write_table(msg.bad_quote_messages(envelopes).distinct(), f"{out_dir}/rejects")
     return summaries

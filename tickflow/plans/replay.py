@@ -10,7 +10,7 @@ from tickflow.functions.codec import encode_quote
 from tickflow.functions.csv_fields import LETTER
 from tickflow.sources.sinks import write_table
 from tickflow.sources.tables import read_quotes
-from tickflow.sources.topics import envelopes_of, kafka_records
+from tickflow.sources.topics import envelopes_of, kafka_records, with_key_partition
 
 NUMBERS = ["open", "high", "low", "close", "volume"]
 
@@ -28,12 +28,19 @@ def plain_decimal(number: str) -> Column:
     return F.concat(F.when(F.col(number) < 0, "-").otherwise(""), plain)
 
 
+def in_key_order(messages: DataFrame) -> DataFrame:
+    """Messages dealt so that one task sends all of a key, by offset: a broker then receives them in order."""
+    return messages.repartition("key").sortWithinPartitions("offset")
+
+
 def republish_quotes(spark: SparkSession, base_dir: str, topic: str = "prices", out_dir: str | None = None,
                      kafka: dict[str, str] | None = None) -> DataFrame:
     """One JSON message per quote, keyed by symbol, in arrival order; the published rows.
 
-    Messages go to the topic folder ``<out_dir>/topics`` and, with ``kafka`` (the
-    options of Spark's Kafka sink), to a broker too. Quotes that ingestion would
+    A message's offset is its quote's sequence number, so that it stays the same
+    however often the table is sent. Messages go to the topic folder
+    ``<out_dir>/topics`` and, with ``kafka`` (the options of Spark's Kafka sink), to a
+    broker too. There one task sends all messages of a symbol, in order. Quotes that ingestion would
     discard, with a letter in their time text or a number that isn't finite, are
     written to ``<out_dir>/rejects``.
     """
@@ -44,9 +51,10 @@ def republish_quotes(spark: SparkSession, base_dir: str, topic: str = "prices",
     quotes = read_quotes(spark, base_dir)
     write_table(quotes.where(bad), f"{out_dir}/rejects")
     messages = quotes.where(~bad).select(
-        "seq", F.col("symbol").alias("key"), encode_quote("timestamp", *map(plain_decimal, NUMBERS)).alias("value"))
-    write_table(envelopes_of(messages, ["seq"], 0, topic, extra=("seq",)), f"{out_dir}/topics", ["topic"])
+        "seq", F.col("seq").alias("offset"), F.lit(topic).alias("topic"), F.col("symbol").alias("key"),
+        encode_quote("timestamp", *map(plain_decimal, NUMBERS)).alias("value"))
+    write_table(envelopes_of(with_key_partition(messages), ("seq",)), f"{out_dir}/topics", ["topic"])
     published = spark.read.parquet(f"{out_dir}/topics")
     if kafka:
-        kafka_records(published.orderBy("offset"), topic).write.format("kafka").options(**kafka).save()
+        kafka_records(in_key_order(published), topic).write.format("kafka").options(**kafka).save()
     return published.select("seq", F.col("topic").cast("string").alias("topic"), "key", "offset", "value")

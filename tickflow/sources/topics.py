@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickflow.operators.ordering import rank_in_blocks
 from tickflow.schemas import ENVELOPE
 
 #: Partitions of a topic written by ``write_topic_folder``.
@@ -50,33 +51,26 @@ def with_key_partition(messages: DataFrame, partitions: int = DEFAULT_TOPIC_PART
     )
 
 
-#: An offset's parts: the write, the task within it, the row within the task.
-TASK_BITS, ROW_BITS = 16, 24
+#: Offsets that one write can use in each partition of a topic.
+OFFSETS_A_WRITE = 1 << 40
 
 
-def with_offsets(messages: DataFrame, order_by: list[str], write: int = 0) -> DataFrame:
-    """Add ``offset``, which follows ``order_by`` over all messages of one write.
+def with_offsets(messages: DataFrame, blocks: list[str], order_by: list[str], write: int = 0) -> DataFrame:
+    """Add ``offset``: the message's place in its ``topic`` and ``partition``, by ``blocks``, then ``order_by``.
 
-    Offsets have gaps, as on a compacted broker log. They depend only on the number
-    of the write and on the rows, so a repeated write gives each message its former
-    offset, and those of a later ``write`` are larger. A write can have up to 65,536
-    tasks of 16 million rows each.
+    Together these columns must tell messages of one partition apart. Then offsets depend
+    on the messages and the number of the write alone, not on how Spark deals rows to
+    tasks, so a repeated write gives each message its former offset. Those of a later
+    ``write`` are larger. Only rows that are equal in ``blocks`` are sorted in one task.
     """
-    place = F.monotonically_increasing_id()  # the task's number in the upper bits, from bit 33
-    task, row = F.shiftright(place, 33), place.bitwiseAND(F.lit((1 << 33) - 1))
-    fits = (task < (1 << TASK_BITS)) & (row < (1 << ROW_BITS))
-    offset = (F.lit(int(write)) * (1 << TASK_BITS) + task) * (1 << ROW_BITS) + row
-    return messages.orderBy(*order_by).withColumn(
-        "offset", F.when(fits, offset).otherwise(F.raise_error(F.lit("too many messages in one write"))))
-
-
-def envelopes_of(messages: DataFrame, order_by: list[str], write: int = 0, topic: str | None = None,
-                 partitions: int = DEFAULT_TOPIC_PARTITIONS, extra: tuple[str, ...] = ()) -> DataFrame:
-    """Keyed messages (``key``, ``value``, optional ``topic``) as Envelope rows, with the ``extra`` columns."""
-    topic_col = F.lit(topic) if topic is not None else F.col("topic")
-    keyed = with_offsets(with_key_partition(messages, partitions), order_by, write)
-    return keyed.select(
-        topic_col.cast("string").alias("topic"),
+    ranked = rank_in_blocks(messages, ["topic", "partition"], blocks, blocks, order_by, "offset")
+    return ranked.withColumn("offset", F.col("offset") + F.lit(int(write) * OFFSETS_A_WRITE))
+
+
+def envelopes_of(messages: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Messages with ``topic, partition, offset, key, value`` as Envelope rows, with the ``extra`` columns."""
+    return messages.select(
+        F.col("topic").cast("string").alias("topic"),
         "partition",
         "offset",
         F.col("key").cast("string").alias("key"),
@@ -86,15 +80,24 @@ def envelopes_of(messages: DataFrame, order_by: list[str], write: int = 0, topic
     )
 
 
-def write_topic_folder(messages: DataFrame, path: str, order_by: list[str], topic: str | None = None,
+def published(messages: DataFrame, blocks: list[str], order_by: list[str], topic: str | None = None,
+              write: int = 0, partitions: int = DEFAULT_TOPIC_PARTITIONS) -> DataFrame:
+    """Keyed messages (``key``, ``value``) as Envelope rows, with positions in the order of ``with_offsets``.
+
+    The topic is ``topic`` or, when that is None, each message's own ``topic`` column.
+    """
+    if topic is not None:
+        messages = messages.withColumn("topic", F.lit(topic))
+    return envelopes_of(with_offsets(with_key_partition(messages, partitions), blocks, order_by, write))
+
+
+def write_topic_folder(messages: DataFrame, path: str, blocks: list[str], order_by: list[str], topic: str | None = None,
                        write: int = 0, partitions: int = DEFAULT_TOPIC_PARTITIONS) -> None:
-    """Publish keyed messages (``key``, ``value``) to an Envelope folder, in the order of ``order_by``.
+    """Publish keyed messages (``key``, ``value``) to an Envelope folder; see ``published``.
 
-    The topic is ``topic`` or, when that is None, each message's own ``topic``
-    column. Each message gets a partition from its key and a ``msg_time`` of the
-    write. Number the writes to one folder from 0; repeating a write replaces it.
+    Number the writes to one folder from 0; repeating a write replaces it.
     """
-    rows = envelopes_of(messages, order_by, write, topic, partitions).withColumn("write", F.lit(int(write)))
+    rows = published(messages, blocks, order_by, topic, write, partitions).withColumn("write", F.lit(int(write)))
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("topic", "write").parquet(path))
 

@@ -26,7 +26,7 @@ from tickflow.plans.flagship import stat_messages_of
 from tickflow.plans.ingest import ingest_lines
 from tickflow.plans.messages import ARRIVAL, PRICE_PATTERN, STAGE_THREE_THRESHOLD, STATS_ORDER, STATS_TOPIC
 from tickflow.plans.monitoring import LATE_AFTER_SECONDS, flag_late
-from tickflow.sources.topics import envelopes_of, subscribe_pattern, subscribe_topic
+from tickflow.sources.topics import published, subscribe_pattern, subscribe_topic
 from tickflow.streaming.io import (
     read_batch,
     read_batches,
@@ -316,17 +316,20 @@ def start_summarize(messages: DataFrame, out_dir: str, checkpoint_dir: str, patt
     closed = summarize_quotes(timed.withColumn("_w", F.window("msg_time", batch)), ["symbol", "_w"], F.struct(*ARRIVAL))
 
     def publish(rows: DataFrame, batch_id: int) -> None:
-        stats = stat_messages_of(rows.withColumn("batch_start", F.col("_w.start")), "batch_start")
-        envelopes = envelopes_of(stats, ["batch_start", "key"], batch_id, out_topic)
+        # Written first, as positions need the rows twice and the state may be read only once.
+        write_batch(stat_messages_of(rows.withColumn("batch_start", F.col("_w.start")), "batch_start"),
+                    f"{out_dir}/closed", batch_id)
+        stats = read_batch(rows.sparkSession, f"{out_dir}/closed", batch_id).withColumn("hour", hour_start("batch_start"))
+        envelopes = published(stats, ["hour"], ["batch_start", "key"], out_topic, batch_id)
         write_batch(envelopes, f"{out_dir}/topics", batch_id, ["topic"])
 
-    published = start(closed.writeStream.outputMode("append").option("checkpointLocation", f"{checkpoint_dir}/topics")
+    publication = start(closed.writeStream.outputMode("append").option("checkpointLocation", f"{checkpoint_dir}/topics")
                       .foreachBatch(publish), trigger)
     rejects = msg.bad_quote_messages(subscribed).dropDuplicates(POSITION)
     quarantine = start(rejects.writeStream.format("parquet").outputMode("append")
                        .option("path", f"{out_dir}/rejects")
                        .option("checkpointLocation", f"{checkpoint_dir}/rejects"), trigger)
-    return [table, published, quarantine]
+    return [table, publication, quarantine]
 
 
 def stream_summarize_quote_messages(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
