@@ -14,34 +14,37 @@ from tickflow.llm import decontamination, packing, repeats, simhash, toxicity
 from tickflow.llm.tables import read_corpus, temporary_tables
 
 
-#: Bytes from which a passage counts as repeated: some fifty short words.
-PASSAGE_BYTES = 256
+#: A repeated passage has at least so many words, which take up at least so many bytes.
+PASSAGE_WORDS, PASSAGE_BYTES = 51, 200
+
+
+def _packed(docs: DataFrame) -> DataFrame:
+    """Whole rows as ``row``, so that none of their names clashes with a stage's own; and what stages look at."""
+    return docs.select(F.struct(*docs.columns).alias("row"), "doc_id", "text", F.xxhash64("text").alias("text_hash"))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity models don't reject."""
     labels = read_corpus(spark, sf_dir, "labels").where(~toxicity.held_out())
-    scored = toxicity.with_toxicity(docs, toxicity.fit(docs, labels), "_toxicity")
-    return scored.where(F.col("_toxicity") < toxicity.THRESHOLD).select(docs.columns)
+    scored = toxicity.with_toxicity(_packed(docs), toxicity.fit(docs, labels), "score")
+    return scored.where(F.col("score") < toxicity.THRESHOLD).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates: the one with the smallest id.
 
-    Repeated rows count as one. A document without an id stays only if its group
-    has none with an id.
+    Ids that are missing come last, and a hash of the text decides between equal ones.
+    Repeated rows count as one.
     """
-    groups = simhash.near_duplicates(docs)
-    others = groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select(
-        F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct()
-    docs = docs.withColumn("_text_hash", F.xxhash64("text"))
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_hash") == F.col("_hash"))
-    return docs.join(others, same, "left_anti").dropDuplicates(["doc_id", "_text_hash"]).drop("_text_hash")
+    first = simhash.near_duplicates(docs).groupBy("group").agg(
+        F.min(F.struct(F.isnull("doc_id").alias("none"), "doc_id", "text_hash")).alias("first"))
+    same = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_hash") == F.col("first.text_hash"))
+    return _packed(docs).join(first, same, "left_semi").dropDuplicates(["doc_id", "text_hash"]).select("row.*")
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the long passages that occur before, so that one copy stays; those of which nothing is left go."""
-    kept = repeats.without_later_repeats(docs, PASSAGE_BYTES)
+    kept = repeats.without_later_repeats(docs, PASSAGE_BYTES, PASSAGE_WORDS)
     kept = kept.where(F.col("_kept").isNull() | (F.col("_kept") != ""))
     return kept.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
 
@@ -50,8 +53,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Documents in which benchmark passages make up less than one word in twenty."""
     found = decontamination.find_passages(docs, read_corpus(spark, sf_dir, "benchmark"))
     bad = found.where(decontamination.is_contaminated(F.col("n_hit"), F.col("n_words"))).select(
-        F.col("text_hash").alias("_text_hash")).distinct()
-    return docs.withColumn("_text_hash", F.xxhash64("text")).join(bad, "_text_hash", "left_anti").select(docs.columns)
+        "text_hash").distinct()
+    return _packed(docs).join(bad, "text_hash", "left_anti").select("row.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from tests.llm.corpus import documents, odd_texts, words
 from tickflow.llm.tables import stored
@@ -40,3 +42,17 @@ def test_odd_and_missing_rows(spark, tmp_path):
         for _, stage in corpus_pipeline.STAGES[:-1]:
             docs = stage(spark, docs, str(tmp_path))
         assert docs.count() <= len(texts) + 1
+
+
+def test_names_that_stages_use_and_missing_ids(spark, tmp_path):
+    """Columns with a stage's own names pass through, and one of several near copies without ids stays."""
+    spark.createDataFrame([], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    text = words(300, 70)
+    rows = [(None, text, 1, 2, 3, 4), (None, text + " end", 1, 2, 3, 4), (None, text.replace(" ", "  "), 1, 2, 3, 4), (7, words(200, 71), 5, 6, 7, 8)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _id int, text_hash int, row int, score int").withColumn("n_chars", F.lit(0).cast("long"))
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, str(tmp_path))
+        assert kept.columns == docs.columns
+        docs = stored(kept, "documents")
+    assert sorted(tuple(r)[2:6] for r in docs.collect()) == [(1, 2, 3, 4), (5, 6, 7, 8)]

@@ -51,8 +51,8 @@ def test_equals_brute_force_on_two_letters(spark, texts, length):
     check(spark, texts, length)
 
 
-def test_first_copies_stay(spark):
-    texts, length = ["xabcdefgh", "abcdefghy", "zzzzzzzz", "qabcdezzzzz", "xabcdefgh", "new"], 4
+def without_later(texts: list[str], length: int) -> dict[int, str]:
+    """Each text without the strings that an earlier text has, or the same text further ahead."""
     seen, want = set(), {}
     for k, text in enumerate(texts):
         gone = set()
@@ -61,8 +61,38 @@ def test_first_copies_stay(spark):
                 gone.update(range(p, p + length))
             seen.add(text[p:p + length])
         want[k] = "".join(c for p, c in enumerate(text) if p not in gone)
-    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    assert {r["doc_id"]: r["text"] for r in without_later_repeats(docs, length).collect()} == want
+    return want
+
+
+def first_copies(spark, texts, length, **options) -> dict[int, str]:
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    return {r["doc_id"]: r["text"] for r in without_later_repeats(docs, length, **options).collect()}
+
+
+def test_first_copies_stay(spark):
+    texts = ["xabcdefgh", "abcdefghy", "zzzzzzzz", "qabcdezzzzz", "xabcdefgh", "new"]
+    assert first_copies(spark, texts, 4) == without_later(texts, 4)
+
+
+def test_first_copies_of_crowded_runs_stay(spark):
+    texts = ["qq" + "abcdefghij" * 3 + str(k % 7) + "klmnopqrst" * (k % 3) for k in range(40)]
+    assert first_copies(spark, texts, 10, crowd=3) == without_later(texts, 10)
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(st.text("ab", max_size=40), min_size=1, max_size=12), st.integers(2, 9))
+def test_first_copies_of_two_letters_stay(spark, texts, length):
+    assert first_copies(spark, texts, length) == without_later(texts, length)
+
+
+def test_short_and_odd_repeats(spark):
+    """Stretches of few words stay, and names, nulls and equal rows change nothing."""
+    passage = " ".join(f"w{k}" for k in range(12))
+    rows = [(1, "a " + passage, 0), (2, "b " + passage, 0), (2, "b " + passage, 0), (None, passage, 0), (None, passage, 0), (4, None, 0),
+            (3, "c w1 w2 w3 w4 d", 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _id int")
+    got = sorted((r["doc_id"] or 0, r["text"]) for r in without_later_repeats(docs, 10, 8).collect())
+    assert got == [(0, ""), (0, ""), (1, "a " + passage), (2, "b"), (2, "b"), (3, "c w1 w2 w3 w4 d"), (4, "")]
 
 
 def test_whole_characters(spark):

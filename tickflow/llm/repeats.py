@@ -21,11 +21,13 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from tickflow.llm.spans import SpanHasher, text_chunks
 from tickflow.llm.tables import read_corpus, stored, temporary_tables
@@ -145,30 +147,55 @@ def agreeing(shared: list[int], least: int) -> Iterator[tuple[int, int, int]]:
             open_.append((first, k))
 
 
-def repeated_windows(entries: list[tuple[bytes, bytes, int, int]], shared: list[int],
-                     length: int) -> Iterator[tuple[int, int, int]]:
+def shared_with_earlier(same: list[int], age: list) -> list[int]:
+    """For each of several sorted strings, the longest prefix it shares with one of a smaller ``age``; -1 if there is none.
+
+    ``same`` holds what each shares with the one before it.
+    """
+    longest = [-1] * len(age)
+    for places, between in ((range(len(age)), same), (range(len(age) - 1, -1, -1), [*same[1:], -1])):
+        older: list[tuple[object, int]] = []
+        for i in places:
+            least = between[i]
+            while older and older[-1][0] >= age[i]:
+                least = min(least, older.pop()[1])
+            if older:
+                longest[i] = max(longest[i], least)
+            older.append((age[i], least))
+    return longest
+
+
+def repeated_windows(entries: list[tuple[bytes, bytes, int, int]], shared: list[int], length: int,
+                     age: list | None = None) -> Iterator[tuple[int, int, int]]:
     """``(entry, first, last)``: windows that start ``first`` to ``last`` bytes before an entry's suffix and occur again.
 
     ``entries`` are ``(suffix, bytes before it in reverse, number of windows, times seen)``,
-    sorted by suffix. A window occurs again if another entry agrees with both parts of it.
+    sorted by suffix. A window occurs again if another entry agrees with both parts of it;
+    with ``age``, only entries of a smaller age count.
     """
     longest = max(len(before) for _, before, _, _ in entries)
     for i, (_, before, windows, times) in enumerate(entries):
-        if times > 1:
+        if times > 1 and age is None:
             yield i, len(before) - windows + 1, len(before)
     for first, last, agreed in agreeing(shared, length - longest):
         order = sorted(range(first, last + 1), key=lambda i: entries[i][1])
         same = [-1, *(shared_prefix(entries[i][1], entries[j][1]) for i, j in zip(order, order[1:], strict=False)), -1]
+        if age is None:
+            again = [max(k) for k in pairwise(same)]
+        else:
+            again = shared_with_earlier(same[:-1], [age[i] for i in order])
         for k, i in enumerate(order):
             before, windows = entries[i][1:3]
-            low = max(len(before) - windows + 1, length - agreed)
-            high = min(len(before), max(same[k], same[k + 1]))
+            low, high = max(len(before) - windows + 1, length - agreed), min(len(before), again[k])
             if low <= high:
                 yield i, low, high
 
 
-def counted_windows(rows: DataFrame, length: int) -> DataFrame:
-    """``(text_hash, start, end)`` of the windows at ``places`` that occur more than once, by their hashes."""
+def counted_windows(rows: DataFrame, length: int, first_stays: bool) -> DataFrame:
+    """``(text_hash, start, end)`` of the windows at ``places`` that occur more than once, by their hashes.
+
+    With ``first_stays`` the first one is left out, by ``age`` of the text and place.
+    """
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for key, text, places in zip(*batch.columns, strict=True):
@@ -181,16 +208,24 @@ def counted_windows(rows: DataFrame, length: int) -> DataFrame:
     # Rows of one text can come from several copies of it.
     windows = stored(rows.select("text_hash", "text", "places").mapInArrow(
         hashed, "window long, text_hash long, start long").distinct(), "windows")
-    often = stored(windows.groupBy("window").agg(F.count("*").alias("n")).where("n > 1").select("window"), "repeated-windows")
-    return windows.join(often, "window").select("text_hash", "start", (F.col("start") + length).alias("end"))
-
-
-def repeated_spans(docs: DataFrame, length: int = LENGTH, crowd: int = CROWD) -> DataFrame:
+    place = F.struct("text_hash", "start")
+    if first_stays:
+        windows = windows.join(rows.select("text_hash", "age").distinct(), "text_hash")
+        place = F.struct("age", "text_hash", "start")
+    often = stored(windows.groupBy("window").agg(F.count("*").alias("n"), F.min(place).alias("first")).where("n > 1").select(
+        "window", "first"), "repeated-windows")
+    again = windows.join(often, "window")
+    return (again.where(place != F.col("first")) if first_stays else again).select(
+        "text_hash", "start", (F.col("start") + length).alias("end"))
+
+
+def repeated_spans(docs: DataFrame, length: int = LENGTH, crowd: int = CROWD, ages: DataFrame | None = None) -> DataFrame:
     """``(text_hash, start, end)``: byte ranges of texts covered by strings that occur elsewhere.
 
     Strings are ``length`` bytes long and lie within one text; occurrences may
     overlap, and may lie in the same text. Ranges may overlap, and may end behind a
-    text's end.
+    text's end. With ``ages`` (``text_hash, age``), each string's first occurrence is left
+    out, by age, hash and place, and whole copies of a text aren't looked at.
     """
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -209,16 +244,21 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, crowd: int = CROWD) ->
     places = live.agg(F.coalesce(F.sum(F.size("places")), F.lit(0))).first()[0]
     buckets = max(1, places * length // BUCKET_BYTES)
 
+    def aged(rows: DataFrame) -> DataFrame:
+        """Texts with their places, and their age if that counts."""
+        rows = rows.withColumn("age", F.lit(None).cast("int")) if ages is None else rows.join(ages, "text_hash")
+        return texts.join(rows, "text_hash").select("text_hash", "text", "places", "age")
+
     single = live.select("text_hash", F.explode("places").alias("place")).select("text_hash", "place", "place.run")
     crowded = stored(live.select(F.explode(F.array_distinct("places.run")).alias("run")).groupBy("run").agg(
         F.count("*").alias("n")).where(F.col("n") > crowd).select("run"), "crowded")
-    counted = []
+    counted, first_stays = [], ages is not None
     if not crowded.isEmpty():
         def of_each_text(rows: DataFrame) -> DataFrame:
             return rows.groupBy("text_hash").agg(F.collect_list("place").alias("places"))
 
         live = of_each_text(single.join(crowded, "run", "left_anti"))
-        counted.append(counted_windows(texts.join(of_each_text(single.join(crowded, "run", "left_semi")), "text_hash"), length))
+        counted.append(counted_windows(aged(of_each_text(single.join(crowded, "run", "left_semi"))), length, first_stays))
 
     def sort_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         done: set[int] = set()
@@ -234,39 +274,54 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, crowd: int = CROWD) ->
                 for place in batch.column(2)[row].as_py():
                     start, windows, at = place["start"], place["windows"], place["start"] + place["back"]
                     entry = data[at:start + windows - 1 + length], data[start:at][::-1]
-                    owners = by_bucket.setdefault(place["run"] % buckets, {}).setdefault(entry, [windows, [], []])
+                    owners = by_bucket.setdefault(place["run"] % buckets, {}).setdefault(entry, [windows, [], [], []])
                     owners[1].append(key)
                     owners[2].append(at)
+                    owners[3].append(batch.column(3)[row].as_py())
             for bucket, entries in by_bucket.items():
                 order = sorted(entries)
                 shared, rest = front_coded([suffix for suffix, _ in order])
                 columns = {"shared": shared, "rest": rest, "before": [before for _, before in order],
                            "windows": [entries[e][0] for e in order], "texts": [entries[e][1] for e in order],
-                           "places": [entries[e][2] for e in order]}
+                           "places": [entries[e][2] for e in order], "ages": [entries[e][3] for e in order]}
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([bucket]), *(pa.array([columns[n]], t) for n, t in kinds.items())], ["bucket", *kinds])
 
-    whole = pa.list_(pa.int64())
+    whole, live = pa.list_(pa.int64()), aged(live)
+    age = live.schema["age"].dataType
     kinds = {"shared": whole, "rest": pa.list_(pa.binary()), "before": pa.list_(pa.binary()), "windows": whole,
-             "texts": pa.list_(whole), "places": pa.list_(whole)}
-    runs = texts.join(live, "text_hash").select("text_hash", "text", "places").mapInArrow(
+             "texts": pa.list_(whole), "places": pa.list_(whole), "ages": pa.list_(pa.list_(to_arrow_type(age)))}
+    runs = live.mapInArrow(
         sort_runs, "bucket long, shared array<long>, rest array<binary>, before array<binary>, windows array<long>, "
-                   "texts array<array<long>>, places array<array<long>>")
+                   f"texts array<array<long>>, places array<array<long>>, ages array<array<{age.simpleString()}>>")
 
     def combine(table: pa.Table) -> pa.Table:
         rows = table.drop_columns("bucket").to_pylist()
         out: tuple[list[int], list[int], list[int]] = [], [], []
         group: list[tuple[bytes, bytes, int, int]] = []
-        owners: list[tuple[list[int], list[int]]] = []
+        owners: list[list[tuple[bool, object, int, int]]] = []  # no age, age, text, place
         shared: list[int] = []
         known: dict[tuple[bytes, bytes], int] = {}
 
+        def add(owner: tuple[bool, object, int, int], low: int, high: int) -> None:
+            out[0].append(owner[2])
+            out[1].append(owner[3] - high)
+            out[2].append(owner[3] - low + length)
+
         def close() -> None:
-            for i, low, high in repeated_windows(group, shared, length) if group else ():
-                for text, at in zip(*owners[i], strict=True):
-                    out[0].append(text)
-                    out[1].append(at - high)
-                    out[2].append(at - low + length)
+            if not group:
+                return
+            if not first_stays:
+                for i, low, high in repeated_windows(group, shared, length):
+                    for owner in owners[i]:
+                        add(owner, low, high)
+                return
+            oldest = [min(of) for of in owners]
+            for (_, before, windows, _), first, of in zip(group, oldest, owners, strict=True):
+                for owner in set(of) - {first}:
+                    add(owner, len(before) - windows + 1, len(before))
+            for i, low, high in repeated_windows(group, shared, length, oldest):
+                add(oldest[i], low, high)
 
         for r, k, same, suffix in merge([(row["shared"], row["rest"]) for row in rows]):
             row = rows[r]
@@ -274,23 +329,25 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, crowd: int = CROWD) ->
                 close()
                 group, owners, shared, known = [], [], [], {}
             entry, times = (suffix, row["before"][k]), len(row["texts"][k])
+            of = [(age is None, age, text, at) for age, text, at in zip(row["ages"][k], row["texts"][k], row["places"][k], strict=True)]
             if entry in known:
                 i = known[entry]
                 group[i] = (*group[i][:3], group[i][3] + times)
-                owners[i][0].extend(row["texts"][k])
-                owners[i][1].extend(row["places"][k])
+                owners[i] += of
                 continue
             known[entry] = len(group)
             group.append((*entry, row["windows"][k], times))
-            owners.append((row["texts"][k], row["places"][k]))
+            owners.append(of)
             shared.append(same)
         close()
         return pa.table({n: pa.array(v, pa.int64()) for n, v in zip(("text_hash", "start", "end"), out, strict=True)})
 
+    merged = runs.groupBy("bucket").applyInArrow(combine, "text_hash long, start long, end long")
+    if first_stays:
+        return reduce(DataFrame.union, [merged, *counted])
     # A text that occurs more than once as a whole is repeated from end to end.
     copied = (found.where("start = 0").groupBy("text_hash").agg(F.count("*").alias("n")).where("n > 1")
               .select("text_hash", F.lit(0).cast("long"), F.lit(2**40)))
-    merged = runs.groupBy("bucket").applyInArrow(combine, "text_hash long, start long, end long")
     return reduce(DataFrame.union, [merged, copied, *counted])
 
 
@@ -311,63 +368,48 @@ def union_of(spans: list[dict[str, int]], data: bytes, whole_characters: bool) -
     return [(start, end) for start, end in out if start < end]
 
 
-def window_starts(spans: list[dict[str, int]], size: int, length: int) -> np.ndarray:
-    """Where the windows of ``length`` bytes within ``spans`` of a text of ``size`` bytes start."""
-    return np.unique(np.concatenate([np.zeros(0, np.int64), *(
-        np.arange(s["start"], min(s["end"], size) - length + 1) for s in spans)]))
+def holds_passage(data: bytes, words: int) -> bool:
+    """Whether a removed stretch has so many words; one of ``LENGTH`` bytes counts however it is written."""
+    return len(data) >= LENGTH or len(data.split()) >= words
 
 
-def first_windows(rows: DataFrame, length: int) -> DataFrame:
-    """``(_id, text_hash, _first)``: the windows in ``_spans`` that no row before has, by id and place; no id comes last."""
-    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row, (text, spans) in enumerate(zip(batch.column(2).cast(pa.binary()), batch.column(3), strict=True)):
-                data = np.frombuffer(text.as_py(), np.uint8)
-                start = window_starts(spans.as_py(), len(data), length)
-                owner = [c.take(pa.array(np.full(len(start), row))) for c in batch.columns[:2]]
-                yield pa.RecordBatch.from_arrays(
-                    [*owner, pa.array(SpanHasher(data).windows(length)[start].view(np.int64)), pa.array(start.astype(np.int32))],
-                    ["_id", "text_hash", "window", "start"])
-
-    kind = rows.schema["_id"].dataType.simpleString()
-    windows = rows.select("_id", "text_hash", "text", "_spans").mapInArrow(
-        hashed, f"_id {kind}, text_hash long, window long, start int")
-    first = windows.groupBy("window").agg(F.min(F.struct(F.isnull("_id").alias("none"), "_id", "text_hash", "start")).alias("w"))
-    return first.groupBy("w._id", "w.text_hash").agg(F.collect_list("w.start").alias("_first"))
-
-
-def without_later_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id") -> DataFrame:
+def without_later_repeats(docs: DataFrame, length: int = LENGTH, words: int = 0, id_col: str = "doc_id",
+                          crowd: int = CROWD) -> DataFrame:
     """``docs`` with each ``text`` freed of strings of ``length`` bytes that occur before, so that one copy stays.
 
-    Rows are ordered by id, and places by their offset. No UTF-8 character is cut. Adds
-    ``_kept``: the new text of rows with repeats, empty if only white space is left; null for others.
-    A null text counts as empty.
+    Rows are ordered by id, those without one last, then by a hash of the text, and places by
+    their offset. Equal rows count as one. A stretch of fewer than ``words`` words stays, unless it has
+    ``LENGTH`` bytes. No UTF-8 character is cut. Adds ``_kept``: the new text of rows with
+    repeats, empty if only white space is left; null for others. A null text counts as empty.
     """
+    rest = F.struct(*(c for c in docs.columns if c != "text")).alias("_rest")
+    rows = docs.select(rest, F.coalesce("text", F.lit("")).alias("text"), F.xxhash64("text").alias("text_hash"), F.col(id_col).alias("_age"))
     with temporary_tables(docs.sparkSession) as keep:
-        spans = stored(repeated_spans(docs, length).groupBy("text_hash").agg(
-            F.collect_set(F.struct("start", "end")).alias("_spans")), "spans")
-        keys = docs.select(F.col(id_col).alias("_id"), F.xxhash64("text").alias("text_hash"), "text")
-        found = keys.join(spans, "text_hash")
-        first = first_windows(found, length)
-        found = found.alias("d").join(first.alias("f"), F.col("d._id").eqNullSafe(F.col("f._id")) & (
-            F.col("d.text_hash") == F.col("f.text_hash")), "left").select("d._id", "d.text_hash", "d.text", "_spans", "_first")
-
-        def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                kept = []
-                for text, spans, first in zip(batch.column(2).cast(pa.binary()), *batch.columns[3:], strict=True):
-                    data = text.as_py()
-                    later = np.setdiff1d(window_starts(spans.as_py(), len(data), length), first.as_py() or [])
-                    gone = union_of([{"start": s, "end": s + length} for s in later.tolist()], data, True)
-                    edges = [0, *(x for span in gone for x in span), len(data)]
-                    left = b"".join(data[i:j] for i, j in zip(edges[::2], edges[1::2], strict=True))
-                    kept.append((left if left.strip() or not gone else b"").decode())
-                yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(kept, pa.string())], ["_id", "_hash", "_kept"])
-
-        kind = keys.schema["_id"].dataType.simpleString()
-        changed = keep(found.mapInArrow(cut, f"_id {kind}, _hash long, _kept string").distinct(), "shortened")
-    same = F.col(id_col).eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
-    return docs.join(changed, same, "left").withColumn("text", F.coalesce("_kept", "text", F.lit(""))).drop("_id", "_hash")
+        # Null ids are skipped here, so a text has none only if none of its rows has one.
+        texts = rows.groupBy("text_hash").agg(F.min("_age").alias("age"))
+        spans = repeated_spans(docs, length, crowd, stored(texts, "ages")).groupBy("text_hash").agg(
+            F.collect_set(F.struct("start", "end")).alias("_spans"))
+        copied = rows.where(F.octet_length("text") >= length).groupBy("text_hash").agg(
+            F.min("_age").alias("_oldest"), (F.count_distinct("_age") + F.max(F.isnull("_age").cast("int"))).alias("n")).where("n > 1")
+        marks = keep(spans.join(copied, "text_hash", "full"), "spans")
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kept = []
+            for text, spans in zip(batch.column(1).cast(pa.binary()), batch.column(2), strict=True):
+                data = text.as_py()
+                gone = [(i, j) for i, j in union_of(spans.as_py() or [], data, True) if holds_passage(data[i:j], words)]
+                edges = [0, *(x for span in gone for x in span), len(data)]
+                left = b"".join(data[i:j] for i, j in zip(edges[::2], edges[1::2], strict=True))
+                kept.append((left if left.strip() else b"").decode() if gone else None)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(kept, pa.string())], ["_rest", "text", "_kept"])
+
+    # A later copy of a whole text goes from end to end.
+    copy = F.col("n").isNotNull() & ~F.col("_age").eqNullSafe(F.col("_oldest"))
+    whole = F.array(F.struct(F.lit(0).cast("long").alias("start"), F.lit(2**40).alias("end")))
+    marked = rows.join(marks, "text_hash", "left").select("_rest", "text", F.when(copy, whole).otherwise(F.col("_spans")).alias("_spans"))
+    done = marked.mapInArrow(cut, f"_rest {marked.schema['_rest'].dataType.simpleString()}, text string, _kept string")
+    return done.select(*(F.coalesce("_kept", "text").alias(c) if c == "text" else F.col("_rest")[c].alias(c) for c in docs.columns), "_kept")
 
 
 def without_repeats(docs: DataFrame, length: int = LENGTH, whole_characters: bool = False,

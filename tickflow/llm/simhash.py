@@ -143,8 +143,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     Two fingerprints are linked if they differ in at most ``max_distance`` bits.
     Returns one row for each row of ``docs``: ``id_col``, ``text_hash``,
-    ``fingerprint`` (16 hexadecimal digits) and ``component_id``, the group's
-    smallest id. Null and blank texts have fingerprint zero, which is linked like
+    ``fingerprint`` (16 hexadecimal digits), ``component_id``, the group's
+    smallest id, and ``group``, a number that tells groups apart. Null and blank texts have fingerprint zero, which is linked like
     any other; a row without an id is grouped, but never gives its group a name.
     Other columns are ignored. Equal fingerprints are merged before any search.
     """
@@ -174,11 +174,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         roots = keep(smallest_reachable(links).withColumnRenamed("node", "fingerprint"), "roots")
     points = points.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     named = points.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = points.join(named, "root").select("fingerprint", "component_id")
+    named = points.join(named, "root").select("fingerprint", "component_id", F.col("root").alias("group"))
     return prints.join(named, "fingerprint").select(
-        id_col, "text_hash", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+        id_col, "text_hash", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id", "group")
 
 
 def document_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """SimHash groups of all documents: three-word shingles, at most two differing bits."""
-    return near_duplicates(read_corpus(spark, base_dir, "documents")).drop("text_hash")
+    return near_duplicates(read_corpus(spark, base_dir, "documents")).drop("text_hash", "group")
