@@ -123,7 +123,7 @@ def mix(docs: DataFrame, sources: Column, weights: list[int], id_col: str = "doc
     plan = docs.sparkSession.createDataFrame(
         [(list(p), n // max(1, patterns[p]), n % max(1, patterns[p])) for p, n in taken.items()],
         "sources array<string>, whole long, rest long")
-    ranged = rows.withColumn("range", F.shiftright("place", 48))  # one of 65,536
+    ranged = rows.withColumn("range", F.shiftright("place", 52))  # one of 4,096
     before = Window.partitionBy("sources").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     ranges = ranged.groupBy("sources", "range").agg(F.sum("size").alias("all")).select(
         "sources", "range", F.coalesce(F.sum("all").over(before), F.lit(0)).alias("ahead"))
