@@ -31,7 +31,7 @@ SCALE = 1_000_000_000
 CHUNK_BYTES = 8_000_000
 
 #: Probabilities that one task compares at a time.
-BLOCK_CELLS = 4_000_000
+BLOCK_CELLS = 400_000
 
 
 def term_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
