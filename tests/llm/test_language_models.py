@@ -71,6 +71,15 @@ def test_every_pair_counts(spark, monkeypatch):
     assert rows[1_000] == pytest.approx(rows[16_000_000], rel=0.01)
 
 
+def test_rows_follow_the_keys_not_the_segments():
+    keys = np.arange(1, 301, dtype=np.uint64) * np.uint64(977)
+    for segments in (7, 100_000):
+        rows = lm_scoring.dealt(segments, pairs=(keys, keys.view(np.int64)), words=(keys[:5], keys[:5].view(np.int64)))
+        assert len(rows) <= min(segments, len(keys)) and sorted(rows["pairs"].flatten().to_pylist()) == keys.tolist()
+        assert sorted(rows["words"].flatten().to_pylist()) == keys[:5].tolist()
+    assert len(lm_scoring.dealt(9, pairs=(keys[:0], keys[:0]))) == 0
+
+
 def test_filter_returns_levels():
     cells = np.zeros(lm_scoring.SEGMENTS * lm_scoring.CELLS, np.uint64)
     pairs = np.arange(1, 2001, dtype=np.uint64) * np.uint64(12_345)

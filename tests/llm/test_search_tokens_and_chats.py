@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from itertools import pairwise, product
+
 import numpy as np
 from pyspark.sql import functions as F
 
-from tickflow.llm.chat_formatting import format_transcripts, learn
+from tickflow.llm.chat_formatting import FEATURES, format_transcripts, learn, likeliest_states, line_features, turns
 from tickflow.llm.token_counts import document_lengths
 from tickflow.llm.topk_search import top_k
 
@@ -75,3 +77,29 @@ def test_roles_of_unseen_transcripts(spark):
     assert got[80]["chat"] == got[83]["chat"] == ""
     assert got[41]["chat"].startswith("<|user|>\nWhy 0?\n<|end|>\n<|assistant|>\nBecause")
     assert format_transcripts(chats.where("false"), learn(chats.where("false"))).count() == 0
+
+
+def test_viterbi_finds_the_likeliest_path():
+    r = np.random.default_rng(2)
+    lines = ["User: hi", "Bot: no", "x" * 40, "why?"]
+    for _ in range(20):
+        first, then = np.log(r.dirichlet(np.ones(6))), np.log(r.dirichlet(np.ones(6), 6))
+        features = [np.log(r.dirichlet(np.ones(n), 6)) for n in FEATURES]
+
+        def chance(path):
+            seen = sum(features[k][s, f] for s, line in zip(path, lines, strict=True) for k, f in enumerate(line_features(line)))
+            return first[path[0]] + sum(then[a, b] for a, b in pairwise(path)) + seen
+
+        assert likeliest_states(lines, (first, then, features)) == list(max(product(range(6), repeat=4), key=chance))
+
+
+def test_colons_in_texts_stay(spark):
+    """Made-up chats in which turns start like speaker marks."""
+    known = [("User: Why?\nAssistant: Because of many things and more\nof them", [1, 2, 5])] * 5 + [("Kim: Why?\nLee: Because of many things", [1, 2])] * 5
+    model = learn(spark.createDataFrame(known, "text string, states array<int>"))
+    chat = turns("User: Note: keep the old file?\nAssistant: Here is the code:\nx = 1", model)
+    assert [t for _, t in chat] == ["Note: keep the old file?", "Here is the code:\nx = 1"]
+    assert turns("Here is the code:", model)[0][1] == "Here is the code:"
+    assert turns("One more thing: keep the old file", model)[0][1] == "One more thing: keep the old file"
+    names = "Kim: Why so?\nLee: Because of many things\nKim: Why now?\nLee: Because of other things"
+    assert [t for _, t in turns(names, model)] == ["Why so?", "Because of many things", "Why now?", "Because of other things"]

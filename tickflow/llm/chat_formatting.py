@@ -86,17 +86,40 @@ def likeliest_states(lines: list[str], model: tuple[np.ndarray, np.ndarray, list
     return path[::-1]
 
 
+def mark_name(line: str) -> str | None:
+    """What stands before a line's first colon, as a speaker's name would."""
+    mark = MARK.match(line)
+    return mark[1].strip().lower() if mark else None
+
+
+def speakers(lines: list[str], states: list[int]) -> set[str]:
+    """Names that mark speakers in one transcript.
+
+    Any sentence can hold a colon, so besides the common names these are only such that
+    open turns of a single role, and do so several times, or stand as single
+    words before every turn of the transcript.
+    """
+    roles: dict[str, set[int]] = {}
+    for line, state in zip(lines, states, strict=True):
+        roles.setdefault(mark_name(line) or "", set()).add(state)
+    steady = {name for name, seen in roles.items() if name and len(seen) == 1 and min(seen) < len(ROLES)}
+    opening = [mark_name(line) or "" for line, state in zip(lines, states, strict=True) if state < len(ROLES)]
+    everywhere = len(opening) > 1 and all(name in steady and " " not in name for name in opening)
+    return set(MARKS) | {name for name in steady if everywhere or opening.count(name) > 1}
+
+
 def turns(text: str | None, model: tuple[np.ndarray, np.ndarray, list[np.ndarray]]) -> list[tuple[str, str]]:
-    """``(role, text)`` of each turn, without the speaker marks that opened it."""
+    """``(role, text)`` of each turn, without the speaker mark that opened it (see ``speakers``)."""
     out: list[tuple[str, list[str]]] = []
     if not (text or "").strip():
         return []
     lines = text.split("\n")
-    for line, state in zip(lines, likeliest_states(lines, model), strict=True):
+    states = likeliest_states(lines, model)
+    known = speakers(lines, states)
+    for line, state in zip(lines, states, strict=True):
         role = ROLES[state % len(ROLES)]
         if state < len(ROLES) or not out or out[-1][0] != role:
-            mark = MARK.match(line)
-            out.append((role, [line[mark.end():] if mark else line]))
+            out.append((role, [line[MARK.match(line).end():] if mark_name(line) in known else line]))
         else:
             out[-1][1].append(line)
     return [(role, "\n".join(part).strip()) for role, part in out]

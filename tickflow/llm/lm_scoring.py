@@ -152,11 +152,17 @@ def short(pair: np.ndarray) -> np.ndarray:
     return (pair >> np.uint64(32)).astype(np.uint32).view(np.int32)
 
 
-def dealt(keys: np.ndarray, sent: np.ndarray, n: np.ndarray, segments: int, name: str) -> pa.RecordBatch:
-    """What is sent of each key, and its count, in one row for each segment."""
-    order, bounds = by_segment(keys, segments)
-    return pa.RecordBatch.from_arrays([pa.array(np.arange(segments)), *(
-        pa.ListArray.from_arrays(bounds, pa.array(x[order])) for x in (sent, n))], ["segment", name, "n"])
+def dealt(segments: int, **lists: tuple[np.ndarray, np.ndarray]) -> pa.RecordBatch:
+    """Lists of ``(keys, what is sent of each)`` in one row for each segment that gets any.
+
+    There are never more rows than keys, however many segments the texts fill.
+    """
+    columns, some = [], np.zeros(segments, bool)
+    for keys, sent in lists.values():
+        order, bounds = by_segment(keys, segments)
+        columns.append(pa.ListArray.from_arrays(bounds, pa.array(sent[order])))
+        some |= np.diff(bounds) > 0
+    return pa.RecordBatch.from_arrays([pa.array(np.arange(segments)), *columns], ["segment", *lists]).filter(pa.array(some))
 
 
 def counted(training: DataFrame, counts: DataFrame, segments: int) -> DataFrame:
@@ -165,12 +171,12 @@ def counted(training: DataFrame, counts: DataFrame, segments: int) -> DataFrame:
         for batch in batches:
             found = [pair_key(history(token, rows, token, END), token) for _, _, token, rows in tokens(batch.column(0))]
             pair, n = np.unique(np.concatenate([np.zeros(0, np.uint64), *found]), return_counts=True)
-            yield dealt(pair, short(pair), n, segments, "pairs")
+            yield dealt(segments, pairs=(pair, short(pair)), n=(pair, n))
 
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             word, n = (c.to_numpy() for c in batch.columns)
-            yield dealt(word.view(np.uint64), word, n, segments, "words")
+            yield dealt(segments, words=(word.view(np.uint64), word), n=(word.view(np.uint64), n))
 
     return training.mapInArrow(pairs, "segment long, pairs array<int>, n array<long>").unionByName(
         counts.select("word", "n").mapInArrow(words, "segment long, words array<long>, n array<long>"), True)
@@ -231,13 +237,10 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
 
         def ask(table: pa.Table) -> pa.Table:
             _, _, words, _, pairs, _ = needed(table["text"])
-            lists = []
             rare = words[find(known, words) < 0]
-            for keys, sent in ((pairs, short(pairs)), (rare, rare.view(np.int64))):
-                order, bounds = by_segment(keys, segments)
-                lists.append(pa.ListArray.from_arrays(bounds, pa.array(sent[order])))
-            return pa.table({"group": pa.array(np.full(segments, table["group"][0].as_py())),
-                             "segment": pa.array(np.arange(segments)), "pairs": lists[0], "words": lists[1]})
+            rows = dealt(segments, pairs=(pairs, short(pairs)), words=(rare, rare.view(np.int64)))
+            return pa.table({"group": pa.array(np.full(len(rows), table["group"][0].as_py())), **{
+                c: rows[c] for c in ("segment", "pairs", "words")}})
 
         def score(table: pa.Table, answer: pa.Table) -> pa.Table:
             token, rows, words, word, pairs, pair = needed(table["text"])
