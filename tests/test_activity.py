@@ -1,4 +1,4 @@
-"""Rolling volatility and quiet symbols against plain loops over made-up quotes."""
+"""Volatility, accounts and streaming alerts and candles against plain loops over made-up rows."""
 
 from __future__ import annotations
 
@@ -9,9 +9,11 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from tests.oracle import assert_frames_match
 from tickflow import schemas
+from tickflow.plans import curation, review
 from tickflow.plans.activity import volatility
-from tickflow.streaming import watch
+from tickflow.streaming import jobs, watch
 from tickflow.streaming.io import run_to_end, stream_parquet
 
 HALF_HOUR = dt.timedelta(minutes=30)
@@ -64,6 +66,44 @@ def test_quiet_symbols_over_batches_and_a_restart(spark, tmp_path):
     assert raised - got  # late quotes changed some alerts
 
 
+def test_candles_over_batches_and_a_restart(spark, tmp_path):
+    """Copies come in other micro-batches than their first, some before it and under another spelling."""
+    rows = made_up_quotes(90, [k * 7.5 for k in range(40)], 6)
+    rows += [(200 + r[0] if r[0] % 2 else -r[0] - 1, r[1].lower(), *r[2:]) for r in rows[:40]]
+    random.Random(2).shuffle(rows)
+    for upto in (50, len(rows)):
+        for part in (rows[upto - 50:upto - 20], rows[upto - 20:upto]) if upto == 50 else (rows[50:],):
+            spark.createDataFrame(part, schemas.QUOTES).coalesce(1).write.mode("append").parquet(f"{tmp_path}/landing")
+        source = stream_parquet(spark, f"{tmp_path}/landing", schemas.QUOTES, 1)
+        run_to_end([jobs.start_candle_upserts(source, f"{tmp_path}/out", f"{tmp_path}/checkpoint")])
+        want = curation.candles(curation.clean_quotes(curation.judge_quotes(spark.createDataFrame(rows[:upto], schemas.QUOTES))))
+        assert_frames_match(jobs.read_candles(spark, f"{tmp_path}/out").toPandas(), want.toPandas(), ["symbol", "hour_start"])
+
+
+def test_account_follows_the_signals_of_days_before(spark):
+    r, day0 = random.Random(3), dt.date(2026, 3, 2)
+    days = [day0 + dt.timedelta(days=k) for k in range(14)]
+    prices = {(s, d): r.uniform(5, 9) for s in "abc" for d in days if r.random() < 0.7}
+    signals = {(s, d): r.choice(["buy", "sell", "hold"]) for s in "abd" for d in days if r.random() < 0.4}
+    gains: dict[dt.date, list[tuple[int, float]]] = {}
+    for (s, d), p in prices.items():
+        earlier = [x for x in days if x < d and (s, x) in prices]
+        told = [signals[s, x] for x in days if earlier and x < earlier[-1] and (s, x) in signals]
+        if told:
+            position = {"buy": 1, "sell": -1, "hold": 0}[told[-1]]
+            gains.setdefault(d, []).append((position, position * (p / prices[s, earlier[-1]] - 1)))
+    want, total, peak = [], 0.0, 0.0
+    for d in sorted(gains):
+        gain = sum(g for _, g in gains[d])
+        total, peak = total + gain, max(peak, total + gain)
+        want.append((d, sum(p != 0 for p, _ in gains[d]), gain, total, peak - total))
+    got = review.account(spark.createDataFrame([(*k, v) for k, v in signals.items()], "symbol string, trade_day date, action string"),
+                         spark.createDataFrame([(*k, v) for k, v in prices.items()], "symbol string, trade_day date, price double"))
+    got = sorted(map(tuple, got.collect()))
+    assert [r[:2] for r in got] == [r[:2] for r in want]
+    assert [x for r in got for x in r[2:]] == pytest.approx([x for r in want for x in r[2:]], abs=1e-12)
+
+
 def test_messages_without_a_summary(spark, tmp_path):
     """Waits span sessions, equal keys and redelivered copies; only closed waits are judged."""
     quote = '{"timestamp":"t","open":"1","high":"1","low":"1","close":"1","volume":"1"}'

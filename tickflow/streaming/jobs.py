@@ -22,6 +22,7 @@ from tickflow.operators.ordering import max_before
 from tickflow.operators.rollup import rollup_summaries
 from tickflow.operators.signals import classify_deltas, with_delta
 from tickflow.operators.summaries import summarize_quotes
+from tickflow.plans.curation import candles, clean_quotes, judge_quotes
 from tickflow.plans.flagship import stat_messages_of
 from tickflow.plans.ingest import ingest_lines
 from tickflow.plans.messages import ARRIVAL, PRICE_PATTERN, STAGE_THREE_THRESHOLD, STATS_ORDER, STATS_TOPIC
@@ -148,6 +149,48 @@ def stream_hourly_quote_stats_watermarked(spark: SparkSession, base_dir: str, ou
     return spark.read.schema(_schema(spark, HOURLY_SCHEMA)).parquet(f"{out_dir}/hourly")
 
 
+# --------------------------------------------------------------------------
+# Hourly candles of clean quotes
+# --------------------------------------------------------------------------
+
+CANDLE_SCHEMA = ("symbol string, hour_start timestamp, open double, high double, low double, close double, volume double, "
+                 "vwap double, quotes long")
+
+
+def start_candle_upserts(quotes: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Keep the hourly candles of clean quotes current in ``<out_dir>/candles``; quotes may come in any order.
+
+    Clean quotes are kept in ``<out_dir>/quotes``, in a folder for each hour. A micro-batch
+    reads the hours again that it has quotes of, so copies are recognised however far
+    apart they come, and replaces the candles of symbols that changed. A repeated
+    micro-batch replaces its own output.
+    """
+    def writes(batch: DataFrame, batch_id: int) -> None:
+        spark, table = batch.sparkSession, f"{out_dir}/quotes"
+        fresh = clean_quotes(judge_quotes(batch)).withColumn("hour", F.unix_seconds(hour_start("event_time")))
+        write_batch(fresh.hint("rebalance", "hour"), table, batch_id, ["hour"])
+        known = read_batches(spark, table, fresh.schema).where(F.col("batch_id") <= batch_id)
+        changed = known.where(F.col("batch_id") == batch_id).select("symbol", "hour").distinct()
+        hours = [r["hour"] for r in changed.select("hour").distinct().collect()]  # few, and they name the folders to read
+        again = known.where(F.col("hour").isin(hours)).join(changed, ["symbol", "hour"], "left_semi")
+        upsert_batch(candles(clean_quotes(judge_quotes(again.select(*batch.columns)))), f"{out_dir}/candles", batch_id,
+                     ["symbol", "hour_start"])
+
+    return start(quotes.writeStream.option("checkpointLocation", checkpoint).foreachBatch(writes), trigger)
+
+
+def read_candles(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Current candles written by ``start_candle_upserts``."""
+    return read_upserted(spark, f"{out_dir}/candles", _schema(spark, CANDLE_SCHEMA), ["symbol", "hour_start"])
+
+
+def stream_hourly_candles(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Hourly candles of clean quotes maintained from the quote stream; the current table."""
+    out_dir = out_dir or new_work_dir(spark, "stream_candles")
+    run_to_end([start_candle_upserts(stream_table(spark, base_dir, "quotes"), out_dir, f"{out_dir}/checkpoint")])
+    return read_candles(spark, out_dir)
+
+
 # --------------------------------------------------------------------------
 # Latest quote per symbol
 # --------------------------------------------------------------------------
