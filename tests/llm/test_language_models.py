@@ -111,6 +111,28 @@ def test_toxic_texts_are_found(spark):
     assert ((held["score"] >= toxicity.THRESHOLD) == (held["doc_id"] % 4 == 0)).mean() > 0.97
 
 
+def test_toxic_pairs_of_ordinary_words(spark):
+    """Made-up texts: two words are toxic side by side only."""
+    r = random.Random(8)
+    ordinary = words(300, 8).split()
+
+    def text(k):
+        w = r.choices(ordinary, k=60)
+        for _ in range(4):
+            for part in (["get", "lost"],) if k % 2 else (["get"], ["lost"]):
+                i = r.randrange(0, len(w), 3)
+                w[i:i] = part
+        return " ".join(w)
+
+    docs = documents(spark, [text(k) for k in range(600)]).dropna(subset="doc_id")
+    fitted = toxicity.fit(docs, spark.createDataFrame([(k, k % 2) for k in range(400)], "doc_id long, toxic int"))
+    rows = toxicity.with_toxicity(docs.where("doc_id >= 400"), fitted).toPandas()
+    assert ((rows["score"] >= 0.5) == (rows["doc_id"] % 2 == 1)).mean() > 0.9
+    pair, apart = toxicity.with_toxicity(documents(spark, ["you get lost now", "lost you now get"]).dropna(
+        subset="doc_id").dropDuplicates(["doc_id"]), fitted).orderBy("doc_id").toPandas()["score"]
+    assert pair > apart
+
+
 def test_toxicity_without_labels(spark):
     docs = documents(spark, odd_texts())
     fitted = toxicity.fit(docs, spark.createDataFrame([], "doc_id long, toxic int"))

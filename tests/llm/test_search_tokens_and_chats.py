@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tickflow.llm.chat_formatting import FEATURES, format_transcripts, learn, likeliest_states, line_features, turns
-from tickflow.llm.token_counts import document_lengths
+from tickflow.llm.token_counts import document_lengths, file_blocks
 from tickflow.llm.topk_search import top_k
 
 
@@ -42,21 +42,42 @@ def test_document_lengths_across_blocks(spark):
         ids, start = [], 0
         for k, n in enumerate(rng.choice([0, 0, 1, 5, 200], 40)):
             ids += [1] * int(n) + [9]
-            want.add((file, k, start, int(n), True))
+            want.add((file, k, start, int(n), True, None))
             start += int(n) + 1
         if file == "open":
             ids += [2, 2, 2]
-            want.add((file, 40, start, 3, False))
+            want.add((file, 40, start, 3, False, None))
         blocks = [np.array(ids[i:i + 16], "<u2").tobytes() for i in range(0, len(ids), 16)]
         rows += [(file, k, bytearray(b), "x") for k, b in enumerate(blocks)]
     rows += [rows[3], ("a", 999, None, "x"), ("empty", 0, bytearray(), "x")]
-    want = {x for x in want if x[0] is not None}
-    rows = [r for r in rows if r[0] is not None]
     blocks = spark.createDataFrame(rows, "file string, block long, tokens binary, size string")
     assert {tuple(r) for r in document_lengths(blocks, 9).collect()} == want
     assert document_lengths(blocks.where("false"), 9).count() == 0
 
 
+def test_documents_of_token_files(spark, tmp_path):
+    """Files are read in ranges that cut documents; the last byte of one file is half a token."""
+    rng, want = np.random.default_rng(6), set()
+    for name, extra in (("a.bin", b""), ("b c.bin", b"x")):
+        sizes = [*rng.integers(0, 30, 25).tolist(), 300]
+        data = np.concatenate([[1] * n + [9] for n in sizes]).astype("<u2").tobytes()
+        (tmp_path / name).write_bytes(data + extra)
+        want |= {(name, k, n) for k, n in enumerate(sizes)}
+    (tmp_path / "empty.bin").write_bytes(b"")
+    blocks = file_blocks(spark, str(tmp_path), block_tokens=16)
+    got = document_lengths(blocks, 9).where("closed").collect()
+    assert {(r["file"].rsplit("/", 1)[1], r["document"], r["n_tokens"]) for r in got} == want and len(got) == len(want)
+
+
+def test_keys_follow_their_documents(spark):
+    rows = [("a", 0, [1, 9, 9, 2], [70, 71]), ("a", 1, [2, 2], []), ("a", 2, [9, 5], [72]), (None, 0, [9, 3], [73])]
+    rows = [(file, k, bytearray(np.array(ids, "<u2").tobytes()), keys) for file, k, ids, keys in rows]
+    blocks = spark.createDataFrame(rows, "file string, block long, tokens binary, ids array<long>")
+    got = {(r["file"], r["key"], r["n_tokens"], r["closed"]) for r in document_lengths(blocks, 9, keys="ids").collect()}
+    assert got == {("a", 70, 1, True), ("a", 71, 0, True), ("a", 72, 3, True), ("a", None, 1, False),
+                   (None, 73, 0, True), (None, None, 1, False)}
+
+
 def test_roles_of_unseen_transcripts(spark):
     # Made-up chats: the user asks briefly, the assistant answers at length.
     def chat(k):

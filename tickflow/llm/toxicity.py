@@ -7,7 +7,8 @@ words weigh nothing extra; counts are discounted in the manner of Kneser and Ney
 and what that frees goes to the next shorter unit, the shortest ones backing off
 to counts shared by both classes. A rare expression that shares its stem with
 known ones is judged by that stem, and a wholly unknown one speaks for neither
-class.
+class. A word is judged by the one before it where the pair is known from many
+places, so ordinary words can make up a toxic expression.
 
 Toxic texts consist mostly of ordinary words, so a toxic text is modelled as
 ordinary text with a small share of the toxic model mixed in. The score compares
@@ -35,6 +36,8 @@ SAMPLE_TEXT_BYTES = 65_536
 #: Units of a word: its first bytes, and all of it.
 STEMS = (4, 5, 6, 1 << 40)
 DISCOUNT = 0.75
+#: Pairs that occur before no more different words than this are too rare to speak for a class.
+PAIR_DISCOUNT = 8
 TOXIC_SHARE = 0.01
 THRESHOLD = 0.3
 
@@ -48,10 +51,15 @@ def word_units(texts: pa.Array) -> Iterator[tuple[int, int, list[np.ndarray], np
         yield first, len(bounds) - 1, units, np.searchsorted(bounds, starts, "right") - 1
 
 
-def phrases(words: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Each word hashed together with the one before it in its text."""
+def words_before(words: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The word before each word in its text; 0 for the first."""
     before = np.roll(words, 1)
     before[np.flatnonzero(np.diff(rows, prepend=-1))] = 0
+    return before
+
+
+def phrases(words: np.ndarray, before: np.ndarray) -> np.ndarray:
+    """Each word hashed together with what stands before it."""
     return mixed(before * np.uint64(3) + words)
 
 
@@ -59,9 +67,12 @@ class ClassModels:
     """Log-likelihood ratio, toxic against ordinary, of the words of any text."""
 
     def __init__(self, texts: pa.Array, toxic: np.ndarray):
-        levels, marks = [[np.zeros(0, np.uint64)] for _ in range(len(STEMS) + 1)], [np.zeros(0, bool)]
+        levels, marks = [[np.zeros(0, np.uint64)] for _ in range(len(STEMS) + 3)], [np.zeros(0, bool)]
         for first, _, units, rows in word_units(texts):
-            for level, unit in zip(levels, [*units, phrases(units[-1], rows)], strict=True):
+            before = words_before(units[-1], rows)
+            pairs = phrases(units[-1], before)
+            triples = phrases(units[-1], words_before(pairs, rows))
+            for level, unit in zip(levels, [*units, pairs, before, triples], strict=True):
                 level.append(unit)
             marks.append(toxic[first + rows])
         mark = np.concatenate(marks)
@@ -70,6 +81,7 @@ class ClassModels:
         mark = mark[kept]
         for k in range(len(levels)):
             levels[k] = np.concatenate(levels[k])[kept]
+        *levels, before, triples = levels
         self.keys, self.ratios = [], []
         shorter = None
         for unit, longer in zip(levels, levels[1:], strict=False):
@@ -98,13 +110,39 @@ class ClassModels:
             self.keys.append(keys)
             self.ratios.append(chance[0] / chance[1])
             shorter = chance, at
+        if shorter is not None:
+            self._learn_pairs(levels[-1], before, triples, mark, *shorter)
+
+    def _learn_pairs(self, pairs: np.ndarray, before: np.ndarray, triples: np.ndarray, mark: np.ndarray,
+                     chance: list[np.ndarray], word: np.ndarray) -> None:
+        """Chances of a word after the one before it, for pairs that a class has in many different triples.
+
+        What the others free goes to the word on its own, in a share that is the same for both classes.
+        """
+        keys, first, at = np.unique(pairs, return_index=True, return_inverse=True)
+        counts = []
+        for chosen in (mark, ~mark):
+            _, one = np.unique(triples[chosen], return_index=True)
+            counts.append(np.bincount(at[chosen][one], minlength=len(keys)))
+        _, context = np.unique(before[first], return_inverse=True)
+        kept = [np.maximum(n - PAIR_DISCOUNT, 0) for n in counts]
+        totals = [np.bincount(context, k) for k in kept]
+        freed = (1 - sum(totals) / np.bincount(context, sum(counts)))[context]
+        after = [(1 - freed) * k / np.maximum(total[context], 1) + freed * p[word[first]]
+                 for k, total, p in zip(kept, totals, chance, strict=True)]
+        known = sum(kept) > 0
+        self.keys.append(keys[known])
+        self.ratios.append(after[0][known] / after[1][known])
 
     def difference(self, texts: pa.Array) -> np.ndarray:
         """Log-likelihood under the toxic mixture less that under the ordinary model, for each word; 0 without words."""
         out = np.zeros(len(texts))
         for first, rows, units, at in word_units(texts):
             ratio = np.ones(len(at))
+            units.append(phrases(units[-1], words_before(units[-1], at)))
             for unit, keys, ratios in zip(units, self.keys, self.ratios, strict=False):
+                if not len(keys):
+                    continue
                 k = np.minimum(np.searchsorted(keys, unit), len(keys) - 1)
                 ratio = np.where(keys[k] == unit, ratios[k], ratio)
             gain = np.log1p(TOXIC_SHARE * (ratio - 1))
@@ -131,7 +169,7 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> t
     """Models and curve from the labelled documents: ``doc_id, text`` and ``doc_id, toxic`` (0 or 1).
 
     At most ``sample_rows`` documents of each class take part, chosen by a hash of
-    their id; three quarters of them train the models, the rest the curve, in which
+    their id, and of these only texts of up to ``SAMPLE_TEXT_BYTES``; three quarters of them train the models, the rest the curve, in which
     each class has its share in ``labels``. Rows without id or label are left out.
     Without labelled texts of both classes every text gets the share of toxic labels.
     """
