@@ -67,24 +67,25 @@ class ClassModels:
     """Log-likelihood ratio, toxic against ordinary, of the words of any text."""
 
     def __init__(self, texts: pa.Array, toxic: np.ndarray):
-        levels, marks = [[np.zeros(0, np.uint64)] for _ in range(len(STEMS) + 3)], [np.zeros(0, bool)]
-        for first, _, units, rows in word_units(texts):
-            before = words_before(units[-1], rows)
-            pairs = phrases(units[-1], before)
-            triples = phrases(units[-1], words_before(pairs, rows))
-            for level, unit in zip(levels, [*units, pairs, before, triples], strict=True):
-                level.append(unit)
-            marks.append(toxic[first + rows])
-        mark = np.concatenate(marks)
-        # Only different phrases of each class count, so the rest goes at once.
-        _, kept = np.unique(np.concatenate(levels[-1]) * np.uint64(2) + mark, return_index=True)
-        mark = mark[kept]
-        for k in range(len(levels)):
-            levels[k] = np.concatenate(levels[k])[kept]
-        *levels, before, triples = levels
+        words, rows = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+        stems = [np.zeros((len(STEMS), 0), np.uint64)]
+        for first, _, units, row in word_units(texts):
+            words.append(units[-1])
+            rows.append(first + row)
+            stems.append(np.stack(units)[:, np.unique(units[-1], return_index=True)[1]])
+        words, rows, stems = np.concatenate(words), np.concatenate(rows), np.concatenate(stems, axis=1)
+        triples = phrases(words, words_before(phrases(words, words_before(words, rows)), rows))
+        # Only different phrases of each class count, so the rest goes before more is made of it.
+        _, kept = np.unique(triples * np.uint64(2) + toxic[rows], return_index=True)
+        before, mark = words_before(words, rows)[kept], toxic[rows[kept]]
+        words, triples = words[kept], triples[kept]
+        pairs = phrases(words, before)
+        vocabulary, one = np.unique(stems[-1], return_index=True)
+        stems, place = stems[:, one], np.searchsorted(vocabulary, words)
         self.keys, self.ratios = [], []
         shorter = None
-        for unit, longer in zip(levels, levels[1:], strict=False):
+        for level in range(len(STEMS)):
+            unit, longer = stems[level][place], stems[level + 1][place] if level + 1 < len(STEMS) else pairs
             keys, at = np.unique(unit, return_inverse=True)
             if not len(keys):
                 continue
@@ -111,7 +112,7 @@ class ClassModels:
             self.ratios.append(chance[0] / chance[1])
             shorter = chance, at
         if shorter is not None:
-            self._learn_pairs(levels[-1], before, triples, mark, *shorter)
+            self._learn_pairs(pairs, before, triples, mark, *shorter)
 
     def _learn_pairs(self, pairs: np.ndarray, before: np.ndarray, triples: np.ndarray, mark: np.ndarray,
                      chance: list[np.ndarray], word: np.ndarray) -> None:
@@ -124,15 +125,18 @@ class ClassModels:
         for chosen in (mark, ~mark):
             _, one = np.unique(triples[chosen], return_index=True)
             counts.append(np.bincount(at[chosen][one], minlength=len(keys)))
+        del at, chosen, one
+        known = np.maximum(*counts) > PAIR_DISCOUNT
+        kept = [np.maximum(n[known] - PAIR_DISCOUNT, 0) for n in counts]
         _, context = np.unique(before[first], return_inverse=True)
-        kept = [np.maximum(n - PAIR_DISCOUNT, 0) for n in counts]
-        totals = [np.bincount(context, k) for k in kept]
-        freed = (1 - sum(totals) / np.bincount(context, sum(counts)))[context]
-        after = [(1 - freed) * k / np.maximum(total[context], 1) + freed * p[word[first]]
+        size = np.bincount(context, sum(counts))
+        context, first = context[known], first[known]
+        totals = [np.bincount(context, k)[context] for k in kept]
+        freed = 1 - sum(totals) / size[context]
+        after = [(1 - freed) * k / np.maximum(total, 1) + freed * p[word[first]]
                  for k, total, p in zip(kept, totals, chance, strict=True)]
-        known = sum(kept) > 0
         self.keys.append(keys[known])
-        self.ratios.append(after[0][known] / after[1][known])
+        self.ratios.append(after[0] / after[1])
 
     def difference(self, texts: pa.Array) -> np.ndarray:
         """Log-likelihood under the toxic mixture less that under the ordinary model, for each word; 0 without words."""
