@@ -59,6 +59,35 @@ def test_point_in_time_signals_replay_each_cut(spark, tmp_path):
         assert got[key][2] == (pytest.approx(d2) if d2 is not None else None)
 
 
+def test_thresholds_are_chosen_from_past_weeks_only(spark):
+    r, day = random.Random(6), dt.timedelta(days=1)
+    first = T0.date()
+    prices = {(s, first + k * day): r.uniform(5, 9) for s in ("a", "b", None) for k in range(40) if r.random() < 0.7}
+    deltas = {(s, first + k * day): r.choice([-0.7, -0.5, -0.2, 0.0, 0.03, 0.2, 0.9, math.inf, math.nan])
+              for s in ("a", "b", None, "unpriced") for k in range(41) if r.random() < 0.8}
+    rows = [spark.createDataFrame([(*k, v) for k, v in part.items()], f"symbol string, trade_day date, {name} double")
+            for part, name in ((deltas, "delta"), (prices, "price"))]
+    got = {(x.symbol, x.week): tuple(x)[2:] for x in review.chosen_thresholds(review.delta_outcomes(*rows)).collect()}
+
+    def profit(delta, outcome, t):
+        return -outcome if delta > t else outcome if delta < 0 and delta < t else 0.0
+
+    known = []
+    for (symbol, d), delta in deltas.items():
+        later = sorted(k for s, k in prices if s == symbol and k > d)[:2]
+        if len(later) == 2:
+            known.append((symbol, d - d.weekday() * day, later[0], delta, prices[symbol, later[1]] / prices[symbol, later[0]] - 1))
+    want = {}
+    for symbol, week in {k[:2] for k in known}:
+        past = [k[3:] for k in known if k[0] == symbol and k[2] < week]
+        now = [k[3:] for k in known if k[:2] == (symbol, week)]
+        sums = {t: sum(profit(*k, t) for k in past) for t in flagship.SWEEP_THRESHOLDS}
+        if past:
+            t = min(t for t, total in sums.items() if total >= max(sums.values()) - 1e-9)
+            want[symbol, week] = (t, pytest.approx(sums[t]), pytest.approx(sum(profit(*k, t) for k in now)))
+    assert got == want and len({t for t, *_ in want.values()}) > 1 and len(want) > 12
+
+
 def test_fills_are_the_next_usable_quote(spark):
     quotes = made_up_quotes(150, 5)
     quotes[20] = (*quotes[20][:7], math.nan, 1.0)
