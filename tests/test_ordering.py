@@ -6,6 +6,7 @@ import datetime as dt
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tickflow.operators.ordering import arrival_rank, max_before, rank_in_blocks
 
@@ -88,3 +89,10 @@ def test_previous_by_index_join_equals_lag(spark, series):
     lagged = df.withColumn("p", F.lag("statistic", 1, 0.0).over(Window.partitionBy("symbol").orderBy("period")))
     expected = {(r.symbol, r.period): r.p for r in lagged.collect()}
     assert got == expected
+
+
+def test_ranked_rows_are_not_merged_into_few_tasks(spark):
+    """A task sorts the rows of its own shuffle partition only, however small these are."""
+    df = spark.range(4000).select(F.concat(F.lit("S"), F.col("id") % 50).alias("symbol"), F.col("id").alias("seq"))
+    ranked = arrival_rank(df, ["symbol"], "seq", 64)
+    assert ranked.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -62,7 +62,10 @@ def rank_in_blocks(df: DataFrame, keys: list[str], block_cols: list[str], block_
         *plain, F.coalesce(F.sum("_block_rows").over(before), F.lit(0)).alias("_rows_before")
     )
     in_block = Window.partitionBy(*plain).orderBy(*row_order)
-    return df.join(offsets, plain).withColumn(
+    # A given number of partitions is never merged into fewer, larger ones, so that the rows a
+    # task sorts at once stay few.
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(parts, *plain).join(offsets, plain).withColumn(
         out_col, F.col("_rows_before") + F.row_number().over(in_block) - F.lit(1)
     ).drop("_rows_before", *plain)
 
