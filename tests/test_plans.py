@@ -56,6 +56,12 @@ def test_topic_selection_reaches_the_scan(spark, small_dir):
     assert "EqualTo(topic,stats)" in plan
 
 
+def test_count_batches_keep_their_number_of_tasks(spark, small_dir):
+    """The quotes that are sorted for their positions are shuffled once, into a fixed number of partitions."""
+    plan = _plan(count_batches.count_batch_stats(spark, small_dir))
+    assert plan.count("REPARTITION_BY_NUM") == 1
+
+
 def test_one_shuffle_serves_join_and_window(spark, small_dir):
     """With no side small enough to broadcast, whole quotes are shuffled once before the window."""
     from tickflow.plans import count_batches, monitoring
