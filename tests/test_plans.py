@@ -62,6 +62,11 @@ def test_count_batches_keep_their_number_of_tasks(spark, small_dir):
     assert plan.count("REPARTITION_BY_NUM") == 1
 
 
+def test_messages_are_parsed_once(spark, small_dir):
+    """Besides the parse, only a value that holds a bracket is read again, to check that it is one object."""
+    assert _plan(messages.decode_quote_messages(spark, small_dir)).count("from_json(") == 2
+
+
 def test_one_shuffle_serves_join_and_window(spark, small_dir):
     """With no side small enough to broadcast, whole quotes are shuffled once before the window."""
     from tickflow.plans import count_batches, monitoring

@@ -46,9 +46,14 @@ def parse_members(value, members) -> Column:
     text = _col(value)
     parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), _text_schema(members), _JSON_OPTIONS)
     member = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "v string", _JSON_OPTIONS)["v"]
-    whole = ((F.size(parsed) == 1) & F.rtrim(text, F.lit(" \t\r\n")).endswith("}")
-             & (~text.contains("]") | member.isNotNull()))
-    return F.when(whole, F.get(parsed, F.lit(0)))
+
+    def only_element(found: Column) -> Column:
+        whole = ((F.size(found) == 1) & F.rtrim(text, F.lit(" \t\r\n")).endswith("}")
+                 & (~text.contains("]") | member.isNotNull()))
+        return F.when(whole, F.get(found, F.lit(0)))
+
+    # The function's argument is worked out once, though its body uses it twice.
+    return F.get(F.transform(F.array(parsed), only_element), F.lit(0))
 
 
 def is_good(parsed, members) -> Column:

@@ -388,9 +388,13 @@ def start_micro_batch_stats(messages: DataFrame, out_dir: str, checkpoint: str,
     """Summarise each micro-batch of the price stream on its own, per symbol.
 
     Every trigger interval's messages form one batch, whatever their times,
-    as in a processing-time pipeline; ``batch_id`` numbers the batches.
+    as in a processing-time pipeline; ``batch_id`` numbers the batches. A batch
+    may be one small file, which one task reads, so its messages are dealt to all
+    cores before they are decoded.
     """
-    decoded = msg.decode_quotes(subscribe_pattern(messages, pattern))
+    cores = messages.sparkSession.sparkContext.defaultParallelism
+    dealt = subscribe_pattern(messages, pattern).repartition(cores, *POSITION)
+    decoded = msg.decode_quotes(dealt)
 
     def writes(b: DataFrame, batch_id: int) -> None:
         stats = summarize_quotes(b, ["symbol"], F.struct(*ARRIVAL))
