@@ -8,6 +8,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tickflow.operators import ordering
 from tickflow.operators.ordering import arrival_rank, max_before, rank_in_blocks
 
 rows_strategy = st.lists(
@@ -96,3 +97,12 @@ def test_ranked_rows_are_not_merged_into_few_tasks(spark):
     df = spark.range(4000).select(F.concat(F.lit("S"), F.col("id") % 50).alias("symbol"), F.col("id").alias("seq"))
     ranked = arrival_rank(df, ["symbol"], "seq", 64)
     assert ranked.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_more_rows_are_ranked_by_more_tasks(spark, monkeypatch):
+    """With few shuffle partitions set, a large table is still sorted in small parts."""
+    monkeypatch.setattr(ordering, "ROWS_A_TASK", 100)
+    df = spark.range(4000).select(F.concat(F.lit("S"), F.col("id") % 50).alias("symbol"), F.col("id").alias("seq"))
+    ranked = arrival_rank(df, ["symbol"], "seq", 64)
+    assert ranked.rdd.getNumPartitions() == 40
+    assert ranked.where(F.col("rank") != F.expr("seq div 50")).isEmpty()

@@ -17,6 +17,9 @@ from pyspark.sql.types import StringType
 
 DEFAULT_BLOCK = 1 << 20
 
+#: Rows that a task is to sort at once, on average.
+ROWS_A_TASK = 1 << 18
+
 _BLOCK = "_seq_block"
 
 
@@ -49,7 +52,8 @@ def rank_in_blocks(df: DataFrame, keys: list[str], block_cols: list[str], block_
     Rows are ordered by ``block_order`` (constant within a block, e.g. a
     file's upload time and id), then by ``row_order`` within the block. Only
     one block's rows are ever sorted together; the per-block row counts are
-    accumulated across a key's blocks in a small table.
+    accumulated across a key's blocks in a small table. The rows are counted
+    when this is called, to deal them to enough tasks.
     """
     group = keys + [c for c in block_cols if c not in keys]
     group += [c for c in block_order if c not in group]
@@ -62,9 +66,9 @@ def rank_in_blocks(df: DataFrame, keys: list[str], block_cols: list[str], block_
         *plain, F.coalesce(F.sum("_block_rows").over(before), F.lit(0)).alias("_rows_before")
     )
     in_block = Window.partitionBy(*plain).orderBy(*row_order)
-    # A given number of partitions is never merged into fewer, larger ones, so that the rows a
-    # task sorts at once stay few.
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # A given number of partitions is never merged into fewer, larger ones. It grows with the rows,
+    # so that those a task sorts at once stay few whatever the session's setting.
+    parts = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-df.count() // ROWS_A_TASK))
     return df.repartition(parts, *plain).join(offsets, plain).withColumn(
         out_col, F.col("_rows_before") + F.row_number().over(in_block) - F.lit(1)
     ).drop("_rows_before", *plain)
