@@ -40,6 +40,18 @@ def test_volatility_of_each_window(spark, minutes):
         assert any(moves) or not got[seq][1]
 
 
+def test_volatility_of_odd_rows(spark):
+    """Quotes without a symbol are one series, a repeated ``seq`` counts each time, and no quotes give no rows."""
+    at = [T0 + dt.timedelta(minutes=m) for m in (0, 29, 30, 59, 60)]
+    rows = [(7, None, t, "x", 5.0, 9.0, 4.0, c, 1.0) for t, c in zip(at, [5.0, 6.0, 6.0, 7.0, 7.0], strict=True)]
+    got = {r.event_time: (r.symbol, r.quotes, r.volatility) for r in volatility(spark.createDataFrame(rows, schemas.QUOTES)).collect()}
+    up, more = math.log(6 / 5), math.log(7 / 6)
+    want = [(None, 1, None), (None, 2, up), (None, 2, 0.0), (None, 2, more), (None, 2, 0.0)]
+    for t, (symbol, quotes, value) in zip(at, want, strict=True):
+        assert got[t] == (symbol, quotes, value if value is None else pytest.approx(value, rel=1e-9)), t
+    assert volatility(spark.createDataFrame([], schemas.QUOTES)).count() == 0
+
+
 def quiet_by_hand(rows: list[tuple]) -> set[tuple]:
     out = set()
     for symbol, day in {(r[1].strip().upper(), r[2].date()) for r in rows if r[2]}:

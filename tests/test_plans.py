@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tickflow.plans import count_batches, flagship, ingest, messages, monitoring
+from tickflow.plans import activity, count_batches, flagship, ingest, messages, monitoring
 
 # Jobs that only build a plan (the others write outputs when called).
 PLAN_ONLY = [
@@ -67,6 +67,13 @@ def test_messages_are_parsed_once(spark, small_dir):
     assert _plan(messages.decode_quote_messages(spark, small_dir)).count("from_json(") == 2
 
 
+def test_volatility_shuffles_quotes_once_besides_their_copies(spark, small_dir):
+    """One shuffle finds copies, without the time as text, and one deals the clean quotes to their slots."""
+    plan = _plan(activity.rolling_volatility(spark, small_dir))
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert "min(struct(seq, seq" in plan and "struct(seq, seq#0L, timestamp" not in plan
+
+
 def test_one_shuffle_serves_join_and_window(spark, small_dir):
     """With no side small enough to broadcast, whole quotes are shuffled once before the window."""
     from tickflow.plans import count_batches, monitoring

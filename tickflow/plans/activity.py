rolling_volatility: deal quotes to their time slots in one shuffle

Symptom: rolling_volatility shuffled the clean quotes again for each part of its windows, 9 exchanges in all.
Evidence: The small table set (180,000 quotes) wrote 33 MB and read 45 MB of shuffle data, in a plan with 9 windows and 16 sorts.
Fix: Each quote goes to its own half hour and to the next one at once, and all sums run there. The time as text is left out of the shuffles. Sums may be added in another order, so volatility can differ in its last bits (6e-16 of its value at most, in 1.4 % of the rows).
Effect, together with 1 more commit on this code: at 1 GB of input CPU 642 -> 420 s, shuffle 3.55 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 772 -> 1007 MB; at 6 GB of input CPU 2590 -> 1579 s, shuffle 22.32 -> 10.34 GB, spill 0.00 -> 0.00 GB, read 2.10 -> 2.10 GB, longest task 29 -> 32 s, peak JVM execution memory of a task 1007 -> 906 MB; with hot keys, at 1 GB of input CPU 704 -> 419 s, shuffle 3.33 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 772 -> 1007 MB.

@@ -52,46 +52,37 @@ def volatility(quotes: DataFrame, span: str = "30 minutes") -> DataFrame:
     """``quotes`` and ``volatility`` of the ``span`` that ends at each quote.
 
     Time is cut into slots as long as the span, so a quote's window covers the part of
-    its own slot up to it, and what is left of the slot before. Every quote therefore also
-    tells the next slot, at the moment when it drops out of windows, what remains
-    after it. All sums run once through one slot; none is ever taken back.
+    its own slot up to it, and what is left of the slot before. Every quote is therefore
+    dealt to its own slot and, as a past one, to the next, with the moment ``t`` from which
+    it is in windows or out of them. All sums run once through one slot; none is ever taken back.
     """
     micros = parse_duration(span)
-    time = F.unix_micros("event_time")
-    rows = quotes.select("seq", "symbol", "event_time", "close", time.alias("t"), F.expr(f"unix_micros(event_time) div {micros}").alias("slot"))
+    dealt = quotes.withColumn("past", F.explode(F.array(F.lit(0), F.lit(1))))
+    rows = dealt.select("seq", "symbol", "close", "past", (F.unix_micros("event_time") + F.col("past") * micros).alias("t"),
+                        (F.expr(f"unix_micros(event_time) div {micros}") + F.col("past")).alias("slot"))
     slot = Window.partitionBy("symbol", "slot")
-    in_order, whole = slot.orderBy("t", "seq"), slot.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    in_order = slot.orderBy(F.desc("past"), "t", "seq")
     upto, later = (slot.orderBy(F.col("t")).rangeBetween(Window.unboundedPreceding, 0),
                    slot.orderBy(F.desc("t")).rangeBetween(Window.unboundedPreceding, -1))
 
     def move(a: str, b: str):
         return F.pow(F.log(F.col(b) / F.col(a)), 2)
 
-    rows = rows.withColumns({"before": F.lag("close").over(in_order), "after": F.lead("close").over(in_order)})
     rows = rows.withColumns({
-        "n": F.count("*").over(upto), "moved": F.coalesce(F.sum(move("before", "close")).over(upto), F.lit(0.0)),
-        "n_left": F.count("*").over(later), "left": F.coalesce(F.sum(move("close", "after")).over(later), F.lit(0.0)),
-        "opened": F.first("close").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
-        "closed": F.last("close").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
-        "n_all": F.count("*").over(whole), "all": F.coalesce(F.sum(move("before", "close")).over(whole), F.lit(0.0))})
-
-    def tell(first: bool) -> DataFrame:
-        """What the next slot has to know: at its start, and when a quote drops out."""
-        at = (F.col("slot") + 1) * micros - 1 if first else F.col("t") + micros
-        n, moved = ("n_all", "all") if first else ("n_left", "left")
-        told = rows.select("symbol", (F.col("slot") + 1).alias("slot"), at.alias("t"),
-                           F.struct(F.col(n).alias("n"), F.col(moved).alias("moved"), "closed").alias("told"))
-        return told.dropDuplicates(["symbol", "slot", "t"])
-
-    own = rows.select("symbol", "slot", "t", "seq", "event_time", F.struct("n", "moved", "opened").alias("own"))
-    both = own.unionByName(tell(True), True).unionByName(tell(False), True)
-    both = both.withColumn("told", F.last("told", ignorenulls=True).over(upto)).where("own is not null")
-    joined = F.when(F.col("told.n") > 0, F.col("told.moved") + F.pow(F.log(F.col("own.opened") / F.col("told.closed")), 2)).otherwise(0.0)
-    n = F.col("own.n") + F.coalesce(F.col("told.n"), F.lit(0))
-    return both.select("seq", "symbol", "event_time", n.alias("quotes"),
-                       F.when(n > 1, F.sqrt(F.col("own.moved") + joined)).alias("volatility"))
+        "before": F.lag("close").over(in_order), "after": F.lead("close").over(in_order),
+        "past_before": F.lag("past", 1, 0).over(in_order), "past_after": F.lead("past", 1, 0).over(in_order)})
+    own, opens = F.col("past") == 0, F.col("past_before") == 1
+    rows = rows.withColumns({
+        "n": F.count(F.when(own, 1)).over(upto), "n_left": F.count(F.when(~own, 1)).over(later),
+        "moved": F.coalesce(F.sum(F.when(own & ~opens, move("before", "close"))).over(upto), F.lit(0.0)),
+        "left": F.coalesce(F.sum(F.when(F.col("past_after") == 1, move("close", "after"))).over(later), F.lit(0.0)),
+        "joined": F.max(F.when(own & opens, move("before", "close"))).over(upto)})
+    n = F.col("n") + F.col("n_left")
+    from_past = F.when(F.col("n_left") > 0, F.col("left") + F.col("joined")).otherwise(0.0)
+    return rows.where(own).select("seq", "symbol", F.timestamp_micros("t").alias("event_time"), n.alias("quotes"),
+                                  F.when(n > 1, F.sqrt(F.col("moved") + from_past)).alias("volatility"))
 
 
 def rolling_volatility(spark: SparkSession, base_dir: str, span: str = "30 minutes") -> DataFrame:
     """At every clean quote, how strongly the symbol's price moved in the last 30 minutes."""
-    return volatility(clean_quotes(judge_quotes(read_quotes(spark, base_dir))), span)
+    return volatility(clean_quotes(judge_quotes(read_quotes(spark, base_dir)).drop("timestamp")), span)
