@@ -92,6 +92,24 @@ def test_candles_over_batches_and_a_restart(spark, tmp_path):
         assert_frames_match(jobs.read_candles(spark, f"{tmp_path}/out").toPandas(), want.toPandas(), ["symbol", "hour_start"])
 
 
+def test_candles_of_kept_quotes_take_one_shuffle(spark, tmp_path, monkeypatch):
+    """Kept quotes are dealt out by symbol and hour once, for the changed hours, the copies and the candles."""
+    plans, keep = [], jobs.upsert_batch
+    monkeypatch.setattr(jobs, "upsert_batch", lambda df, *rest: plans.append(
+        df._jdf.queryExecution().executedPlan().toString()) or keep(df, *rest))
+    rows = made_up_quotes(30, [k * 7.5 for k in range(40)]) + [(99, None, T0, "x", 5.0, 9.0, 4.0, 5.0, 1.0)]
+    spark.createDataFrame(rows, schemas.QUOTES).write.parquet(f"{tmp_path}/landing")
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        run_to_end([jobs.start_candle_upserts(stream_parquet(spark, f"{tmp_path}/landing", schemas.QUOTES),
+                                              f"{tmp_path}/out", f"{tmp_path}/checkpoint")])
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert plans and all("Exchange" not in p[:p.index("SortMergeJoin")] for p in plans)
+    assert jobs.read_candles(spark, f"{tmp_path}/out").where("symbol is null").count() == 0
+
+
 def test_account_follows_the_signals_of_days_before(spark):
     r, day0 = random.Random(3), dt.date(2026, 3, 2)
     days = [day0 + dt.timedelta(days=k) for k in range(14)]

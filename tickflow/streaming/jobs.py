stream_hourly_candles: deal kept quotes out once for each micro-batch

Symptom: stream_hourly_candles shuffled the kept quotes of changed hours three times: to find the changed symbols, to find copies and to sum up candles.
Evidence: The small table set (180,000 quotes, one micro-batch) wrote and read 38 MB of shuffle data, in a plan with 8 exchanges.
Fix: Copies and candles are now grouped by symbol and hour too, as the join before them is, so its shuffle serves all three. The time as text is no longer read again. The list of changed hours comes from the folders alone.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 712 -> 599 s, shuffle 4.11 -> 2.48 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.84 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 573 -> 775 MB; at 6 GB of input CPU 2606 -> 2505 s, shuffle 27.78 -> 15.48 GB, spill 0.00 -> 0.00 GB, read 4.99 -> 4.80 GB, longest task 25 -> 26 s, peak JVM execution memory of a task 570 -> 777 MB; with hot keys, at 1 GB of input CPU 676 -> 660 s, shuffle 4.02 -> 2.46 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.83 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 573 -> 775 MB.

@@ -170,11 +170,14 @@ def start_candle_upserts(quotes: DataFrame, out_dir: str, checkpoint: str, trigg
         fresh = clean_quotes(judge_quotes(batch)).withColumn("hour", F.unix_seconds(hour_start("event_time")))
         write_batch(fresh.hint("rebalance", "hour"), table, batch_id, ["hour"])
         known = read_batches(spark, table, fresh.schema).where(F.col("batch_id") <= batch_id)
-        changed = known.where(F.col("batch_id") == batch_id).select("symbol", "hour").distinct()
-        hours = [r["hour"] for r in changed.select("hour").distinct().collect()]  # few, and they name the folders to read
-        again = known.where(F.col("hour").isin(hours)).join(changed, ["symbol", "hour"], "left_semi")
-        upsert_batch(candles(clean_quotes(judge_quotes(again.select(*batch.columns)))), f"{out_dir}/candles", batch_id,
-                     ["symbol", "hour_start"])
+        found = known.where(F.col("batch_id") == batch_id).select("hour").distinct().collect()
+        hours = [r["hour"] for r in found]  # few, and they name the folders to read
+        # Kept quotes have their times already, so the texts are neither read nor shuffled again.
+        again = judge_quotes(known.where(F.col("hour").isin(hours)).withColumns({
+            "timestamp": F.lit(None).cast("string"), "hour_start": F.timestamp_seconds("hour")})).drop("timestamp")
+        changed = again.where(F.col("batch_id") == batch_id).select("symbol", "hour_start").distinct()
+        again = again.join(changed, ["symbol", "hour_start"], "left_semi")
+        upsert_batch(candles(clean_quotes(again, ("hour_start",))), f"{out_dir}/candles", batch_id, ["symbol", "hour_start"])
 
     return start(quotes.writeStream.option("checkpointLocation", checkpoint).foreachBatch(writes), trigger)
 
